@@ -13,6 +13,7 @@ optimiser cannot inline the normaliser into the per-term lambda.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -38,57 +39,111 @@ def rules_literal(rules: list[Rule]) -> Column:
         for r in rules])
 
 
+def _json_literal(value, ddl: str) -> Column:
+    """A constant of type ``ddl`` built from one JSON string.
+
+    One string literal parsed by ``from_json`` folds to a single constant during
+    optimisation; building the same value node by node makes planning cost grow with
+    the dictionary.
+    """
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), ddl)
+
+
+def _flat_terms(rules: list[Rule]) -> Column:
+    """Every (rule_idx, term) pair of the dictionary, in rule order, as one array literal."""
+    pairs = [{"rule_idx": r.rule_idx, "term": t} for r in rules for t in r.terms]
+    return _json_literal(pairs, "array<struct<rule_idx:int,term:string>>")
+
+
+def _by_index(rules: list[Rule], attr: str, ddl: str) -> Column:
+    """An array whose element ``rule_idx + 1`` holds the rule's ``attr``."""
+    values = [None] * (max(r.rule_idx for r in rules) + 1)
+    for r in rules:
+        values[r.rule_idx] = getattr(r, attr)
+    return _json_literal(values, f"array<{ddl}>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and pass it to ``body``."""
     return F.transform(F.array(value), body)[0]
 
 
-def _scored(h: Column, rules: Column) -> Column:
-    """Every rule with its hits against haystack ``h``."""
-    return F.transform(rules, lambda r: F.struct(
-        r["rule_idx"].alias("rule_idx"), r["keyword"].alias("keyword"),
-        F.size(F.filter(r["terms"], lambda t: F.contains(h, t))).cast("int").alias("hits"),
-        r["min_hits"].alias("min_hits")))
+class Matcher:
+    """Column builders for one compiled dictionary.
 
+    Matching is a single pass over the flat (rule, term) list; everything after it
+    works on the few matched pairs of the row. Ranking uses ``sort_array`` over
+    ``(-hits, rule_idx)`` structs, which needs no comparator lambda.
+    """
 
-def _ranked(h: Column, rules: Column) -> Column:
-    """Qualifying rules ordered by hits descending, then rule position."""
-    qualifying = F.filter(_scored(h, rules), lambda s: s["hits"] >= s["min_hits"])
-    keyed = F.transform(qualifying, lambda s: F.struct(
-        (-s["hits"]).alias("neg_hits"), s["rule_idx"].alias("rule_idx"),
-        s["keyword"].alias("keyword"), s["hits"].alias("hits")))
-    return F.array_sort(keyed)
+    def __init__(self, rules: list[Rule]):
+        if not rules:
+            raise ValueError("a matcher needs at least one rule")
+        self.rules = rules
+        self.flat = _flat_terms(rules)
+        self.keyword = _by_index(rules, "keyword", "string")
+        self.min_hits = _by_index(rules, "min_hits", "int")
+
+    def matched(self, h: Column) -> Column:
+        """``array<struct<rule_idx, term>>`` of the pairs whose term occurs in ``h``."""
+        return F.filter(self.flat, lambda x: F.contains(h, x["term"]))
+
+    def _counts(self, h: Column, body: Callable[[Column], Column]) -> Column:
+        ids = F.transform(self.matched(h), lambda x: x["rule_idx"])
+        return bind(ids, lambda m: body(F.transform(
+            F.array_distinct(m),
+            lambda d: F.struct(d.alias("rule_idx"),
+                               F.size(F.filter(m, lambda y: y == d)).cast("int").alias("hits")))))
+
+    def _qualifying(self, counts: Column) -> Column:
+        return F.filter(counts, lambda c: c["hits"] >= F.element_at(self.min_hits, c["rule_idx"] + 1))
+
+    def _ranked(self, counts: Column) -> Column:
+        return F.sort_array(F.transform(self._qualifying(counts), lambda c: F.struct(
+            (-c["hits"]).alias("neg_hits"), c["rule_idx"].alias("rule_idx"),
+            F.element_at(self.keyword, c["rule_idx"] + 1).alias("keyword"),
+            c["hits"].alias("hits"))))
+
+    def rule_hits(self, haystack: Column) -> Column:
+        """``array<struct<rule_idx, keyword, hits>>`` of rules at or above their threshold."""
+        return bind(haystack, lambda h: self._counts(h, lambda counts: F.transform(
+            self._qualifying(counts), lambda c: F.struct(
+                c["rule_idx"].alias("rule_idx"),
+                F.element_at(self.keyword, c["rule_idx"] + 1).alias("keyword"),
+                c["hits"].alias("hits")))))
+
+    def ranked_rules(self, haystack: Column) -> Column:
+        """``array<struct<neg_hits, rule_idx, keyword, hits>>`` in rank order."""
+        return bind(haystack, lambda h: self._counts(h, self._ranked))
+
+    def top_keywords(self, haystack: Column, limit: int | None = DEFAULT_LIMIT) -> Column:
+        """Ranked keywords, each at its first place only, cut to the clamped limit."""
+        n = clamp_limit(limit)
+        return bind(haystack, lambda h: self._counts(h, lambda counts: F.slice(
+            F.array_distinct(F.transform(self._ranked(counts), lambda s: s["keyword"])), 1, n)))
+
+    def matched_terms(self, haystack: Column) -> Column:
+        return bind(haystack, self.matched)
 
 
 def rule_hits(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<rule_idx, keyword, hits>>`` of the rules at or above their threshold."""
-    lit = rules_literal(rules)
-    return bind(haystack, lambda h: F.transform(
-        F.filter(_scored(h, lit), lambda s: s["hits"] >= s["min_hits"]),
-        lambda s: F.struct(s["rule_idx"].alias("rule_idx"), s["keyword"].alias("keyword"),
-                           s["hits"].alias("hits"))))
+    return Matcher(rules).rule_hits(haystack)
 
 
 def ranked_rules(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<neg_hits, rule_idx, keyword, hits>>`` of qualifying rules in rank order."""
-    lit = rules_literal(rules)
-    return bind(haystack, lambda h: _ranked(h, lit))
+    return Matcher(rules).ranked_rules(haystack)
 
 
 def top_keywords(haystack: Column, rules: list[Rule], limit: int | None = DEFAULT_LIMIT) -> Column:
     """Ranked keywords, each at its first place only, cut to the clamped limit; never null."""
-    lit = rules_literal(rules)
-    n = clamp_limit(limit)
-    return bind(haystack, lambda h: F.slice(
-        F.array_distinct(F.transform(_ranked(h, lit), lambda s: s["keyword"])), 1, n))
+    return Matcher(rules).top_keywords(haystack, limit)
 
 
 def matched_terms(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<rule_idx, term>>``: every (rule, term) whose term occurs in the haystack."""
-    lit = rules_literal(rules)
-    return bind(haystack, lambda h: F.flatten(F.transform(lit, lambda r: F.transform(
-        F.filter(r["terms"], lambda t: F.contains(h, t)),
-        lambda t: F.struct(r["rule_idx"].alias("rule_idx"), t.alias("term"))))))
+    return Matcher(rules).matched_terms(haystack)
 
 
 def term_matches_by_join(texts: DataFrame, key: str, haystack: str, rules: DataFrame) -> DataFrame:

@@ -41,12 +41,16 @@ def dictionary_body(dictionaries: DataFrame, code: str | None = "sk") -> DataFra
     return body
 
 
-def raw_rules(dictionaries: DataFrame, code: str | None = "sk") -> DataFrame:
+def raw_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:
     """The rules of one dictionary as written: ``rule_idx`` (0-based) and ``rule_json``.
 
-    Each element is re-serialised as compact JSON with its key order kept.
+    Each element is re-serialised as compact JSON with its key order kept. With
+    ``check`` a missing code fails immediately (one small job).
     """
-    body = dictionary_body(dictionaries, code)
+    if check:
+        body = dictionary_body(dictionaries, code)
+    else:
+        body = dictionaries.filter(F.col("code") == F.lit(dictionary_code(code))).select("body")
     elements = F.coalesce(
         F.from_json("body", "struct<rules: array<string>>")["rules"],
         F.from_json("body", "array<string>"))
@@ -91,9 +95,9 @@ def min_hits(rule: Column) -> Column:
     return F.greatest(F.lit(1), F.coalesce(value, F.lit(1))).cast("int")
 
 
-def parsed_rules(dictionaries: DataFrame, code: str | None = "sk") -> DataFrame:
+def parsed_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:
     """Raw rules with their compiled fields, before rules without keyword or terms are dropped."""
-    raw = raw_rules(dictionaries, code).withColumn("_rule", F.parse_json("rule_json"))
+    raw = raw_rules(dictionaries, code, check).withColumn("_rule", F.parse_json("rule_json"))
     rule = F.col("_rule")
     terms = F.array_distinct(F.filter(F.transform(raw_terms(rule), normalize_text),
                                       lambda t: t != F.lit("")))
@@ -180,3 +184,28 @@ def collect_rules(rules: DataFrame, max_chars: int = MAX_LITERAL_CHARS) -> list[
             f"compiled dictionary holds {size} characters, above the in-plan limit {max_chars}")
     return [Rule(r["rule_idx"], r["keyword"], tuple(r["terms"]), r["min_hits"])
             for r in rules.orderBy("rule_idx").collect()]
+
+
+def load_rules(dictionaries: DataFrame, code: str | None = "sk",
+               max_chars: int = MAX_LITERAL_CHARS) -> list[Rule]:
+    """Compile one dictionary and bring its rules to the driver, in two small jobs.
+
+    The first job reads only the document's length: it fails for a missing code and
+    for a document too large for in-plan matching (compiled text is at most five
+    times the raw text, since only '&' grows). The second collects the rules.
+    """
+    wanted = dictionary_code(code)
+    row = dictionaries.filter(F.col("code") == F.lit(wanted)) \
+        .select(F.length("body").alias("n")).first()
+    if row is None:
+        raise DictionaryError(f"no rule dictionary for code {wanted!r}")
+    if (row["n"] or 0) * 5 > max_chars:
+        raise DictionaryError(
+            f"dictionary {wanted!r} has {row['n']} characters, too many for in-plan matching")
+    compiled = parsed_rules(dictionaries, wanted, check=False) \
+        .filter((F.col("keyword") != "") & (F.size("terms") > 0)) \
+        .select("rule_idx", "keyword", "terms", "min_hits").collect()
+    if not compiled:
+        raise DictionaryError(f"dictionary {wanted!r} yields no rule")
+    return sorted((Rule(r["rule_idx"], r["keyword"], tuple(r["terms"]), r["min_hits"])
+                   for r in compiled), key=lambda r: r.rule_idx)

@@ -58,7 +58,7 @@ def _run_params(reg: Registry, tables_dir: str, run_ts, batch_id):
 
 
 def _rules(reg: Registry, code: str = "sk"):
-    return R.collect_rules(R.compile_rules(reg.dictionaries, code))
+    return R.load_rules(reg.dictionaries, code)
 
 
 # --- sources ------------------------------------------------------------------------

@@ -30,7 +30,7 @@ from firmograph.functions.text import search_text
 from firmograph.operators.classify import DEFAULT_LIMIT, top_keywords
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
 from firmograph.operators.profiles import company_profiles_with_org
-from firmograph.operators.rules import collect_rules, compile_rules
+from firmograph.operators.rules import load_rules
 from firmograph.plans.snapshots import (SnapshotStateError, SnapshotStore, StoreState,
                                         read_load, stamp_now, write_load)
 from firmograph.sources.registry import Registry
@@ -57,7 +57,7 @@ def deduplicated_load(profiles: DataFrame) -> DataFrame:
 def classified_load(reg: Registry, dictionary: str = "sk", limit: int = DEFAULT_LIMIT,
                     run_ts=None, collation: str | None = None) -> DataFrame:
     """Stored company rows of a new load with their keywords and multiplicities."""
-    rules = collect_rules(compile_rules(reg.dictionaries, dictionary))
+    rules = load_rules(reg.dictionaries, dictionary)
     load = deduplicated_load(company_profiles_with_org(reg, collation=collation))
     haystack = search_text("business_name", "business_activity", "sector")
     stamp = F.lit(run_ts).cast("timestamp")

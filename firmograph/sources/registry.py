@@ -114,10 +114,19 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table by name with its declared schema enforced."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one table by name with its declared schema.
+
+    By default the declared schema is handed to the reader, which then needs no footer
+    scan on the driver and fails at run time on a column stored with an incompatible
+    type. ``strict=True`` first compares the stored schema with the declared one and
+    also fails on a missing column.
+    """
     schema = ALL_TABLES[name]
-    return conform(spark.read.parquet(table_path(tables_dir, name)), schema, name)
+    path = table_path(tables_dir, name)
+    if strict:
+        return conform(spark.read.parquet(path), schema, name)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Registry:
@@ -180,7 +189,7 @@ def registry_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     The union of six global counts is one small job; every count is a map-side partial
     aggregate, so no table rows move.
     """
-    parts = [read_table(spark, tables_dir, name).groupBy().count()
+    parts = [read_table(spark, tables_dir, name, strict=True).groupBy().count()
              .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
              for name in REGISTRY_TABLES]
     out = parts[0]
