@@ -50,20 +50,17 @@ def newest_version(df: DataFrame, key: str, value: str) -> DataFrame:
                        F.col("_best.effective_from").alias("effective_from"))
 
 
-def joined_activities(activities: DataFrame, current: VersionFilter = is_open,
-                      collation: str | None = None) -> DataFrame:
-    """Per organisation with a current activity row: its non-null descriptions joined by '; '.
-
-    Descriptions sort ascending (binary code-point order unless ``collation`` names a
-    Spark collation such as 'UNICODE'); repeats are kept. ``business_activity`` is null
-    when every current description is null; ``n_items`` counts the joined items.
+def count_activities(activities: DataFrame, current: VersionFilter = is_open) -> DataFrame:
+    """Current activity rows counted per (organisation, description), nulls included.
 
-    Repeated (organisation, description) pairs are first counted with a map-side
-    partial aggregate, so the final per-organisation list holds each text once with its
-    multiplicity.
+    A map-side partial aggregate: repeated pairs shrink before the shuffle.
     """
     rows = activities.filter(current(activities)).select("organization_id", "description")
-    counted = rows.groupBy("organization_id", "description").agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("organization_id", "description").agg(F.count(F.lit(1)).alias("n"))
+
+
+def join_counted_activities(counted: DataFrame, collation: str | None = None) -> DataFrame:
+    """Per organisation: the counted descriptions joined by '; ' in ascending order."""
     sort_key = F.col("description") if collation is None else F.collate("description", collation)
     item = F.when(F.col("description").isNotNull(),
                   F.struct(sort_key.alias("k"), F.col("description").alias("d"), F.col("n")))
@@ -78,6 +75,21 @@ def joined_activities(activities: DataFrame, current: VersionFilter = is_open,
         "n_items")
 
 
+def joined_activities(activities: DataFrame, current: VersionFilter = is_open,
+                      collation: str | None = None) -> DataFrame:
+    """Per organisation with a current activity row: its non-null descriptions joined by '; '.
+
+    Descriptions sort ascending (binary code-point order unless ``collation`` names a
+    Spark collation such as 'UNICODE'); repeats are kept. ``business_activity`` is null
+    when every current description is null; ``n_items`` counts the joined items.
+
+    Repeated (organisation, description) pairs are first counted with a map-side
+    partial aggregate, so the final per-organisation list holds each text once with its
+    multiplicity.
+    """
+    return join_counted_activities(count_activities(activities, current), collation)
+
+
 def current_entries(tables: dict[str, DataFrame]) -> DataFrame:
     """Open versions of every history table, tagged with the table name.
 

@@ -97,6 +97,30 @@ def attribute_joins(reg: Registry, collation: str | None = None) -> DataFrame:
         .select("organization_id", "business_name", "address", "business_activity")
 
 
+def assemble_profiles(active: DataFrame, identifiers: DataFrame, names: DataFrame,
+                      addresses: DataFrame, activities: DataFrame, codes: DataFrame) -> DataFrame:
+    """Join the per-organisation reductions into profile rows.
+
+    ``active``: (id, main_activity_code_id); ``identifiers``: (organization_id, ico), one
+    row per current identifier row; ``names``: (organization_id, business_name);
+    ``addresses``: (organization_id, address); ``activities``: (organization_id,
+    business_activity). Every side except ``identifiers`` has at most one row per
+    organisation, so the left joins never multiply rows.
+    """
+    pairs = active.join(identifiers, active["id"] == identifiers["organization_id"], "inner") \
+        .select("organization_id", "main_activity_code_id", "ico")
+    name = names.select("organization_id", "business_name", F.lit(True).alias("_has_name"))
+    joined = pairs.join(name, "organization_id", "left") \
+        .join(addresses.select("organization_id", "address"), "organization_id", "left") \
+        .join(activities.select("organization_id", "business_activity"), "organization_id", "left") \
+        .join(sector_names(codes), F.col("main_activity_code_id") == F.col("_code"), "left")
+    return joined.select(
+        "organization_id", "ico", "business_name", "business_activity", "sector", "address",
+        F.lit(None).cast("double").alias("latitude"),
+        F.lit(None).cast("double").alias("longitude"),
+        F.coalesce(F.col("_has_name"), F.lit(False)).alias("has_name"))
+
+
 def profile_rows(reg: Registry, as_of=None, current: VersionFilter = is_open,
                  collation: str | None = None) -> DataFrame:
     """All (active organisation, current identifier) pairs with their profile columns.
@@ -105,21 +129,13 @@ def profile_rows(reg: Registry, as_of=None, current: VersionFilter = is_open,
     current name row) for the steps that need them; nothing is dropped for a missing
     name yet.
     """
-    pairs = identifier_join(reg.organizations, reg.identifiers, as_of, current)
-    name = latest_name(reg.names, current).select(
-        "organization_id", "business_name", F.lit(True).alias("_has_name"))
-    addr = latest_address(reg.addresses, current).select("organization_id", "address")
-    act = joined_activities(reg.activities, current, collation) \
-        .select("organization_id", "business_activity")
-    joined = pairs.join(name, "organization_id", "left") \
-        .join(addr, "organization_id", "left") \
-        .join(act, "organization_id", "left") \
-        .join(sector_names(reg.codes), F.col("main_activity_code_id") == F.col("_code"), "left")
-    return joined.select(
-        "organization_id", "ico", "business_name", "business_activity", "sector", "address",
-        F.lit(None).cast("double").alias("latitude"),
-        F.lit(None).cast("double").alias("longitude"),
-        F.coalesce(F.col("_has_name"), F.lit(False)).alias("has_name"))
+    return assemble_profiles(
+        active_organizations(reg.organizations, as_of),
+        current_identifiers(reg.identifiers, current),
+        latest_name(reg.names, current),
+        latest_address(reg.addresses, current),
+        joined_activities(reg.activities, current, collation),
+        reg.codes)
 
 
 def has_required_fields(df: DataFrame) -> Column:
