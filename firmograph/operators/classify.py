@@ -24,6 +24,20 @@ from firmograph.operators.rules import Rule
 DEFAULT_LIMIT = 30
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+
+    Matching costs CPU per row, which adaptive execution cannot see when it sizes
+    partitions by bytes; small inputs (one file, or a plan of broadcast joins over one
+    file) would otherwise classify in a single task. Inputs that already have at least
+    one partition per core are left as they are, so large jobs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def clamp_limit(limit: int | None) -> int:
     """Keyword lists keep between 1 and 100 entries; the default is 30."""
     return max(1, min(DEFAULT_LIMIT if limit is None else int(limit), 100))

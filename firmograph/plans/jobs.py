@@ -207,14 +207,14 @@ def segment_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classified_published(reg: Registry, code: str = "sk", limit: int = C.DEFAULT_LIMIT) -> DataFrame:
     """Published companies with their haystack and keywords."""
     rules = _rules(reg, code)
-    pub = reg.published.select("ico", "business_name", "sector",
+    pub = C.spread(reg.published).select("ico", "business_name", "sector",
                                X.search_text("business_name", "business_activity", "sector")
                                .alias("haystack"))
     return pub.withColumn("keywords", C.top_keywords(F.col("haystack"), rules, limit))
 
 
 def _published_haystacks(reg: Registry) -> DataFrame:
-    return reg.published.select(
+    return C.spread(reg.published).select(
         "ico", X.search_text("business_name", "business_activity", "sector").alias("haystack"))
 
 
@@ -301,6 +301,21 @@ def contact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.contact_coverage(Registry(spark, tables_dir).cache)
 
 
+def segment_classifier(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Suggested segment for each published company that no dictionary rule tags."""
+    from firmograph.operators.learn import segment_suggestions
+    suggestions, _ = segment_suggestions(classified_published(Registry(spark, tables_dir), code))
+    return suggestions
+
+
+def sector_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted sector for organisations whose sector code is null or unknown."""
+    from firmograph.operators.learn import sector_predictions
+    reg = Registry(spark, tables_dir)
+    predictions, _ = sector_predictions(reg.organizations, reg.names, reg.activities, reg.codes)
+    return predictions
+
+
 # --- classification of new profiles -------------------------------------------------
 
 def company_keywords(spark: SparkSession, tables_dir: str, code: str = "sk",
@@ -308,7 +323,7 @@ def company_keywords(spark: SparkSession, tables_dir: str, code: str = "sk",
     """Every company profile with its ranked segment keywords."""
     reg = Registry(spark, tables_dir)
     rules = _rules(reg, code)
-    prof = P.company_profiles(reg)
+    prof = C.spread(P.company_profiles(reg))
     hay = X.search_text("business_name", "business_activity", "sector")
     return prof.select("ico", "business_name", "business_activity", "sector",
                        C.top_keywords(hay, rules, limit).alias("keywords"))
