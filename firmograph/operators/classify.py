@@ -24,16 +24,25 @@ from firmograph.operators.rules import Rule
 DEFAULT_LIMIT = 30
 
 
+SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
+    """Round-robin a small input over the cluster's cores before CPU-bound matching.
 
     Matching costs CPU per row, which adaptive execution cannot see when it sizes
-    partitions by bytes; small inputs (one file, or a plan of broadcast joins over one
-    file) would otherwise classify in a single task. Inputs that already have at least
-    one partition per core are left as they are, so large jobs pay no extra shuffle.
+    partitions by bytes: a small input (one file, or broadcast joins over one file)
+    would classify in a single task. The decision uses the sizes of the plan's input
+    relations, so nothing runs: jobs reading less than ``SPREAD_BYTES_PER_CORE`` per
+    core are spread (a cheap shuffle); larger ones keep their partitions and pay
+    nothing.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    input_bytes = 0
+    while leaves.hasNext():
+        input_bytes += int(str(leaves.next().stats().sizeInBytes()))
+    if input_bytes < cores * SPREAD_BYTES_PER_CORE:
         return df.repartition(cores)
     return df
 

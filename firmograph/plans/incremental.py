@@ -74,3 +74,20 @@ def apply_touched(published: DataFrame, touched_numbers: DataFrame, new_rows: Da
     fresh = new_rows.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES,
                             ts.alias("updated_at"))
     return kept.unionByName(fresh)
+
+
+def incremental_snapshot(reg: Registry, profiles: DataFrame, since=None, run_ts=None) -> DataFrame:
+    """The live snapshot after applying the touched organisations' new profiles.
+
+    ``profiles`` is the output of ``touched_profiles``. A published number is replaced
+    when it has a new row, and removed when any identifier row of a touched
+    organisation carries it but no new profile does.
+    """
+    from firmograph.functions.text import pad_identifier
+    from firmograph.plans.refresh import deduplicated_load
+    since = since if since is not None else default_since(reg)
+    ids = touched_ids(reg, since)
+    numbers = reg.identifiers.join(ids, "organization_id", "left_semi") \
+        .filter(F.col("ipo").isNotNull()).select(pad_identifier("ipo").alias("ico")).distinct()
+    new_rows = deduplicated_load(profiles)
+    return apply_touched(reg.published, numbers, new_rows, run_ts)

@@ -145,10 +145,21 @@ def profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
-    """Profiles of organisations changed after ``since`` (default: the live load time)."""
-    from firmograph.plans.incremental import touched_profiles
-    return touched_profiles(Registry(spark, tables_dir), since)
+def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts=None) -> DataFrame:
+    """Profiles of organisations changed after ``since`` (default: the live load time).
+
+    Also writes the live snapshot with those organisations' rows replaced, and with
+    their numbers that no longer yield a profile removed.
+    """
+    from firmograph.plans.incremental import incremental_snapshot, touched_profiles
+    reg = Registry(spark, tables_dir)
+    ts, _ = _run_params(reg, tables_dir, run_ts, None)
+    path = fresh_dir(spark, "incremental-profiles")
+    touched_profiles(reg, since).write.mode("overwrite").parquet(path)
+    profiles = spark.read.parquet(path)
+    incremental_snapshot(reg, profiles, since, ts).write.mode("overwrite") \
+        .parquet(fresh_dir(spark, "incremental-snapshot"))
+    return profiles
 
 
 # --- scalar functions over whole tables ---------------------------------------------
@@ -512,10 +523,11 @@ def snapshot_write(spark: SparkSession, tables_dir: str, code: str = "sk") -> Da
     """Load the inactive slot with the deduplicated profiles; returns the rows written."""
     reg = Registry(spark, tables_dir)
     store = open_store(spark, tables_dir)
-    _, target = RF.prepare_refresh(store)
+    state, target = RF.prepare_refresh(store)
     path = RF.load_target(store, reg, target, code)
+    store.load(state, target, path)
     cols = ["ico", "row_type", *merge.COMPANY_ATTRIBUTES]
-    return read_load(spark, path).select(*cols)
+    return store.companies(target).select(*cols)
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, run_ts, batch_id, code: str):

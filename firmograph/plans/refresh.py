@@ -6,7 +6,8 @@ Steps, in order:
 2. build the current profiles, count them, and reduce them to one row per company
    number (one keyed aggregate that also keeps each number's multiplicity);
 3. classify each stored row with the rule dictionary (a per-row projection);
-4. write the rows to a new folder of the inactive slot;
+4. write the rows to a new folder and make it the inactive slot's company table (a
+   commit that leaves the live slot, the cache and all metadata as they are);
 5. build the new cache from the written keywords and the live cache (one left join)
    and write it to a new folder;
 6. publish slot and cache together with one manifest commit;
@@ -108,6 +109,7 @@ def registry_refresh(spark: SparkSession, reg: Registry, store: SnapshotStore,
                          F.count(F.lit(1)).alias("stored")).first()
     if counts["stored"] == 0 and not allow_empty:
         raise EmptyLoadError("the load holds no company; pass allow_empty=True to publish it")
+    state = store.load(state, target, path)
     cache_path = store.new_attempt_path("cache")
     cache_sync(store.cache(state), written.select("ico", "keywords"), run_ts) \
         .write.mode("errorifexists").parquet(cache_path)

@@ -244,6 +244,14 @@ class SnapshotStore:
         slots[previous.table_name] = replace(previous, is_active=False, updated_at=stamp)
         return self.commit(StoreState(state.version + 1, slots, cache))
 
+    def load(self, state: StoreState, slot: str, companies: str) -> StoreState:
+        """Give the inactive ``slot`` a new company table; metadata and live data stay."""
+        if state.slots[slot].is_active:
+            raise SnapshotStateError(f"{slot} is live and cannot be loaded")
+        slots = dict(state.slots)
+        slots[slot] = replace(slots[slot], companies=companies)
+        return self.commit(StoreState(state.version + 1, slots, state.cache))
+
     def retire(self, state: StoreState, slot: str) -> StoreState:
         """Empty the companies of an inactive slot; its metadata stays as it is."""
         if state.slots[slot].is_active:
