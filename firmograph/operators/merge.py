@@ -128,6 +128,35 @@ def snapshot_changes(new_rows: DataFrame, published: DataFrame) -> DataFrame:
     return j.select("ico", change.alias("change"))
 
 
+def snapshot_field_changes(new_rows: DataFrame, published: DataFrame) -> DataFrame:
+    """Per company number in both tables: each compared field whose value changes."""
+    compared = ["business_name", "business_activity", "sector", "address"]
+    n = new_rows.select("ico", *[F.col(c).alias(f"n_{c}") for c in compared])
+    p = published.select("ico", *[F.col(c).alias(f"p_{c}") for c in compared])
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"p_{c}").alias("old_value"),
+                                F.col(f"n_{c}").alias("new_value"),
+                                F.col(f"p_{c}").eqNullSafe(F.col(f"n_{c}")).alias("_same"))
+                       for c in compared])
+    return n.join(p, "ico").select("ico", F.explode(F.filter(fields, lambda f: ~f["_same"])).alias("f")) \
+        .select("ico", "f.field", "f.old_value", "f.new_value")
+
+
+def shared_number_conflicts(profiles: DataFrame) -> DataFrame:
+    """Company numbers whose profile rows come from two or more organisations.
+
+    ``profiles`` carries ``organization_id``. The kept organisation is the one the
+    deduplication keeps (highest id); the others lose their row in the snapshot.
+    """
+    per_org = profiles.select("ico", "organization_id").distinct()
+    grouped = per_org.groupBy("ico").agg(
+        F.count(F.lit(1)).alias("n_organizations"),
+        F.max("organization_id").alias("kept_organization_id"),
+        F.sort_array(F.collect_list("organization_id")).alias("_ids"))
+    return grouped.filter(F.col("n_organizations") >= 2).select(
+        "ico", "n_organizations", "kept_organization_id",
+        F.filter("_ids", lambda i: i != F.col("kept_organization_id")).alias("dropped_organization_ids"))
+
+
 def keyword_drift(new_keywords: DataFrame, cache: DataFrame) -> DataFrame:
     """Which cached keyword lists a reclassification would insert, delete or change."""
     n = new_keywords.select("ico", F.col("keywords").alias("new_keywords"), F.lit(True).alias("_n"))

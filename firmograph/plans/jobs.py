@@ -413,6 +413,18 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.snapshot_changes(new_rows, reg.published)
 
 
+def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field-level changes a refresh would make to companies already published."""
+    reg = Registry(spark, tables_dir)
+    new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
+    return merge.snapshot_field_changes(new_rows, reg.published)
+
+
+def shared_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company numbers whose profiles come from several organisations, and which one wins."""
+    return merge.shared_number_conflicts(P.company_profiles_with_org(Registry(spark, tables_dir)))
+
+
 def keyword_drift(spark: SparkSession, tables_dir: str, code: str = "sk",
                   limit: int = C.DEFAULT_LIMIT) -> DataFrame:
     reg = Registry(spark, tables_dir)

@@ -29,6 +29,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmograph.sources.files import HadoopFiles
 from firmograph.sources.registry import COMPANY_CACHE, PUBLISHED_COMPANIES, SNAPSHOT_META
 
 SLOTS = ("slot_a", "slot_b")
@@ -115,10 +116,7 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(self._conf)
+        self.files = HadoopFiles(spark, self.root)
 
     @staticmethod
     def validate_only(meta_rows: list[dict]) -> StoreState:
@@ -130,33 +128,14 @@ class SnapshotStore:
         return f"{self.root}/_manifest"
 
     def _versions(self) -> list[int]:
-        p = self._path(self._manifest_dir())
-        if not self._fs.exists(p):
-            return []
-        out = []
-        for st in self._fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.endswith(".json") and name[:-5].isdigit():
-                out.append(int(name[:-5]))
-        return sorted(out)
+        return sorted(int(n[:-5]) for n in self.files.names(self._manifest_dir())
+                      if n.endswith(".json") and n[:-5].isdigit())
 
     def state(self) -> StoreState:
         versions = self._versions()
         if not versions:
             raise SnapshotStateError(f"no published state below {self.root}")
-        latest = versions[-1]
-        stream = self._fs.open(self._path(f"{self._manifest_dir()}/{latest:020d}.json"))
-        try:
-            reader = self.spark._jvm.java.io.BufferedReader(
-                self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-        finally:
-            stream.close()
-        doc = json.loads("\n".join(lines))
+        doc = json.loads(self.files.read_text(f"{self._manifest_dir()}/{versions[-1]:020d}.json"))
         slots = {k: SlotMeta(**v) for k, v in doc["slots"].items()}
         return StoreState(doc["version"], slots, doc["cache"])
 
@@ -170,14 +149,7 @@ class SnapshotStore:
         if state.version != expected:
             raise SnapshotStateError(f"stale state {state.version}, next version is {expected}")
         body = json.dumps(state.to_json(), sort_keys=True)
-        final = self._path(f"{self._manifest_dir()}/{state.version:020d}.json")
-        tmp = self._path(f"{self._manifest_dir()}/.{state.version:020d}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(body.encode("utf-8")))
-        finally:
-            out.close()
-        if self._fs.exists(final) or not self._fs.rename(tmp, final):
+        if not self.files.publish_text(f"{self._manifest_dir()}/{state.version:020d}.json", body):
             raise SnapshotStateError(f"version {state.version} was published concurrently")
         return state
 
