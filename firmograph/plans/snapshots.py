@@ -242,9 +242,15 @@ def read_load(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+MAX_META_ROWS = 16
+
+
 def load_meta_rows(meta: DataFrame) -> list[dict]:
-    """The slot metadata rows (two per store) as plain dicts."""
-    return [r.asDict() for r in meta.collect()]
+    """The slot metadata rows (one per slot, two in a valid store) as plain dicts."""
+    rows = meta.limit(MAX_META_ROWS + 1).collect()
+    if len(rows) > MAX_META_ROWS:
+        raise SnapshotStateError(f"snapshot metadata holds more than {MAX_META_ROWS} rows")
+    return [r.asDict() for r in rows]
 
 
 def stamp_now() -> datetime:
