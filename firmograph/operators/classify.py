@@ -16,6 +16,8 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from firmograph.operators.rules import Rule
 
 DEFAULT_LIMIT = 30
 
+# Dictionaries with more terms than this are matched with the Aho-Corasick UDF.
+AUTOMATON_MIN_TERMS = 1000
+
 
 SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
 
@@ -91,28 +96,79 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def automaton_matches(terms: list[str]):
+    """A pandas UDF: haystack -> sorted indexes (into ``terms``) of the terms it contains.
+
+    Aho-Corasick over the distinct terms finds every occurrence in one pass over the
+    text, so the cost grows with the text and the matches, not with the dictionary.
+    The automaton is built once per Python worker.
+    """
+    positions: dict[str, list[int]] = {}
+    for i, t in enumerate(terms):
+        positions.setdefault(t, []).append(i)
+    built = {}
+
+    def automaton():
+        if "a" not in built:
+            import ahocorasick
+            a = ahocorasick.Automaton()
+            for t, idx in positions.items():
+                a.add_word(t, tuple(idx))
+            a.make_automaton()
+            built["a"] = a
+        return built["a"]
+
+    @F.pandas_udf("array<int>")
+    def match(texts: pd.Series) -> pd.Series:
+        a = automaton()
+        out = []
+        for text in texts:
+            found = set()
+            if text:
+                for _, idx in a.iter(text):
+                    found.update(idx)
+            out.append(sorted(found))
+        return pd.Series(out)
+    return match
+
+
 class Matcher:
     """Column builders for one compiled dictionary.
 
     Matching is a single pass over the flat (rule, term) list; everything after it
     works on the few matched pairs of the row. Ranking uses ``sort_array`` over
     ``(-hits, rule_idx)`` structs, which needs no comparator lambda.
+
+    ``method="contains"`` tests every term with ``contains`` inside the JVM;
+    ``method="automaton"`` finds the matched terms with an Arrow-batched Aho-Corasick
+    UDF, whose cost does not grow with the number of terms. ``"auto"`` (default) keeps
+    the JVM path up to ``AUTOMATON_MIN_TERMS`` terms and uses the automaton beyond.
     """
 
-    def __init__(self, rules: list[Rule]):
+    def __init__(self, rules: list[Rule], method: str = "auto"):
         if not rules:
             raise ValueError("a matcher needs at least one rule")
+        n_terms = sum(len(r.terms) for r in rules)
+        if method == "auto":
+            method = "automaton" if n_terms > AUTOMATON_MIN_TERMS else "contains"
+        if method not in ("contains", "automaton"):
+            raise ValueError(f"unknown matching method {method!r}")
         self.rules = rules
+        self.method = method
         self.flat = _flat_terms(rules)
         self.keyword = _by_index(rules, "keyword", "string")
         self.min_hits = _by_index(rules, "min_hits", "int")
+        if method == "automaton":
+            self._udf = automaton_matches([t for r in rules for t in r.terms])
 
-    def matched(self, h: Column) -> Column:
-        """``array<struct<rule_idx, term>>`` of the pairs whose term occurs in ``h``."""
-        return F.filter(self.flat, lambda x: F.contains(h, x["term"]))
+    def matched_terms(self, haystack: Column) -> Column:
+        """``array<struct<rule_idx, term>>`` of the pairs whose term occurs in the haystack."""
+        if self.method == "automaton":
+            return F.transform(self._udf(haystack), lambda i: F.element_at(self.flat, i + 1))
+        return bind(haystack, lambda h: F.filter(self.flat, lambda x: F.contains(h, x["term"])))
 
-    def _counts(self, h: Column, body: Callable[[Column], Column]) -> Column:
-        ids = F.transform(self.matched(h), lambda x: x["rule_idx"])
+    def _counts(self, haystack: Column, body: Callable[[Column], Column]) -> Column:
+        ids = F.transform(self.matched_terms(haystack), lambda x: x["rule_idx"])
         return bind(ids, lambda m: body(F.transform(
             F.array_distinct(m),
             lambda d: F.struct(d.alias("rule_idx"),
@@ -129,44 +185,42 @@ class Matcher:
 
     def rule_hits(self, haystack: Column) -> Column:
         """``array<struct<rule_idx, keyword, hits>>`` of rules at or above their threshold."""
-        return bind(haystack, lambda h: self._counts(h, lambda counts: F.transform(
+        return self._counts(haystack, lambda counts: F.transform(
             self._qualifying(counts), lambda c: F.struct(
                 c["rule_idx"].alias("rule_idx"),
                 F.element_at(self.keyword, c["rule_idx"] + 1).alias("keyword"),
-                c["hits"].alias("hits")))))
+                c["hits"].alias("hits"))))
 
     def ranked_rules(self, haystack: Column) -> Column:
         """``array<struct<neg_hits, rule_idx, keyword, hits>>`` in rank order."""
-        return bind(haystack, lambda h: self._counts(h, self._ranked))
+        return self._counts(haystack, self._ranked)
 
     def top_keywords(self, haystack: Column, limit: int | None = DEFAULT_LIMIT) -> Column:
         """Ranked keywords, each at its first place only, cut to the clamped limit."""
         n = clamp_limit(limit)
-        return bind(haystack, lambda h: self._counts(h, lambda counts: F.slice(
-            F.array_distinct(F.transform(self._ranked(counts), lambda s: s["keyword"])), 1, n)))
-
-    def matched_terms(self, haystack: Column) -> Column:
-        return bind(haystack, self.matched)
+        return self._counts(haystack, lambda counts: F.slice(
+            F.array_distinct(F.transform(self._ranked(counts), lambda s: s["keyword"])), 1, n))
 
 
-def rule_hits(haystack: Column, rules: list[Rule]) -> Column:
+def rule_hits(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
     """``array<struct<rule_idx, keyword, hits>>`` of the rules at or above their threshold."""
-    return Matcher(rules).rule_hits(haystack)
+    return Matcher(rules, method).rule_hits(haystack)
 
 
-def ranked_rules(haystack: Column, rules: list[Rule]) -> Column:
+def ranked_rules(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
     """``array<struct<neg_hits, rule_idx, keyword, hits>>`` of qualifying rules in rank order."""
-    return Matcher(rules).ranked_rules(haystack)
+    return Matcher(rules, method).ranked_rules(haystack)
 
 
-def top_keywords(haystack: Column, rules: list[Rule], limit: int | None = DEFAULT_LIMIT) -> Column:
+def top_keywords(haystack: Column, rules: list[Rule], limit: int | None = DEFAULT_LIMIT,
+                 method: str = "auto") -> Column:
     """Ranked keywords, each at its first place only, cut to the clamped limit; never null."""
-    return Matcher(rules).top_keywords(haystack, limit)
+    return Matcher(rules, method).top_keywords(haystack, limit)
 
 
-def matched_terms(haystack: Column, rules: list[Rule]) -> Column:
+def matched_terms(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
     """``array<struct<rule_idx, term>>``: every (rule, term) whose term occurs in the haystack."""
-    return Matcher(rules).matched_terms(haystack)
+    return Matcher(rules, method).matched_terms(haystack)
 
 
 def term_matches_by_join(texts: DataFrame, key: str, haystack: str, rules: DataFrame) -> DataFrame:

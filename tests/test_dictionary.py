@@ -146,3 +146,20 @@ def test_join_matcher_agrees(spark, sf01):
         .select("ico", "m.rule_idx", "m.term")
     joined = C.term_matches_by_join(hay, "ico", "h", compiled)
     assert inplan.exceptAll(joined).isEmpty() and joined.exceptAll(inplan).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_automaton_matcher_agrees(spark, request, folder):
+    """The Aho-Corasick matcher and the JVM matcher give identical results."""
+    reg = Registry(spark, request.getfixturevalue(folder))
+    rules = R.load_rules(reg.dictionaries, "sk")
+    hay = reg.published.select("ico", search_text("business_name", "business_activity", "sector")
+                               .alias("h"))
+    jvm, ac = C.Matcher(rules, "contains"), C.Matcher(rules, "automaton")
+    both = hay.select(
+        jvm.top_keywords(F.col("h")).alias("k1"), ac.top_keywords(F.col("h")).alias("k2"),
+        jvm.rule_hits(F.col("h")).alias("r1"), ac.rule_hits(F.col("h")).alias("r2"),
+        F.array_sort(jvm.matched_terms(F.col("h"))).alias("m1"),
+        F.array_sort(ac.matched_terms(F.col("h"))).alias("m2"))
+    assert both.filter((F.col("k1") != F.col("k2")) | (F.col("r1") != F.col("r2"))
+                       | (F.col("m1") != F.col("m2"))).isEmpty()
