@@ -57,16 +57,6 @@ def clamp_limit(limit: int | None) -> int:
     return max(1, min(DEFAULT_LIMIT if limit is None else int(limit), 100))
 
 
-def rules_literal(rules: list[Rule]) -> Column:
-    """The compiled dictionary as an ``array<struct<rule_idx, keyword, terms, min_hits>>``."""
-    return F.array(*[
-        F.struct(F.lit(r.rule_idx).cast("int").alias("rule_idx"),
-                 F.lit(r.keyword).alias("keyword"),
-                 F.array(*[F.lit(t) for t in r.terms]).alias("terms"),
-                 F.lit(r.min_hits).cast("int").alias("min_hits"))
-        for r in rules])
-
-
 def _json_literal(value, ddl: str) -> Column:
     """A constant of type ``ddl`` built from one JSON string.
 

@@ -19,9 +19,9 @@ from firmograph.session import shared_dir
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``organization_id, cluster_id``: the smallest organisation id of each component.
 
-    ``edges`` has columns ``organization_id`` and ``ico``. Fails if the labels have not
-    settled after ``max_rounds`` rounds (each round at least halves no distance, so the
-    bound is the graph's diameter).
+    ``edges`` has columns ``organization_id`` and ``ico``. A label travels one
+    organisation-number-organisation hop per round, so the rounds needed grow with the
+    graph's diameter; fails if the labels have not settled after ``max_rounds``.
     """
     spark = edges.sparkSession
     shared_dir(spark)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmograph.operators.profiles import PROFILE_COLUMNS
 
 COMPANY_ATTRIBUTES = ["business_name", "business_activity", "sector", "address",
                       "latitude", "longitude"]
@@ -36,14 +35,6 @@ def load_count(profiles: DataFrame) -> DataFrame:
                         F.countDistinct("ico").alias("stored_count"))
 
 
-def company_rows(deduped: DataFrame, run_ts=None) -> DataFrame:
-    """Snapshot rows (``row_type`` 'company') of deduplicated profiles."""
-    stamp = F.lit(run_ts).cast("timestamp") if run_ts is not None else \
-        F.lit(None).cast("timestamp")
-    return deduped.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES,
-                          stamp.alias("updated_at"))
-
-
 def keyword_stage(classified: DataFrame) -> DataFrame:
     """One keyword list per company number; empty numbers skipped, null lists become []."""
     rows = classified.filter(F.col("ico").isNotNull() & (F.col("ico") != ""))
@@ -169,5 +160,3 @@ def keyword_drift(new_keywords: DataFrame, cache: DataFrame) -> DataFrame:
     return j.select("ico", change.alias("change"), "old_keywords", "new_keywords")
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    return df.select(*PROFILE_COLUMNS)

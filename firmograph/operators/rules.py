@@ -4,7 +4,7 @@ A dictionary is one JSON document per language code: an object whose ``rules`` a
 holds the rules (other keys are notes), or a bare array of rules. A rule is
 ``{"keyword": ..., "terms": [...], "minHits": ...}``. Compilation runs as DataFrame
 expressions over the dictionary table; the compiled rules are small and are handed to
-classification as one literal after a size check (see ``collect_rules``).
+classification as one literal after a size check (see ``load_rules``).
 """
 
 from __future__ import annotations
@@ -170,22 +170,6 @@ class Rule:
     min_hits: int
 
 
-def collect_rules(rules: DataFrame, max_chars: int = MAX_LITERAL_CHARS) -> list[Rule]:
-    """Bring a compiled dictionary to the driver, refusing one that is too large.
-
-    The size is measured in Spark first, so an oversized dictionary never reaches the
-    driver; callers then use the join-based matcher instead.
-    """
-    size = rules.select(F.coalesce(F.sum(
-        F.length("keyword") + F.aggregate("terms", F.lit(0), lambda acc, t: acc + F.length(t))
-    ), F.lit(0)).alias("n")).first()["n"]
-    if size > max_chars:
-        raise DictionaryError(
-            f"compiled dictionary holds {size} characters, above the in-plan limit {max_chars}")
-    return [Rule(r["rule_idx"], r["keyword"], tuple(r["terms"]), r["min_hits"])
-            for r in rules.orderBy("rule_idx").collect()]
-
-
 def load_rules(dictionaries: DataFrame, code: str | None = "sk",
                max_chars: int = MAX_LITERAL_CHARS) -> list[Rule]:
     """Compile one dictionary and bring its rules to the driver, in two small jobs.

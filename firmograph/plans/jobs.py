@@ -29,8 +29,7 @@ from firmograph.operators import segments as S
 from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
 from firmograph.plans import refresh as RF
-from firmograph.plans.snapshots import (SnapshotStore, load_meta_rows, read_load,
-                                        with_slot_name)
+from firmograph.plans.snapshots import SnapshotStore, load_meta_rows, with_slot_name
 from firmograph.session import fresh_dir
 from firmograph.sources.registry import HISTORY_TABLES, Registry, registry_scan as _scan
 from firmograph.sources.registry import table_path

@@ -33,7 +33,6 @@ from firmograph.sources.files import HadoopFiles
 from firmograph.sources.registry import COMPANY_CACHE, PUBLISHED_COMPANIES, SNAPSHOT_META
 
 SLOTS = ("slot_a", "slot_b")
-LOAD_EXTRA = ("keywords", "n_rows")
 
 
 class SnapshotStateError(RuntimeError):
@@ -257,9 +256,5 @@ def stamp_now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def empty_companies(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PUBLISHED_COMPANIES)
-
-
 def with_slot_name(df: DataFrame, slot: str) -> DataFrame:
     return df.select(F.lit(slot).alias("table_name"), *df.columns)

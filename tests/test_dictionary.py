@@ -163,3 +163,15 @@ def test_automaton_matcher_agrees(spark, request, folder):
         F.array_sort(ac.matched_terms(F.col("h"))).alias("m2"))
     assert both.filter((F.col("k1") != F.col("k2")) | (F.col("r1") != F.col("r2"))
                        | (F.col("m1") != F.col("m2"))).isEmpty()
+
+
+def test_dictionary_from_files(spark, tmp_path):
+    from firmograph.sources.dictionary_files import read_dictionary_files
+    obj, arr = tmp_path / "sk.json", tmp_path / "en.json"
+    obj.write_text(json.dumps({"notes": "x", "rules": RULES}, indent=2), encoding="utf-8")
+    arr.write_text(json.dumps(RULES), encoding="utf-8")
+    d = read_dictionary_files(spark, {" SK ": str(obj), "en": str(arr)})
+    assert [r.keyword for r in R.load_rules(d, "sk")] == ["retail", "food", "base_metals", "retail"]
+    assert R.load_rules(d, "en") == R.load_rules(d, "sk")
+    with pytest.raises(Exception):
+        read_dictionary_files(spark, {"xx": str(tmp_path / "missing.json")}).collect()

@@ -1,6 +1,5 @@
 """Refresh scenarios: slot choice, swap, retire, cache sync, failures and restarts."""
 
-import os
 import tempfile
 from datetime import datetime, timezone
 
@@ -144,3 +143,25 @@ def test_shared_number_keeps_one_row_and_counts_two(spark):
        "sector string, address string, latitude double, longitude double")
     rows = RF.deduplicated_load(profiles).collect()
     assert len(rows) == 1 and rows[0].business_name == "Nine" and rows[0].n_rows == 3
+
+
+def test_incremental_snapshot_replaces_and_removes(spark, sf01):
+    from firmograph.functions.text import pad_identifier
+    from firmograph.plans import incremental as INC
+    reg = Registry(spark, sf01)
+    since = INC.default_since(reg)
+    profiles = INC.touched_profiles(reg, since)
+    snapshot = {r.ico: r for r in INC.incremental_snapshot(reg, profiles, since, RUN_TS).collect()}
+    new = {r.ico: r for r in RF.deduplicated_load(profiles).collect()}
+    touched = {r.organization_id for r in INC.touched_ids(reg, since).collect()}
+    touched_numbers = {r.ico for r in reg.identifiers.filter(F.col("ipo").isNotNull())
+                       .select("organization_id", pad_identifier("ipo").alias("ico")).collect()
+                       if r.organization_id in touched}
+    for p in reg.published.collect():
+        if p.ico in new:
+            assert snapshot[p.ico].business_name == new[p.ico].business_name
+        elif p.ico in touched_numbers:
+            assert p.ico not in snapshot
+        else:
+            assert snapshot[p.ico] == p
+    assert set(new) <= set(snapshot)

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from firmograph.operators import merge
 from firmograph.plans import jobs
