@@ -3,7 +3,7 @@
 Organisations and company numbers are the two node kinds; every current identifier row
 is an edge. Components are found by minimum-label propagation: each number takes the
 smallest label of its organisations, each organisation the smallest label of its
-numbers, until nothing changes. Each round is two keyed aggregations with map-side
+numbers and then the label of that label (pointer jumping), until nothing changes. Each round is two keyed aggregations with map-side
 partial aggregation, so a number shared by very many organisations is reduced before
 the shuffle. Lineage is cut with reliable checkpoints in the shared checkpoint folder.
 """
@@ -19,9 +19,10 @@ from firmograph.session import shared_dir
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``organization_id, cluster_id``: the smallest organisation id of each component.
 
-    ``edges`` has columns ``organization_id`` and ``ico``. A label travels one
-    organisation-number-organisation hop per round, so the rounds needed grow with the
-    graph's diameter; fails if the labels have not settled after ``max_rounds``.
+    ``edges`` has columns ``organization_id`` and ``ico``. Pointer jumping lets labels
+    skip along chains, so the rounds needed grow with the logarithm of the longest
+    chain rather than its length; fails if the labels have not settled after
+    ``max_rounds``.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -31,8 +32,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         per_number = edges.join(labels, "organization_id") \
             .groupBy("ico").agg(F.min("cluster_id").alias("label"))
-        updated = edges.join(per_number, "ico") \
-            .groupBy("organization_id").agg(F.min("label").alias("cluster_id")) \
+        propagated = edges.join(per_number, "ico") \
+            .groupBy("organization_id").agg(F.min("label").alias("cluster_id"))
+        # Pointer jumping: take the label of the label too, which shortens long chains
+        # geometrically instead of by one hop per round.
+        parent = propagated.select(F.col("organization_id").alias("_p"),
+                                   F.col("cluster_id").alias("_pl"))
+        updated = propagated.join(parent, F.col("cluster_id") == F.col("_p"), "left") \
+            .select("organization_id",
+                    F.least("cluster_id", F.coalesce("_pl", "cluster_id")).alias("cluster_id")) \
             .checkpoint(eager=True)
         changed = updated.alias("u").join(labels.alias("l"), "organization_id") \
             .filter(F.col("u.cluster_id") < F.col("l.cluster_id")).limit(1).count()

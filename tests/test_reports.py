@@ -146,3 +146,16 @@ def test_dictionary_agreement(spark, sf01):
         assert r.keywords_sk == sk[r.ico] and r.keywords_en == en[r.ico]
         assert r.same == (sk[r.ico] == en[r.ico])
         assert r.shared == len(set(sk[r.ico]) & set(en[r.ico]))
+
+
+def test_clusters_on_long_chain_star_and_singletons(spark):
+    """A chain of 120 organisations linked pairwise, a 40-organisation star, two singletons."""
+    from firmograph.operators import graph
+    rows = [(i, f"n{i}") for i in range(1, 121)] + [(i + 1, f"n{i}") for i in range(1, 120)]
+    rows += [(1000 + i, "hub") for i in range(40)] + [(5000, "x"), (5001, "y"), (5001, "y")]
+    edges = spark.createDataFrame(rows, "organization_id long, ico string")
+    out = {r.organization_id: (r.cluster_id, r.cluster_size)
+           for r in graph.identifier_clusters(edges).collect()}
+    assert all(out[i] == (1, 120) for i in range(1, 121))
+    assert all(out[1000 + i] == (1000, 40) for i in range(40))
+    assert out[5000] == (5000, 1) and out[5001] == (5001, 1) and len(out) == 162
