@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, SNAPSHOT_COLUMNS
 from firmograph.operators.profiles import PROFILE_COLUMNS, company_profiles_with_org
+from firmograph.session import utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry
 
 
@@ -36,8 +37,9 @@ class TouchedRegistry(Registry):
 
 def default_since(reg: Registry):
     """The load time of the live snapshot slot."""
-    return reg.snapshot_meta.filter(F.col("is_active")).agg(F.max("loaded_at").alias("t")) \
-        .first()["t"]
+    micros = reg.snapshot_meta.filter(F.col("is_active")) \
+        .agg(F.max(F.unix_micros("loaded_at")).alias("t")).first()["t"]
+    return utc_datetime(micros)
 
 
 def touched_ids(reg: Registry, since) -> DataFrame:

@@ -30,7 +30,7 @@ from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
 from firmograph.plans import refresh as RF
 from firmograph.plans.snapshots import SnapshotStore, load_meta_rows, with_slot_name
-from firmograph.session import fresh_dir
+from firmograph.session import fresh_dir, utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry, registry_scan as _scan
 from firmograph.sources.registry import table_path
 
@@ -39,12 +39,10 @@ from firmograph.sources.registry import table_path
 
 def default_run_ts(reg: Registry) -> datetime:
     """The newest ``updated_at`` of the organisations table (UTC, whole seconds)."""
-    newest = reg.organizations.agg(F.max("updated_at").alias("t")).first()["t"]
-    if newest is None:
+    micros = reg.organizations.agg(F.max(F.unix_micros("updated_at")).alias("t")).first()["t"]
+    if micros is None:
         return datetime(1970, 1, 1, tzinfo=timezone.utc)
-    if newest.tzinfo is None:
-        newest = newest.replace(tzinfo=timezone.utc)
-    return newest.astimezone(timezone.utc).replace(microsecond=0)
+    return utc_datetime(micros).replace(microsecond=0)
 
 
 def default_batch_id(tables_dir: str, run_ts: datetime) -> str:
@@ -130,8 +128,8 @@ def profiles_as_of(spark: SparkSession, tables_dir: str, as_of: date | str | Non
     """Profiles as the registry stood on ``as_of`` (default: the day of the live load)."""
     reg = Registry(spark, tables_dir)
     if as_of is None:
-        live = reg.snapshot_meta.filter(F.col("is_active")).agg(
-            F.max(F.to_date("loaded_at")).alias("d")).first()["d"]
+        utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+        live = reg.snapshot_meta.filter(F.col("is_active")).agg(F.max(utc_day).alias("d")).first()["d"]
         as_of = live or date.today()
     return P.profiles_as_of(reg, as_of)
 

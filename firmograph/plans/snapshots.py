@@ -29,6 +29,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmograph.session import utc_datetime
 from firmograph.sources.files import HadoopFiles
 from firmograph.sources.registry import COMPANY_CACHE, PUBLISHED_COMPANIES, SNAPSHOT_META
 
@@ -246,10 +247,19 @@ MAX_META_ROWS = 16
 
 def load_meta_rows(meta: DataFrame) -> list[dict]:
     """The slot metadata rows (one per slot, two in a valid store) as plain dicts."""
-    rows = meta.limit(MAX_META_ROWS + 1).collect()
+    stamps = ("loaded_at", "updated_at")
+    cols = [F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in meta.columns]
+    rows = meta.select(*cols).limit(MAX_META_ROWS + 1).collect()
     if len(rows) > MAX_META_ROWS:
         raise SnapshotStateError(f"snapshot metadata holds more than {MAX_META_ROWS} rows")
-    return [r.asDict() for r in rows]
+    out = []
+    for r in rows:
+        d = r.asDict()
+        for c in stamps:
+            if c in d:
+                d[c] = utc_datetime(d[c])
+        out.append(d)
+    return out
 
 
 def stamp_now() -> datetime:

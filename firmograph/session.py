@@ -72,3 +72,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     path = os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
     os.makedirs(path, exist_ok=False)
     return path
+
+
+def utc_datetime(micros: int | None):
+    """A zone-aware UTC datetime from microseconds since the epoch (None stays None)."""
+    from datetime import datetime, timedelta, timezone
+    if micros is None:
+        return None
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=int(micros))
