@@ -46,10 +46,12 @@ def default_run_ts(reg: Registry) -> datetime:
 
 
 def default_batch_id(tables_dir: str, run_ts: datetime) -> str:
+    """A name-based UUID of the tables folder and the run time (stable across reruns)."""
     return str(uuid.uuid5(uuid.NAMESPACE_URL, f"{tables_dir}|{run_ts.isoformat()}"))
 
 
-def _run_params(reg: Registry, tables_dir: str, run_ts, batch_id):
+def run_parameters(reg: Registry, tables_dir: str, run_ts, batch_id):
+    """``run_ts`` and ``batch_id``, each defaulting to its input-derived value."""
     ts = run_ts or default_run_ts(reg)
     return ts, batch_id or default_batch_id(tables_dir, ts)
 
@@ -73,49 +75,66 @@ def dictionary_scan(spark: SparkSession, tables_dir: str, code: str = "sk") -> D
 # --- registry filters and joins -----------------------------------------------------
 
 def active_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisations that are not terminated or deleted and have a source register; the
+    population every profile starts from."""
     return P.active_organizations(Registry(spark, tables_dir).organizations)
 
 
 def current_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open versions (no end date) of the four history tables, tagged with their table;
+    what 'current' means everywhere else."""
     reg = Registry(spark, tables_dir)
     return _current_entries({name: reg.table(name) for name in HISTORY_TABLES})
 
 
 def current_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current, non-null company number as 8-character text, repeats kept."""
     return P.current_identifiers(Registry(spark, tables_dir).identifiers)
 
 
 def identifier_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active organisations paired with their current company numbers, one row per
+    identifier row."""
     reg = Registry(spark, tables_dir)
     return P.identifier_join(reg.organizations, reg.identifiers)
 
 
 def latest_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each organisation's newest current name (an undated version counts as newest)."""
     return P.latest_name(Registry(spark, tables_dir).names)
 
 
 def latest_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each organisation's newest current address, formatted for display."""
     return P.latest_address(Registry(spark, tables_dir).addresses)
 
 
 def activity_list(spark: SparkSession, tables_dir: str, collation: str | None = None) -> DataFrame:
+    """Each organisation's current activities joined into one sorted text (repeats kept),
+    with the item count."""
     return joined_activities(Registry(spark, tables_dir).activities, collation=collation)
 
 
 def attribute_joins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active organisation with its chosen name, address and activity list, before
+    identifiers fan it out."""
     return P.attribute_joins(Registry(spark, tables_dir))
 
 
 def sector_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active organisation's sector name; null for a missing or unknown code."""
     reg = Registry(spark, tables_dir)
     return P.sector_lookup(reg.organizations, reg.codes)
 
 
 def profile_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile rows before rows without a usable name are dropped; shows what the name rule
+    removes."""
     return P.profile_projection(Registry(spark, tables_dir))
 
 
 def required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile rows with a company number and a non-empty name (blank names are kept)."""
     return P.required_fields(P.profile_projection(Registry(spark, tables_dir)))
 
 
@@ -150,7 +169,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts
     """
     from firmograph.plans.incremental import incremental_snapshot, touched_profiles
     reg = Registry(spark, tables_dir)
-    ts, _ = _run_params(reg, tables_dir, run_ts, None)
+    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
     path = fresh_dir(spark, "incremental-profiles")
     touched_profiles(reg, since).write.mode("overwrite").parquet(path)
     profiles = spark.read.parquet(path)
@@ -162,30 +181,38 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts
 # --- scalar functions over whole tables ---------------------------------------------
 
 def pad_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct company number with its 8-character text form."""
     ids = Registry(spark, tables_dir).identifiers
     return ids.filter(F.col("ipo").isNotNull()).select("ipo").distinct() \
         .select("ipo", X.pad_identifier("ipo").alias("ico"))
 
 
 def format_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address row rendered as one display text."""
     return P.formatted_addresses(Registry(spark, tables_dir).addresses)
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct registry name with its matching form (accents, case, punctuation and
+    white space folded)."""
     names = Registry(spark, tables_dir).names.select("name").distinct()
     return names.select("name", X.normalize_text("name").alias("normalized"))
 
 
 def normalize_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sector names in keyword form (matching form with underscores), e.g. to align sectors
+    with segments."""
     codes = Registry(spark, tables_dir).codes
     return codes.select("id", X.normalize_keyword("name").alias("keyword"))
 
 
 def unique_strings(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Each raw rule's term list cleaned: stripped, blanks dropped, first occurrences kept."""
     return R.raw_term_lists(Registry(spark, tables_dir).dictionaries, code)
 
 
 def search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalised haystack classification matches against, per published company."""
     pub = Registry(spark, tables_dir).published
     return pub.select("ico", X.search_text("business_name", "business_activity", "sector")
                       .alias("haystack"))
@@ -194,18 +221,24 @@ def search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- dictionaries -------------------------------------------------------------------
 
 def dictionary_compile(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """One dictionary's rules, numbered and normalised with hit thresholds; fails when it
+    is missing or yields no rule."""
     return R.compile_rules(Registry(spark, tables_dir).dictionaries, code)
 
 
 def dictionary_rejects(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Raw rules that compilation drops, and why (no keyword, no terms)."""
     return R.dictionary_rejects(Registry(spark, tables_dir).dictionaries, code)
 
 
 def term_collisions(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Compiled terms that belong to more than one rule, which can make segments co-occur."""
     return R.term_collisions(R.compile_rules(Registry(spark, tables_dir).dictionaries, code))
 
 
 def segment_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Slovak and English dictionaries aligned rule by rule, to check they label
+    segments alike."""
     d = Registry(spark, tables_dir).dictionaries
     return R.segment_taxonomy(R.compile_rules(d, "sk"), R.compile_rules(d, "en"))
 
@@ -227,6 +260,7 @@ def _published_haystacks(reg: Registry) -> DataFrame:
 
 
 def term_matches(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Every (company, rule, term) where the term occurs in the company's search text."""
     reg = Registry(spark, tables_dir)
     rules = _rules(reg, code)
     return _published_haystacks(reg).select(
@@ -235,6 +269,7 @@ def term_matches(spark: SparkSession, tables_dir: str, code: str = "sk") -> Data
 
 
 def rule_hits(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Per published company, the rules whose number of matching terms reaches their threshold."""
     reg = Registry(spark, tables_dir)
     rules = _rules(reg, code)
     return _published_haystacks(reg).select(
@@ -243,6 +278,8 @@ def rule_hits(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFra
 
 
 def rank_keywords(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Per published company, qualifying rules ranked by hits (ties in dictionary order)
+    with their hits."""
     reg = Registry(spark, tables_dir)
     rules = _rules(reg, code)
     ranked = _published_haystacks(reg).select(
@@ -253,34 +290,42 @@ def rank_keywords(spark: SparkSession, tables_dir: str, code: str = "sk") -> Dat
 
 def top_keywords(spark: SparkSession, tables_dir: str, limit: int = C.DEFAULT_LIMIT,
                  code: str = "sk") -> DataFrame:
+    """Per published company, its distinct ranked keywords cut to the clamped limit."""
     reg = Registry(spark, tables_dir)
     return classified_published(reg, code, limit).select("ico", "keywords")
 
 
 def segment_counts(spark: SparkSession, tables_dir: str, code: str = "sk",
                    limit: int = C.DEFAULT_LIMIT) -> DataFrame:
+    """Companies per segment in the live snapshot, and how many have it as their first segment."""
     return S.segment_counts(classified_published(Registry(spark, tables_dir), code, limit))
 
 
 def sector_segment_matrix(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Registry sectors cross-tabulated against dictionary segments over the live snapshot."""
     return S.sector_segment_matrix(classified_published(Registry(spark, tables_dir), code))
 
 
 def unmatched_companies(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Live companies no rule tags, with their search text, to guide dictionary work."""
     return S.unmatched_companies(classified_published(Registry(spark, tables_dir), code))
 
 
 def term_usage(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """How many live companies each compiled term hits, zeros included, to find dead or
+    noisy terms."""
     reg = Registry(spark, tables_dir)
     compiled = R.compile_rules(reg.dictionaries, code)
     return S.term_usage(term_matches(spark, tables_dir, code), compiled)
 
 
 def rule_cooccurrence(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """How often two segments are assigned to the same live company."""
     return S.rule_cooccurrence(classified_published(Registry(spark, tables_dir), code))
 
 
 def companies_by_keyword(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """A keyword-to-company index of the live snapshot with each company's rank for the keyword."""
     return S.companies_by_keyword(classified_published(Registry(spark, tables_dir), code))
 
 
@@ -298,14 +343,18 @@ def dictionary_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_segment_reach(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """Estimated distinct companies per segment (HyperLogLog++), for dashboards at any scale."""
     return S.approx_segment_reach(classified_published(Registry(spark, tables_dir), code))
 
 
 def name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live companies whose names are equal after normalisation: candidate duplicates."""
     return S.name_duplicates(Registry(spark, tables_dir).published)
 
 
 def contact_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cached segment: companies tagged with it and how many have an email or a phone
+    on file."""
     return S.contact_coverage(Registry(spark, tables_dir).cache)
 
 
@@ -345,15 +394,18 @@ def company_segments(spark: SparkSession, tables_dir: str, code: str = "sk",
 
 
 def keyword_stage(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
+    """One keyword list per company number of the new load, as the cache sync consumes it."""
     return merge.keyword_stage(RF.classified_load(Registry(spark, tables_dir), code))
 
 
 def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new load reduced to one whole profile per company number."""
     reg = Registry(spark, tables_dir)
     return RF.deduplicated_load(P.company_profiles_with_org(reg)).select(*P.PROFILE_COLUMNS)
 
 
 def load_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile rows a load accepts and the distinct company numbers it stores."""
     return merge.load_count(P.company_profiles(Registry(spark, tables_dir)))
 
 
@@ -362,18 +414,22 @@ def _loaded_keys(reg: Registry) -> DataFrame:
 
 
 def obsolete_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached company numbers the new load no longer contains; their contacts would be dropped."""
     reg = Registry(spark, tables_dir)
     return merge.obsolete_keys(reg.cache, _loaded_keys(reg))
 
 
 def cache_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cache rows whose company number the new load still contains, unchanged."""
     reg = Registry(spark, tables_dir)
     return merge.cache_prune(reg.cache, _loaded_keys(reg))
 
 
 def cache_upsert(spark: SparkSession, tables_dir: str, run_ts=None, code: str = "sk") -> DataFrame:
+    """The cache with new numbers inserted and keywords of cached ones refreshed (contacts
+    kept), before pruning."""
     reg = Registry(spark, tables_dir)
-    ts, _ = _run_params(reg, tables_dir, run_ts, None)
+    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
     stage = merge.keyword_stage(RF.classified_load(reg, code))
     return merge.cache_upsert(reg.cache, stage, ts)
 
@@ -381,7 +437,7 @@ def cache_upsert(spark: SparkSession, tables_dir: str, run_ts=None, code: str =
 def cache_sync(spark: SparkSession, tables_dir: str, run_ts=None, code: str = "sk") -> DataFrame:
     """The new company cache, written as a table and read back."""
     reg = Registry(spark, tables_dir)
-    ts, _ = _run_params(reg, tables_dir, run_ts, None)
+    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
     stage = merge.keyword_stage(RF.classified_load(reg, code))
     path = fresh_dir(spark, "company-cache")
     merge.cache_sync(reg.cache, stage, ts).write.mode("overwrite").parquet(path)
@@ -391,7 +447,7 @@ def cache_sync(spark: SparkSession, tables_dir: str, run_ts=None, code: str = "s
 def company_upsert(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
     """The live snapshot merged with the newly built rows, written and read back."""
     reg = Registry(spark, tables_dir)
-    ts, _ = _run_params(reg, tables_dir, run_ts, None)
+    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
     new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
     path = fresh_dir(spark, "company-upsert")
     merge.company_upsert(reg.published, new_rows, ts).write.mode("overwrite").parquet(path)
@@ -399,12 +455,15 @@ def company_upsert(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFra
 
 
 def audit_stamps(spark: SparkSession, tables_dir: str, run_ts=None, batch_id=None) -> DataFrame:
+    """Every stored company number with the run's batch id and time."""
     reg = Registry(spark, tables_dir)
-    ts, bid = _run_params(reg, tables_dir, run_ts, batch_id)
+    ts, bid = run_parameters(reg, tables_dir, run_ts, batch_id)
     return merge.audit_stamps(P.company_profiles(reg), ts, bid)
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company number classified as added, removed, changed or unchanged against the
+    live snapshot."""
     reg = Registry(spark, tables_dir)
     new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
     return merge.snapshot_changes(new_rows, reg.published)
@@ -424,6 +483,8 @@ def shared_number_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyword_drift(spark: SparkSession, tables_dir: str, code: str = "sk",
                   limit: int = C.DEFAULT_LIMIT) -> DataFrame:
+    """Which cached keyword lists a reclassification of the live snapshot would insert,
+    delete or change."""
     reg = Registry(spark, tables_dir)
     new = classified_published(reg, code, limit).select("ico", "keywords")
     return merge.keyword_drift(new, reg.cache)
@@ -432,7 +493,7 @@ def keyword_drift(spark: SparkSession, tables_dir: str, code: str = "sk",
 def refresh_report(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:
     """What a refresh would do: target slot, load counts and cache inserts/updates/deletes."""
     reg = Registry(spark, tables_dir)
-    _, bid = _run_params(reg, tables_dir, None, batch_id)
+    _, bid = run_parameters(reg, tables_dir, None, batch_id)
     store_state = SnapshotStore.validate_only(load_meta_rows(reg.snapshot_meta))
     target = store_state.inactive().table_name
     per_key = P.company_profiles(reg).groupBy("ico").agg(F.count(F.lit(1)).alias("_n"))
@@ -452,47 +513,57 @@ def refresh_report(spark: SparkSession, tables_dir: str, batch_id=None) -> DataF
 # --- registry quality and profiling -------------------------------------------------
 
 def municipality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active organisations and their current address rows per municipality."""
     reg = Registry(spark, tables_dir)
     return RS.municipality_counts(reg.organizations, reg.addresses)
 
 
 def approx_municipality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active organisations per municipality (HyperLogLog++)."""
     reg = Registry(spark, tables_dir)
     return RS.approx_municipality_counts(reg.organizations, reg.addresses)
 
 
 def activity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisations and rows per current activity description."""
     return RS.activity_frequency(Registry(spark, tables_dir).activities)
 
 
 def approx_activity_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity descriptions carried by at least 1% of current activity rows, with their counts."""
     return RS.approx_activity_heavy_hitters(Registry(spark, tables_dir).activities)
 
 
 def approx_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of how many current activities organisations carry."""
     return RS.approx_activity_quantiles(Registry(spark, tables_dir).activities)
 
 
 def name_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per organisation: name versions, open versions, start-date range and distinct names."""
     return RS.name_history_stats(Registry(spark, tables_dir).names)
 
 
 def dangling_sector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sector codes used by active organisations that the sector lookup lacks."""
     reg = Registry(spark, tables_dir)
     return RS.dangling_sector_codes(reg.organizations, reg.codes)
 
 
 def shared_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company numbers claimed by two or more active organisations."""
     reg = Registry(spark, tables_dir)
     return RS.shared_identifiers(P.identifier_join(reg.organizations, reg.identifiers))
 
 
 def identifier_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active organisations holding two or more current company numbers."""
     reg = Registry(spark, tables_dir)
     return RS.identifier_fanout(P.identifier_join(reg.organizations, reg.identifiers))
 
 
 def identifier_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisations linked directly or transitively by shared current company numbers."""
     return graph.identifier_clusters(RS.identifier_edges(Registry(spark, tables_dir).identifiers))
 
 
@@ -506,6 +577,7 @@ def entry_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated rows of the history tables, with their number of copies."""
     reg = Registry(spark, tables_dir)
     return RS.repeated_entries({n: reg.table(n) for n in HISTORY_TABLES})
 
@@ -541,7 +613,7 @@ def snapshot_write(spark: SparkSession, tables_dir: str, code: str = "sk") -> Da
 
 def _refreshed(spark: SparkSession, tables_dir: str, run_ts, batch_id, code: str):
     reg = Registry(spark, tables_dir)
-    ts, bid = _run_params(reg, tables_dir, run_ts, batch_id)
+    ts, bid = run_parameters(reg, tables_dir, run_ts, batch_id)
     store = open_store(spark, tables_dir)
     result = RF.registry_refresh(spark, reg, store, code, ts, bid)
     return store, result

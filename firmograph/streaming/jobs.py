@@ -80,6 +80,7 @@ def _maintain(spark: SparkSession, stream: DataFrame, root: str, name: str,
 
 
 def latest_names_table(spark, tables_dir, root) -> KeyedTable:
+    """Keyed table of each organisation's newest current name, kept up to date from the name stream."""
     names = stream_table(spark, tables_dir, "organization_name_entries")
     cur = names.filter(F.col("effective_to").isNull()).select("organization_id", "name", "effective_from")
     best = newest_version(cur, "organization_id", "name").withColumnRenamed("name", "business_name")
@@ -87,6 +88,7 @@ def latest_names_table(spark, tables_dir, root) -> KeyedTable:
 
 
 def latest_addresses_table(spark, tables_dir, root) -> KeyedTable:
+    """Keyed table of each organisation's newest current formatted address."""
     addrs = stream_table(spark, tables_dir, "organization_address_entries")
     cur = addrs.filter(F.col("effective_to").isNull()).select(
         "organization_id", format_address().alias("address"), "effective_from")
@@ -95,12 +97,14 @@ def latest_addresses_table(spark, tables_dir, root) -> KeyedTable:
 
 
 def activity_counts_table(spark, tables_dir, root) -> KeyedTable:
+    """Keyed table of current activity rows counted per (organisation, description)."""
     acts = stream_table(spark, tables_dir, "organization_economic_activity_entries")
     return _maintain(spark, count_activities(acts), root, "activity_counts", ACTIVITY_COUNTS,
                      ["organization_id", "description"])
 
 
 def identifier_counts_table(spark, tables_dir, root) -> KeyedTable:
+    """Keyed table of current company numbers counted per (organisation, number)."""
     ids = stream_table(spark, tables_dir, "organization_identifier_entries")
     cur = ids.filter(F.col("effective_to").isNull() & F.col("ipo").isNotNull()) \
         .select("organization_id", pad_identifier("ipo").alias("ico"))
@@ -110,6 +114,7 @@ def identifier_counts_table(spark, tables_dir, root) -> KeyedTable:
 
 
 def organizations_table(spark, tables_dir, root) -> KeyedTable:
+    """Keyed table of organisations with their sector code and whether they are active."""
     orgs = stream_table(spark, tables_dir, "organizations")
     state = orgs.select("id", "main_activity_code_id", organization_is_active(orgs).alias("active"))
     return _maintain(spark, state, root, "organizations", ORGANIZATION_STATE, ["id"], "append")
