@@ -401,7 +401,7 @@ def keyword_stage(spark: SparkSession, tables_dir: str, code: str = "sk") -> Dat
 def last_write_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new load reduced to one whole profile per company number."""
     reg = Registry(spark, tables_dir)
-    return RF.deduplicated_load(P.company_profiles_with_org(reg)).select(*P.PROFILE_COLUMNS)
+    return RF.stored_profiles(reg).select(*P.PROFILE_COLUMNS)
 
 
 def load_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +448,7 @@ def company_upsert(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFra
     """The live snapshot merged with the newly built rows, written and read back."""
     reg = Registry(spark, tables_dir)
     ts, _ = run_parameters(reg, tables_dir, run_ts, None)
-    new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
+    new_rows = RF.stored_profiles(reg)
     path = fresh_dir(spark, "company-upsert")
     merge.company_upsert(reg.published, new_rows, ts).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -465,14 +465,14 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company number classified as added, removed, changed or unchanged against the
     live snapshot."""
     reg = Registry(spark, tables_dir)
-    new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
+    new_rows = RF.stored_profiles(reg)
     return merge.snapshot_changes(new_rows, reg.published)
 
 
 def snapshot_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-level changes a refresh would make to companies already published."""
     reg = Registry(spark, tables_dir)
-    new_rows = RF.deduplicated_load(P.company_profiles_with_org(reg))
+    new_rows = RF.stored_profiles(reg)
     return merge.snapshot_field_changes(new_rows, reg.published)
 
 

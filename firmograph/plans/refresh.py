@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from firmograph.functions.text import search_text
 from firmograph.operators.classify import DEFAULT_LIMIT, spread, top_keywords
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
-from firmograph.operators.profiles import company_profiles_with_org
+from firmograph.operators.history import joined_activities
+from firmograph.operators.profiles import (active_organizations, current_identifiers,
+                                           latest_address, latest_name, sector_names)
 from firmograph.operators.rules import load_rules
 from firmograph.plans.snapshots import (SnapshotStateError, SnapshotStore, StoreState,
                                         read_load, stamp_now, write_load)
@@ -44,8 +46,8 @@ class EmptyLoadError(RuntimeError):
 def deduplicated_load(profiles: DataFrame) -> DataFrame:
     """One whole profile per company number with ``n_rows``, its number of profile rows.
 
-    The organisation id orders the candidates (highest wins), so repeated rows of one
-    organisation collapse and organisations sharing a number resolve deterministically.
+    For any DataFrame of profile rows carrying ``organization_id``: the row of the
+    highest organisation id wins, taken as one struct so columns never mix rows.
     """
     attrs = [c for c in profiles.columns if c not in ("ico", "organization_id")]
     best = profiles.groupBy("ico").agg(
@@ -55,11 +57,46 @@ def deduplicated_load(profiles: DataFrame) -> DataFrame:
                        "n_rows")
 
 
+def stored_profiles(reg: Registry, collation: str | None = None) -> DataFrame:
+    """The profiles a load stores: one per company number, with ``n_rows``.
+
+    Equal to ``deduplicated_load(company_profiles_with_org(reg))``, planned so that
+    wide rows never move by company number: the winner of each number (highest
+    organisation id among active organisations with a usable current name) is chosen
+    from narrow (organisation, number) pairs, and only the winning pairs are joined
+    with names, addresses, activities and sectors, all keyed on the organisation id.
+    """
+    active = active_organizations(reg.organizations) \
+        .select(F.col("id").alias("organization_id"), "main_activity_code_id")
+    names = latest_name(reg.names).select("organization_id", "business_name")
+    named = names.filter(F.col("business_name").isNotNull() & (F.col("business_name") != "")) \
+        .select("organization_id")
+    pairs = current_identifiers(reg.identifiers) \
+        .join(active, "organization_id").join(named, "organization_id", "left_semi") \
+        .filter(F.col("ico") != "")
+    winners = pairs.groupBy("ico").agg(
+        F.max(F.struct("organization_id", "main_activity_code_id")).alias("_w"),
+        F.count(F.lit(1)).alias("n_rows")) \
+        .select("ico", F.col("_w.organization_id").alias("organization_id"),
+                F.col("_w.main_activity_code_id").alias("main_activity_code_id"), "n_rows")
+    addr = latest_address(reg.addresses).select("organization_id", "address")
+    act = joined_activities(reg.activities, collation=collation) \
+        .select("organization_id", "business_activity")
+    joined = winners.join(names, "organization_id") \
+        .join(addr, "organization_id", "left") \
+        .join(act, "organization_id", "left") \
+        .join(sector_names(reg.codes), F.col("main_activity_code_id") == F.col("_code"), "left")
+    return joined.select(
+        "ico", "organization_id", "business_name", "business_activity", "sector", "address",
+        F.lit(None).cast("double").alias("latitude"), F.lit(None).cast("double").alias("longitude"),
+        "n_rows")
+
+
 def classified_load(reg: Registry, dictionary: str = "sk", limit: int = DEFAULT_LIMIT,
                     run_ts=None, collation: str | None = None) -> DataFrame:
     """Stored company rows of a new load with their keywords and multiplicities."""
     rules = load_rules(reg.dictionaries, dictionary)
-    load = spread(deduplicated_load(company_profiles_with_org(reg, collation=collation)))
+    load = spread(stored_profiles(reg, collation))
     haystack = search_text("business_name", "business_activity", "sector")
     stamp = F.lit(run_ts).cast("timestamp")
     return load.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES,

@@ -165,3 +165,13 @@ def test_incremental_snapshot_replaces_and_removes(spark, sf01):
         else:
             assert snapshot[p.ico] == p
     assert set(new) <= set(snapshot)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_stored_profiles_equal_deduplicated_profiles(spark, request, folder):
+    """The narrow-key plan of the stored load equals deduplicating the full profile rows."""
+    from firmograph.operators.profiles import company_profiles_with_org
+    reg = Registry(spark, request.getfixturevalue(folder))
+    a = RF.stored_profiles(reg)
+    b = RF.deduplicated_load(company_profiles_with_org(reg)).select(*a.columns)
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
