@@ -20,11 +20,23 @@ def _active_addresses(orgs: DataFrame, addresses: DataFrame) -> DataFrame:
     return cur.join(active, "organization_id", "left_semi")
 
 
+def distinct_and_rows(df: DataFrame, group: str, member: str) -> DataFrame:
+    """Per ``group``: distinct ``member`` values and rows, in two aggregation levels.
+
+    The first level counts rows per (group, member) and is shuffled on both columns,
+    so a group holding a large share of the rows is spread over many tasks; the second
+    level combines map-side, so each task sends one row per group.
+    """
+    pairs = df.groupBy(group, member).agg(F.count(F.lit(1)).alias("_rows"))
+    return pairs.groupBy(group).agg(
+        F.count(F.col(member)).alias("n_distinct"),
+        F.sum("_rows").cast("bigint").alias("n_rows"))
+
+
 def municipality_counts(orgs: DataFrame, addresses: DataFrame) -> DataFrame:
     """Active organisations and their current address rows per municipality (null is a group)."""
-    return _active_addresses(orgs, addresses).groupBy("municipality").agg(
-        F.countDistinct("organization_id").alias("n_organizations"),
-        F.count(F.lit(1)).alias("n_rows"))
+    counted = distinct_and_rows(_active_addresses(orgs, addresses), "municipality", "organization_id")
+    return counted.select("municipality", F.col("n_distinct").alias("n_organizations"), "n_rows")
 
 
 def approx_municipality_counts(orgs: DataFrame, addresses: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -36,9 +48,8 @@ def approx_municipality_counts(orgs: DataFrame, addresses: DataFrame, rsd: float
 def activity_frequency(activities: DataFrame) -> DataFrame:
     """Per current description (exact text): organisations carrying it and rows."""
     cur = activities.filter(is_open(activities) & F.col("description").isNotNull())
-    return cur.groupBy("description").agg(
-        F.countDistinct("organization_id").alias("n_organizations"),
-        F.count(F.lit(1)).alias("n_rows"))
+    counted = distinct_and_rows(cur, "description", "organization_id")
+    return counted.select("description", F.col("n_distinct").alias("n_organizations"), "n_rows")
 
 
 def approx_activity_heavy_hitters(activities: DataFrame, share: float = 0.01) -> DataFrame:
@@ -72,13 +83,22 @@ def approx_activity_quantiles(activities: DataFrame,
 
 
 def name_history_stats(names: DataFrame) -> DataFrame:
-    """Per organisation: name versions, open versions, start-date range, distinct names."""
-    return names.groupBy("organization_id").agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.count(F.when(F.col("effective_to").isNull(), 1)).alias("n_current"),
-        F.min("effective_from").alias("first_from"),
-        F.max("effective_from").alias("last_from"),
-        F.countDistinct("name").alias("n_distinct_names"))
+    """Per organisation: name versions, open versions, start-date range, distinct names.
+
+    Aggregated per (organisation, name) first, so an organisation with very many
+    versions is spread over many tasks before its totals are combined.
+    """
+    per_name = names.groupBy("organization_id", "name").agg(
+        F.count(F.lit(1)).alias("_v"),
+        F.count(F.when(F.col("effective_to").isNull(), 1)).alias("_c"),
+        F.min("effective_from").alias("_min"),
+        F.max("effective_from").alias("_max"))
+    return per_name.groupBy("organization_id").agg(
+        F.sum("_v").cast("bigint").alias("n_versions"),
+        F.sum("_c").cast("bigint").alias("n_current"),
+        F.min("_min").alias("first_from"),
+        F.max("_max").alias("last_from"),
+        F.count("name").alias("n_distinct_names"))
 
 
 def dangling_sector_codes(orgs: DataFrame, codes: DataFrame) -> DataFrame:
