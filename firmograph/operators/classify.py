@@ -42,8 +42,12 @@ def spread(df: DataFrame) -> DataFrame:
     core are spread (a cheap shuffle); larger ones keep their partitions and pay
     nothing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+    except Exception:
+        # Sessions without a local JVM plan (e.g. Spark Connect) keep their partitions.
+        return df
     input_bytes = 0
     while leaves.hasNext():
         input_bytes += int(str(leaves.next().stats().sizeInBytes()))
