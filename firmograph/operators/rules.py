@@ -41,6 +41,14 @@ def dictionary_body(dictionaries: DataFrame, code: str | None = "sk") -> DataFra
     return body
 
 
+def _rules_of(body: DataFrame) -> DataFrame:
+    elements = F.coalesce(
+        F.from_json("body", "struct<rules: array<string>>")["rules"],
+        F.from_json("body", "array<string>"))
+    return body.select(F.posexplode(elements).alias("rule_idx", "rule_json")) \
+        .select(F.col("rule_idx").cast("int"), "rule_json")
+
+
 def raw_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:
     """The rules of one dictionary as written: ``rule_idx`` (0-based) and ``rule_json``.
 
@@ -51,11 +59,7 @@ def raw_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = Tr
         body = dictionary_body(dictionaries, code)
     else:
         body = dictionaries.filter(F.col("code") == F.lit(dictionary_code(code))).select("body")
-    elements = F.coalesce(
-        F.from_json("body", "struct<rules: array<string>>")["rules"],
-        F.from_json("body", "array<string>"))
-    return body.select(F.posexplode(elements).alias("rule_idx", "rule_json")) \
-        .select(F.col("rule_idx").cast("int"), "rule_json")
+    return _rules_of(body)
 
 
 def _field(rule: Column, name: str) -> Column:
@@ -97,7 +101,11 @@ def min_hits(rule: Column) -> Column:
 
 def parsed_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:
     """Raw rules with their compiled fields, before rules without keyword or terms are dropped."""
-    raw = raw_rules(dictionaries, code, check).withColumn("_rule", F.parse_json("rule_json"))
+    return _parse(raw_rules(dictionaries, code, check))
+
+
+def _parse(raw: DataFrame) -> DataFrame:
+    raw = raw.withColumn("_rule", F.parse_json("rule_json"))
     rule = F.col("_rule")
     terms = F.array_distinct(F.filter(F.transform(raw_terms(rule), normalize_text),
                                       lambda t: t != F.lit("")))
@@ -172,24 +180,28 @@ class Rule:
 
 def load_rules(dictionaries: DataFrame, code: str | None = "sk",
                max_chars: int = MAX_LITERAL_CHARS) -> list[Rule]:
-    """Compile one dictionary and bring its rules to the driver, in two small jobs.
+    """Compile one dictionary and bring its rules to the driver, in one small job.
 
-    The first job reads only the document's length: it fails for a missing code and
-    for a document too large for in-plan matching (compiled text is at most five
-    times the raw text, since only '&' grows). The second collects the rules.
+    Only a document whose compiled text is certainly within ``max_chars`` is compiled
+    (compiled text is at most five times the raw text, since only '&' grows), so an
+    oversized dictionary never reaches the driver. When nothing comes back, a second
+    query tells a missing code, an oversized document and a dictionary without rules
+    apart.
     """
     wanted = dictionary_code(code)
-    row = dictionaries.filter(F.col("code") == F.lit(wanted)) \
-        .select(F.length("body").alias("n")).first()
-    if row is None:
-        raise DictionaryError(f"no rule dictionary for code {wanted!r}")
-    if (row["n"] or 0) * 5 > max_chars:
-        raise DictionaryError(
-            f"dictionary {wanted!r} has {row['n']} characters, too many for in-plan matching")
-    compiled = parsed_rules(dictionaries, wanted, check=False) \
+    body = dictionaries.filter((F.col("code") == F.lit(wanted))
+                               & (F.length("body") * 5 <= max_chars)).select("body")
+    compiled = _parse(_rules_of(body)) \
         .filter((F.col("keyword") != "") & (F.size("terms") > 0)) \
         .select("rule_idx", "keyword", "terms", "min_hits").collect()
     if not compiled:
+        row = dictionaries.filter(F.col("code") == F.lit(wanted)) \
+            .select(F.length("body").alias("n")).first()
+        if row is None:
+            raise DictionaryError(f"no rule dictionary for code {wanted!r}")
+        if (row["n"] or 0) * 5 > max_chars:
+            raise DictionaryError(
+                f"dictionary {wanted!r} has {row['n']} characters, too many for in-plan matching")
         raise DictionaryError(f"dictionary {wanted!r} yields no rule")
     return sorted((Rule(r["rule_idx"], r["keyword"], tuple(r["terms"]), r["min_hits"])
                    for r in compiled), key=lambda r: r.rule_idx)

@@ -81,6 +81,8 @@ def test_rejects_and_errors(dictionaries):
         R.compile_rules(dictionaries, "none")
     with pytest.raises(R.DictionaryError):
         R.raw_rules(dictionaries, "missing")
+    with pytest.raises(R.DictionaryError, match="too many"):
+        R.load_rules(dictionaries, "obj", max_chars=100)
 
 
 def test_raw_rules_keep_key_order(dictionaries):
