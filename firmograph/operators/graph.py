@@ -3,7 +3,8 @@
 Organisations and company numbers are the two node kinds; every current identifier row
 is an edge. Components are found by minimum-label propagation: each number takes the
 smallest label of its organisations, each organisation the smallest label of its
-numbers and then the label of that label (pointer jumping), until nothing changes. Each round is two keyed aggregations with map-side
+numbers and, from the third round on, the label of that label (pointer jumping),
+until nothing changes. Each round is two keyed aggregations with map-side
 partial aggregation, so a number shared by very many organisations is reduced before
 the shuffle. Lineage is cut with reliable checkpoints in the shared checkpoint folder.
 """
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from firmograph.session import shared_dir
 
+# Plain propagation settles shallow graphs in a round or two; pointer jumping starts
+# after this many rounds so only deep components pay for the extra join.
+JUMP_AFTER_ROUNDS = 2
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``organization_id, cluster_id``: the smallest organisation id of each component.
@@ -29,19 +34,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     edges = edges.select("organization_id", "ico").distinct().checkpoint(eager=True)
     labels = edges.groupBy("organization_id").agg(F.min("organization_id").alias("cluster_id")) \
         .checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         per_number = edges.join(labels, "organization_id") \
             .groupBy("ico").agg(F.min("cluster_id").alias("label"))
         propagated = edges.join(per_number, "ico") \
             .groupBy("organization_id").agg(F.min("label").alias("cluster_id"))
-        # Pointer jumping: take the label of the label too, which shortens long chains
-        # geometrically instead of by one hop per round.
-        parent = propagated.select(F.col("organization_id").alias("_p"),
-                                   F.col("cluster_id").alias("_pl"))
-        updated = propagated.join(parent, F.col("cluster_id") == F.col("_p"), "left") \
-            .select("organization_id",
-                    F.least("cluster_id", F.coalesce("_pl", "cluster_id")).alias("cluster_id")) \
-            .checkpoint(eager=True)
+        if round_no >= JUMP_AFTER_ROUNDS:
+            # Pointer jumping: take the label of the label too, which shortens long
+            # chains geometrically instead of by one hop per round.
+            parent = propagated.select(F.col("organization_id").alias("_p"),
+                                       F.col("cluster_id").alias("_pl"))
+            propagated = propagated.join(parent, F.col("cluster_id") == F.col("_p"), "left") \
+                .select("organization_id",
+                        F.least("cluster_id", F.coalesce("_pl", "cluster_id")).alias("cluster_id"))
+        updated = propagated.checkpoint(eager=True)
         changed = updated.alias("u").join(labels.alias("l"), "organization_id") \
             .filter(F.col("u.cluster_id") < F.col("l.cluster_id")).limit(1).count()
         labels = updated
