@@ -175,3 +175,20 @@ def test_stored_profiles_equal_deduplicated_profiles(spark, request, folder):
     a = RF.stored_profiles(reg)
     b = RF.deduplicated_load(company_profiles_with_org(reg)).select(*a.columns)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_repeated_refresh_changes_only_stamps_and_slot(spark, sf001):
+    reg, store = new_store(spark, sf001)
+    first = RF.registry_refresh(spark, reg, store, "sk", RUN_TS, BATCH)
+    later = RUN_TS.replace(day=3)
+    second = RF.registry_refresh(spark, reg, store, "sk", later, "another-batch")
+    assert second.target_slot == first.retired_slot and second.retired_slot == first.target_slot
+    a = store.companies(second.target_slot).drop("updated_at")
+    b = store.companies(first.target_slot, first.state).drop("updated_at")
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert store.companies(second.target_slot).filter(F.col("updated_at") != F.lit(later)).isEmpty()
+    cache = store.cache().drop("updated_at")
+    old_cache = store.cache(first.state).drop("updated_at")
+    assert cache.exceptAll(old_cache).isEmpty() and old_cache.exceptAll(cache).isEmpty()
+    assert (second.row_count, second.stored_count) == (first.row_count, first.stored_count)
+    assert store.companies(first.target_slot).isEmpty()
