@@ -29,6 +29,7 @@ from firmograph.operators import segments as S
 from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
 from firmograph.plans import refresh as RF
+from firmograph.plans.rulebook import compiled_rules
 from firmograph.plans.snapshots import SnapshotStore, load_meta_rows, with_slot_name
 from firmograph.session import fresh_dir, utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry, registry_scan as _scan
@@ -57,7 +58,7 @@ def run_parameters(reg: Registry, tables_dir: str, run_ts, batch_id):
 
 
 def _rules(reg: Registry, code: str = "sk"):
-    return R.load_rules(reg.dictionaries, code)
+    return compiled_rules(reg, code)
 
 
 # --- sources ------------------------------------------------------------------------

@@ -33,7 +33,7 @@ from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
 from firmograph.operators.history import joined_activities
 from firmograph.operators.profiles import (active_organizations, current_identifiers,
                                            latest_address, latest_name, sector_names)
-from firmograph.operators.rules import load_rules
+from firmograph.plans.rulebook import compiled_rules
 from firmograph.plans.snapshots import (SnapshotStateError, SnapshotStore, StoreState,
                                         read_load, stamp_now, write_load)
 from firmograph.sources.registry import Registry
@@ -95,7 +95,7 @@ def stored_profiles(reg: Registry, collation: str | None = None) -> DataFrame:
 def classified_load(reg: Registry, dictionary: str = "sk", limit: int = DEFAULT_LIMIT,
                     run_ts=None, collation: str | None = None) -> DataFrame:
     """Stored company rows of a new load with their keywords and multiplicities."""
-    rules = load_rules(reg.dictionaries, dictionary)
+    rules = compiled_rules(reg, dictionary)
     load = spread(stored_profiles(reg, collation))
     haystack = search_text("business_name", "business_activity", "sector")
     stamp = F.lit(run_ts).cast("timestamp")

@@ -25,7 +25,7 @@ from firmograph.operators.history import count_activities, join_counted_activiti
 from firmograph.operators.merge import cache_upsert
 from firmograph.operators.profiles import (PROFILE_COLUMNS, assemble_profiles,
                                            organization_is_active, required_fields)
-from firmograph.operators.rules import load_rules
+from firmograph.plans.rulebook import compiled_rules
 from firmograph.session import fresh_dir
 from firmograph.sources.registry import ALL_TABLES, COMPANY_CACHE, Registry, table_path
 from firmograph.streaming.keyed_table import KeyedTable, drain, replace_by_key
@@ -160,7 +160,7 @@ def streaming_cache_sync(spark: SparkSession, tables_dir: str, run_ts=None,
     reg = Registry(spark, tables_dir)
     run_ts = run_ts or default_run_ts(reg)
     root = _root(spark, root, "stream-cache-sync")
-    matcher = Matcher(load_rules(reg.dictionaries, code))
+    matcher = Matcher(compiled_rules(reg, code))
     pub = stream_table(spark, tables_dir, "published_companies")
     staged = pub.select("ico", matcher.top_keywords(
         search_text("business_name", "business_activity", "sector"), limit).alias("keywords"))

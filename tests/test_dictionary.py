@@ -177,3 +177,20 @@ def test_dictionary_from_files(spark, tmp_path):
     assert R.load_rules(d, "en") == R.load_rules(d, "sk")
     with pytest.raises(Exception):
         read_dictionary_files(spark, {"xx": str(tmp_path / "missing.json")}).collect()
+
+
+def test_compiled_rules_follow_the_dictionary_file(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from firmograph.plans.rulebook import compiled_rules
+    path = tmp_path / "rule_dictionaries.parquet"
+
+    def write(rules):
+        pq.write_table(pa.table({"code": ["sk"], "body": [json.dumps({"rules": rules})]}), path)
+    write(RULES)
+    first = compiled_rules(Registry(spark, str(tmp_path)), "sk")
+    assert [r.keyword for r in first] == ["retail", "food", "base_metals", "retail"]
+    assert compiled_rules(Registry(spark, str(tmp_path)), " SK") is first
+    write(RULES[:1] + [{"keyword": "extra rule", "terms": ["extra"]}])
+    second = compiled_rules(Registry(spark, str(tmp_path)), "sk")
+    assert [r.keyword for r in second] == ["retail", "extra_rule"]
