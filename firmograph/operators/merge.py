@@ -17,18 +17,6 @@ SNAPSHOT_COLUMNS = ["ico", "row_type", *COMPANY_ATTRIBUTES, "updated_at"]
 CACHE_COLUMNS = ["ico", "email", "phone", "keywords", "created_at", "updated_at"]
 
 
-def last_write_wins(profiles: DataFrame, order: str = "organization_id") -> DataFrame:
-    """One whole row per ``ico``: the row with the greatest ``order`` value wins.
-
-    The winner is taken as a whole struct, so columns never mix rows. With the
-    organisation id as order, repeated rows of one organisation are identical and the
-    choice between organisations sharing a number is deterministic.
-    """
-    others = [c for c in profiles.columns if c not in ("ico", order)]
-    best = profiles.groupBy("ico").agg(F.max(F.struct(order, *others)).alias("_row"))
-    return best.select("ico", *[F.col(f"_row.{c}").alias(c) for c in [order, *others]])
-
-
 def load_count(profiles: DataFrame) -> DataFrame:
     """Rows accepted by the load (repeats included) and distinct company numbers."""
     return profiles.agg(F.count(F.lit(1)).alias("row_count"),
@@ -158,5 +146,3 @@ def keyword_drift(new_keywords: DataFrame, cache: DataFrame) -> DataFrame:
               .when(F.col("old_keywords").eqNullSafe(F.col("new_keywords")), "same")
               .otherwise("update"))
     return j.select("ico", change.alias("change"), "old_keywords", "new_keywords")
-
-
