@@ -3,8 +3,9 @@
 Registry tables arrive as file streams (new Parquet files in a folder, any order).
 Each stream is reduced by a streaming aggregation whose result does not depend on
 arrival order or batch boundaries (minimum of an ordering struct, counts), and every
-micro-batch is merged into a keyed table (``KeyedTable``). Profiles are then assembled
-by the same batch joins as the batch build, over these reduced tables.
+micro-batch appends its changed keys to a keyed change log (``KeyedTable``). Profiles
+are then assembled by the same batch joins as the batch build, over these reduced
+tables; the cache sync applies the newest keywords per company number to the cache.
 
 Every job takes a ``root`` folder for its state (checkpoints and keyed tables). Called
 again with the same root it resumes from the saved offsets and processes only new
@@ -27,8 +28,8 @@ from firmograph.operators.profiles import (PROFILE_COLUMNS, assemble_profiles,
                                            organization_is_active, required_fields)
 from firmograph.plans.rulebook import compiled_rules
 from firmograph.session import fresh_dir
-from firmograph.sources.registry import ALL_TABLES, COMPANY_CACHE, Registry, table_path
-from firmograph.streaming.keyed_table import KeyedTable, drain, replace_by_key
+from firmograph.sources.registry import ALL_TABLES, Registry, table_path
+from firmograph.streaming.keyed_table import KeyedTable, drain
 
 LATEST_NAME = T.StructType([T.StructField("organization_id", T.LongType()),
                             T.StructField("business_name", T.StringType()),
@@ -42,6 +43,8 @@ ACTIVITY_COUNTS = T.StructType([T.StructField("organization_id", T.LongType()),
 IDENTIFIER_COUNTS = T.StructType([T.StructField("organization_id", T.LongType()),
                                   T.StructField("ico", T.StringType()),
                                   T.StructField("n", T.LongType())])
+STAGED_KEYWORDS = T.StructType([T.StructField("ico", T.StringType()),
+                                T.StructField("keywords", T.ArrayType(T.StringType()))])
 ORGANIZATION_STATE = T.StructType([T.StructField("id", T.LongType()),
                                    T.StructField("main_activity_code_id", T.LongType()),
                                    T.StructField("active", T.BooleanType())])
@@ -74,8 +77,8 @@ def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
 def _maintain(spark: SparkSession, stream: DataFrame, root: str, name: str,
               schema: T.StructType, keys: list[str], mode: str = "update",
               initial: DataFrame | None = None) -> KeyedTable:
-    table = KeyedTable(spark, f"{root}/{name}", schema, initial)
-    drain(stream, f"{root}/{name}-checkpoint", table.upsert(replace_by_key(keys)), mode)
+    table = KeyedTable(spark, f"{root}/{name}", schema, keys, initial)
+    drain(stream, f"{root}/{name}-checkpoint", table.append(), mode)
     return table
 
 
@@ -164,7 +167,5 @@ def streaming_cache_sync(spark: SparkSession, tables_dir: str, run_ts=None,
     pub = stream_table(spark, tables_dir, "published_companies")
     staged = pub.select("ico", matcher.top_keywords(
         search_text("business_name", "business_activity", "sector"), limit).alias("keywords"))
-    table = KeyedTable(spark, f"{root}/cache", COMPANY_CACHE, initial=reg.cache)
-    drain(staged, f"{root}/cache-checkpoint",
-          table.upsert(lambda base, batch: cache_upsert(base, batch, run_ts)), "append")
-    return table.current()
+    keywords = _maintain(spark, staged, root, "keywords", STAGED_KEYWORDS, ["ico"], "append")
+    return cache_upsert(reg.cache, keywords.current(), run_ts)

@@ -1,11 +1,13 @@
-"""A keyed Parquet table maintained by a streaming query, one version per micro-batch.
+"""A keyed table maintained by a streaming query as an append-only change log.
 
-``foreachBatch`` hands every micro-batch to ``KeyedTable.upsert``, which merges the
-batch's rows into the previous version by key and writes the result as a new version
-folder; a small commit file then names that folder. A micro-batch that is replayed
-after a failure (same epoch id) writes a fresh folder and re-commits the same epoch, so
-each input row takes effect exactly once. Nothing is deleted: superseded versions stay
-until an operator removes them.
+``foreachBatch`` hands every micro-batch to ``KeyedTable.append``, which writes only the
+batch's rows, tagged with the epoch id, to a new folder; a small commit file then
+names that folder. Readers take, per key, the row of the newest committed epoch, so a
+micro-batch costs a write of its own changes, not a rewrite of the table. A micro-batch
+replayed after a failure (same epoch id) writes a fresh folder and a newer commit for
+the same epoch; only the newest commit of each epoch is read, so every input row takes
+effect exactly once. Nothing is deleted: a compaction can later write the current
+rows as the table's new ``initial`` state.
 
 With the query's checkpoint in the same shared folder, a stopped stream resumes from
 its last committed offsets.
@@ -24,67 +26,77 @@ from pyspark.sql import types as T
 
 from firmograph.sources.files import HadoopFiles
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+EPOCH = "_epoch"
 
 
 class KeyedTable:
-    """Versions below ``root``: ``v-<epoch>-<attempt>/`` data, ``_commits/<epoch>-<time>.json``."""
+    """Change folders ``v-<epoch>-<attempt>/`` and commits ``_commits/<epoch>-<time>.json``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+    ``keys`` identify a row; ``initial`` (optional) holds the rows before the first
+    micro-batch and is overridden key by key by the change log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
                  initial: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys
         self.initial = initial
         self.files = HadoopFiles(spark, self.root)
 
-    def _commits(self) -> list[tuple[int, int, str]]:
-        out = []
+    def _committed_folders(self) -> list[str]:
+        newest: dict[int, tuple[int, str]] = {}
         for name in self.files.names(f"{self.root}/_commits"):
             if name.endswith(".json") and not name.startswith("."):
-                epoch, stamp = name[:-5].split("-")
-                out.append((int(epoch), int(stamp), name))
-        return sorted(out)
-
-    def current(self, before_epoch: int | None = None) -> DataFrame:
-        """The newest committed version (optionally the newest older than an epoch)."""
-        commits = [c for c in self._commits() if before_epoch is None or c[0] < before_epoch]
-        if not commits:
-            if self.initial is not None:
-                return self.initial
-            return self.spark.createDataFrame([], self.schema)
-        doc = json.loads(self.files.read_text(f"{self.root}/_commits/{commits[-1][2]}"))
-        return self.spark.read.schema(self.schema).parquet(doc["folder"])
-
-    def upsert(self, merge: Merge) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function merging each micro-batch into the table."""
+                epoch, stamp = (int(x) for x in name[:-5].split("-"))
+                if epoch not in newest or stamp > newest[epoch][0]:
+                    newest[epoch] = (stamp, name)
+        folders = []
+        for epoch in sorted(newest):
+            doc = json.loads(self.files.read_text(f"{self.root}/_commits/{newest[epoch][1]}"))
+            folders.append(doc["folder"])
+        return folders
+
+    def changes(self) -> DataFrame:
+        """Every committed change row with its epoch."""
+        folders = self._committed_folders()
+        schema = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def current(self) -> DataFrame:
+        """Per key, the row of the newest epoch; keys never changed keep their initial row."""
+        cols = [f.name for f in self.schema.fields]
+        others = [c for c in cols if c not in self.keys]
+        latest = self.changes().groupBy(*self.keys).agg(
+            F.max(F.struct(EPOCH, *others)).alias("_row")) \
+            .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
+        if self.initial is None:
+            return latest
+        k = latest.select(*[F.col(c).alias(f"_k_{c}") for c in self.keys])
+        cond = None
+        for c in self.keys:
+            term = self.initial[c].eqNullSafe(k[f"_k_{c}"])
+            cond = term if cond is None else cond & term
+        kept = self.initial.select(*cols).join(k, cond, "left_anti")
+        return kept.unionByName(latest)
+
+    def append(self) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function recording each micro-batch's rows as changes."""
+        cols = [f.name for f in self.schema.fields]
 
         def apply(batch: DataFrame, epoch: int) -> None:
-            base = self.current(before_epoch=epoch)
-            merged = merge(base, batch)
-            cols = [f.name for f in self.schema.fields]
             folder = f"{self.root}/v-{epoch:020d}-{uuid.uuid4().hex[:12]}"
-            merged.select(*cols).write.mode("errorifexists").parquet(folder)
+            batch.select(*cols, F.lit(epoch).cast("long").alias(EPOCH)) \
+                .write.mode("errorifexists").parquet(folder)
             name = f"{self.root}/_commits/{epoch:020d}-{time.time_ns():020d}.json"
             if not self.files.publish_text(name, json.dumps({"epoch": epoch, "folder": folder})):
                 raise RuntimeError(f"could not commit epoch {epoch} of {self.root}")
         return apply
 
 
-def replace_by_key(keys: list[str]) -> Merge:
-    """Merge that keeps base rows whose key is absent from the batch, plus the batch."""
-
-    def merge(base: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            term = base[k].eqNullSafe(b[f"_k_{k}"])
-            cond = term if cond is None else cond & term
-        kept = base.join(b, cond, "left_anti")
-        return kept.unionByName(batch.select(*base.columns))
-    return merge
-
-
 def drain(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
           output_mode: str = "update"):
     """Run a streaming query until the currently available input is processed, then stop.
@@ -97,4 +109,3 @@ def drain(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None]
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q
-

@@ -62,3 +62,18 @@ def test_resume_after_stop(spark, sf001):
     activity = streaming.streaming_activity_lists(spark, staged, root + "-acts")
     again = streaming.streaming_activity_lists(spark, staged, root + "-acts")
     assert same_rows(activity, again) and same_rows(again, jobs.activity_list(spark, full))
+
+
+def test_change_log_counts_each_epoch_once(spark):
+    from pyspark.sql import types as T
+    from firmograph.streaming.keyed_table import KeyedTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    initial = spark.createDataFrame([("a", 0), ("z", 0), (None, 0)], schema)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="log-"), schema, ["k"], initial)
+    sink = table.append()
+    sink(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink(spark.createDataFrame([("a", 2), (None, 2)], schema), 1)
+    # A replay of epoch 1 after a failure: only its newest commit counts.
+    sink(spark.createDataFrame([("a", 3), (None, 3)], schema), 1)
+    got = {r.k: r.v for r in table.current().collect()}
+    assert got == {"a": 3, "b": 1, "z": 0, None: 3}
