@@ -50,6 +50,10 @@ ORGANIZATION_STATE = T.StructType([T.StructField("id", T.LongType()),
                                    T.StructField("active", T.BooleanType())])
 
 
+# Change folders a keyed table may accumulate before it is compacted into a snapshot.
+COMPACT_AFTER_CHANGES = 50
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -79,6 +83,8 @@ def _maintain(spark: SparkSession, stream: DataFrame, root: str, name: str,
               initial: DataFrame | None = None) -> KeyedTable:
     table = KeyedTable(spark, f"{root}/{name}", schema, keys, initial)
     drain(stream, f"{root}/{name}-checkpoint", table.append(), mode)
+    if table.change_folders() > COMPACT_AFTER_CHANGES:
+        table.compact()
     return table
 
 

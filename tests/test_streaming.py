@@ -77,3 +77,9 @@ def test_change_log_counts_each_epoch_once(spark):
     sink(spark.createDataFrame([("a", 3), (None, 3)], schema), 1)
     got = {r.k: r.v for r in table.current().collect()}
     assert got == {"a": 3, "b": 1, "z": 0, None: 3}
+
+    table.compact()
+    assert {r.k: r.v for r in table.current().collect()} == got
+    sink(spark.createDataFrame([("z", 9)], schema), 2)
+    assert {r.k: r.v for r in table.current().collect()} == dict(got, z=9)
+    assert table.change_folders() == 1
