@@ -29,7 +29,7 @@ from firmograph.operators.profiles import (PROFILE_COLUMNS, assemble_profiles,
 from firmograph.plans.rulebook import compiled_rules
 from firmograph.session import fresh_dir
 from firmograph.sources.registry import ALL_TABLES, Registry, table_path
-from firmograph.streaming.keyed_table import KeyedTable, drain
+from firmograph.streaming.keyed_table import KeyedTable, await_all, start_drain
 
 LATEST_NAME = T.StructType([T.StructField("organization_id", T.LongType()),
                             T.StructField("business_name", T.StringType()),
@@ -78,77 +78,99 @@ def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
     return root.rstrip("/") if root else fresh_dir(spark, purpose)
 
 
+class _Pending:
+    """A keyed table whose drain has been started but not yet awaited."""
+
+    def __init__(self, table: KeyedTable, query):
+        self.table = table
+        self.query = query
+
+
+def _start(spark: SparkSession, stream: DataFrame, root: str, name: str,
+           schema: T.StructType, keys: list[str], mode: str = "update",
+           initial: DataFrame | None = None) -> _Pending:
+    table = KeyedTable(spark, f"{root}/{name}", schema, keys, initial)
+    return _Pending(table, start_drain(stream, f"{root}/{name}-checkpoint", table.append(), mode))
+
+
+def _finish(*pending: _Pending) -> list[KeyedTable]:
+    """Await the drains together, then compact tables whose change logs grew long."""
+    await_all([p.query for p in pending])
+    for p in pending:
+        if p.table.change_folders() > COMPACT_AFTER_CHANGES:
+            p.table.compact()
+    return [p.table for p in pending]
+
+
 def _maintain(spark: SparkSession, stream: DataFrame, root: str, name: str,
               schema: T.StructType, keys: list[str], mode: str = "update",
               initial: DataFrame | None = None) -> KeyedTable:
-    table = KeyedTable(spark, f"{root}/{name}", schema, keys, initial)
-    drain(stream, f"{root}/{name}-checkpoint", table.append(), mode)
-    if table.change_folders() > COMPACT_AFTER_CHANGES:
-        table.compact()
-    return table
+    return _finish(_start(spark, stream, root, name, schema, keys, mode, initial))[0]
 
 
-def latest_names_table(spark, tables_dir, root) -> KeyedTable:
+def latest_names_table(spark, tables_dir, root) -> _Pending:
     """Keyed table of each organisation's newest current name, kept up to date from the name stream."""
     names = stream_table(spark, tables_dir, "organization_name_entries")
     cur = names.filter(F.col("effective_to").isNull()).select("organization_id", "name", "effective_from")
     best = newest_version(cur, "organization_id", "name").withColumnRenamed("name", "business_name")
-    return _maintain(spark, best, root, "latest_names", LATEST_NAME, ["organization_id"])
+    return _start(spark, best, root, "latest_names", LATEST_NAME, ["organization_id"])
 
 
-def latest_addresses_table(spark, tables_dir, root) -> KeyedTable:
+def latest_addresses_table(spark, tables_dir, root) -> _Pending:
     """Keyed table of each organisation's newest current formatted address."""
     addrs = stream_table(spark, tables_dir, "organization_address_entries")
     cur = addrs.filter(F.col("effective_to").isNull()).select(
         "organization_id", format_address().alias("address"), "effective_from")
     best = newest_version(cur, "organization_id", "address")
-    return _maintain(spark, best, root, "latest_addresses", LATEST_ADDRESS, ["organization_id"])
+    return _start(spark, best, root, "latest_addresses", LATEST_ADDRESS, ["organization_id"])
 
 
-def activity_counts_table(spark, tables_dir, root) -> KeyedTable:
+def activity_counts_table(spark, tables_dir, root) -> _Pending:
     """Keyed table of current activity rows counted per (organisation, description)."""
     acts = stream_table(spark, tables_dir, "organization_economic_activity_entries")
-    return _maintain(spark, count_activities(acts), root, "activity_counts", ACTIVITY_COUNTS,
-                     ["organization_id", "description"])
+    return _start(spark, count_activities(acts), root, "activity_counts", ACTIVITY_COUNTS,
+                  ["organization_id", "description"])
 
 
-def identifier_counts_table(spark, tables_dir, root) -> KeyedTable:
+def identifier_counts_table(spark, tables_dir, root) -> _Pending:
     """Keyed table of current company numbers counted per (organisation, number)."""
     ids = stream_table(spark, tables_dir, "organization_identifier_entries")
     cur = ids.filter(F.col("effective_to").isNull() & F.col("ipo").isNotNull()) \
         .select("organization_id", pad_identifier("ipo").alias("ico"))
     counted = cur.groupBy("organization_id", "ico").agg(F.count(F.lit(1)).alias("n"))
-    return _maintain(spark, counted, root, "identifier_counts", IDENTIFIER_COUNTS,
-                     ["organization_id", "ico"])
+    return _start(spark, counted, root, "identifier_counts", IDENTIFIER_COUNTS,
+                  ["organization_id", "ico"])
 
 
-def organizations_table(spark, tables_dir, root) -> KeyedTable:
+def organizations_table(spark, tables_dir, root) -> _Pending:
     """Keyed table of organisations with their sector code and whether they are active."""
     orgs = stream_table(spark, tables_dir, "organizations")
     state = orgs.select("id", "main_activity_code_id", organization_is_active(orgs).alias("active"))
-    return _maintain(spark, state, root, "organizations", ORGANIZATION_STATE, ["id"], "append")
+    return _start(spark, state, root, "organizations", ORGANIZATION_STATE, ["id"], "append")
 
 
 def streaming_latest_names(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Each organisation's newest current name, maintained over a stream of name rows."""
     root = _root(spark, root, "stream-latest-names")
-    return latest_names_table(spark, tables_dir, root).current()
+    return _finish(latest_names_table(spark, tables_dir, root))[0].current()
 
 
 def streaming_activity_lists(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Each organisation's joined activity list, maintained over a stream of activity rows."""
     root = _root(spark, root, "stream-activity-lists")
-    return join_counted_activities(activity_counts_table(spark, tables_dir, root).current())
+    return join_counted_activities(_finish(activity_counts_table(spark, tables_dir, root))[0].current())
 
 
 def streaming_company_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Company profiles over the five registry tables read as streams."""
     root = _root(spark, root, "stream-company-profiles")
-    orgs = organizations_table(spark, tables_dir, root).current()
-    ids = identifier_counts_table(spark, tables_dir, root).current()
-    names = latest_names_table(spark, tables_dir, root).current()
-    addrs = latest_addresses_table(spark, tables_dir, root).current()
-    acts = join_counted_activities(activity_counts_table(spark, tables_dir, root).current())
+    tables = _finish(organizations_table(spark, tables_dir, root),
+                     identifier_counts_table(spark, tables_dir, root),
+                     latest_names_table(spark, tables_dir, root),
+                     latest_addresses_table(spark, tables_dir, root),
+                     activity_counts_table(spark, tables_dir, root))
+    orgs, ids, names, addrs, counts = (t.current() for t in tables)
+    acts = join_counted_activities(counts)
     active = orgs.filter(F.col("active")).select("id", "main_activity_code_id")
     id_rows = ids.select("organization_id", "ico",
                          F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_copy")) \

@@ -131,15 +131,28 @@ class KeyedTable:
         return apply
 
 
-def drain(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
-          output_mode: str = "update"):
-    """Run a streaming query until the currently available input is processed, then stop.
+def start_drain(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                output_mode: str = "update"):
+    """Start a streaming query that processes the currently available input, then stops.
 
     Rerunning with the same checkpoint resumes where the last run committed.
     """
-    q = (query_builder.writeStream.outputMode(output_mode).foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    return (query_builder.writeStream.outputMode(output_mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def await_all(queries) -> None:
+    """Wait for started drains; fail if any of them failed."""
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
+def drain(query_builder, checkpoint: str, sink: Callable[[DataFrame, int], None],
+          output_mode: str = "update"):
+    """Run one drain to completion (see ``start_drain``)."""
+    q = start_drain(query_builder, checkpoint, sink, output_mode)
+    await_all([q])
     return q
