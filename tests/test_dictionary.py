@@ -11,6 +11,7 @@ from firmograph.operators import rules as R
 from firmograph.sources.registry import Registry
 from tests.test_text import python_normalize
 
+# A made-up dictionary with deliberately malformed rules (empty keyword, blank terms).
 RULES = [
     {"keyword": "Retail", "terms": ["shop", "store", "online store"]},
     {"keyword": "food", "terms": ["bar", "cafe", "Café"], "minHits": 0},

@@ -118,6 +118,7 @@ def test_empty_load_is_refused(spark, sf001):
 
 
 def test_cache_upsert_and_prune(spark):
+    # Contacts below are made up for the test.
     cache = spark.createDataFrame([
         ("00000001", "a@x", None, ["old"], RUN_TS.replace(year=2020), RUN_TS.replace(year=2021)),
         ("00000002", " B@X ", "555", ["old"], RUN_TS.replace(year=2020), RUN_TS.replace(year=2021)),
@@ -135,6 +136,7 @@ def test_cache_upsert_and_prune(spark):
 
 
 def test_shared_number_keeps_one_row_and_counts_two(spark):
+    # Companies below are made up for the test.
     profiles = spark.createDataFrame([
         (7, "00000001", "Seven", None, None, None, None, None),
         (9, "00000001", "Nine", "x", None, None, None, None),

@@ -13,6 +13,7 @@ D2020, D2021, FUTURE = date(2020, 1, 1), date(2021, 1, 1), date(2099, 1, 1)
 
 @pytest.fixture(scope="module")
 def registry():
+    """A made-up registry with one organisation per scenario."""
     folder = tempfile.mkdtemp(prefix="registry-")
     orgs = [
         (0, None, None, "OR"),                      # 1: active
