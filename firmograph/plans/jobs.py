@@ -316,7 +316,9 @@ def term_usage(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFr
     """How many live companies each compiled term hits, zeros included, to find dead or
     noisy terms."""
     reg = Registry(spark, tables_dir)
-    compiled = R.compile_rules(reg.dictionaries, code)
+    rules = _rules(reg, code)
+    compiled = spark.createDataFrame([(r.rule_idx, list(r.terms)) for r in rules],
+                                     "rule_idx int, terms array<string>")
     return S.term_usage(term_matches(spark, tables_dir, code), compiled)
 
 
