@@ -91,3 +91,21 @@ def test_activity_collation(spark):
     binary = jobs.activity_list(spark, folder).first().business_activity
     unicode = jobs.activity_list(spark, folder, collation="UNICODE").first().business_activity
     assert binary == "B; a; b; á" and unicode == "a; á; b; B"
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_as_of_far_future_equals_current_profiles(spark, request, folder):
+    """On a day after every recorded date, 'valid then' means exactly 'open now'."""
+    tables = request.getfixturevalue(folder)
+    future = jobs.profiles_as_of(spark, tables, "9999-12-31")
+    current = jobs.company_profiles(spark, tables)
+    assert future.exceptAll(current).isEmpty() and current.exceptAll(future).isEmpty()
+
+
+def test_as_of_excludes_versions_not_yet_started(spark):
+    folder = tempfile.mkdtemp(prefix="registry-")
+    build_registry(folder, [(0, None, None, "OR")], [(1, 1, None)],
+                   [(1, "Old", D2020, D2021), (1, "New", D2021, None)], [], [])
+    then = {r.business_name for r in jobs.profiles_as_of(spark, folder, "2020-06-01").collect()}
+    now = {r.business_name for r in jobs.profiles_as_of(spark, folder, "2021-06-01").collect()}
+    assert then == {"Old"} and now == {"New"}
