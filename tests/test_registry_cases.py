@@ -109,3 +109,15 @@ def test_as_of_excludes_versions_not_yet_started(spark):
     then = {r.business_name for r in jobs.profiles_as_of(spark, folder, "2020-06-01").collect()}
     now = {r.business_name for r in jobs.profiles_as_of(spark, folder, "2021-06-01").collect()}
     assert then == {"Old"} and now == {"New"}
+
+
+def test_incremental_bounds(spark, sf01):
+    """Everything touched gives the full build; nothing touched gives nothing."""
+    from datetime import datetime, timezone
+    from firmograph.plans.incremental import touched_profiles
+    from firmograph.sources.registry import Registry
+    reg = Registry(spark, sf01)
+    everything = touched_profiles(reg, datetime(1900, 1, 1, tzinfo=timezone.utc)).drop("organization_id")
+    current = jobs.company_profiles(spark, sf01)
+    assert everything.exceptAll(current).isEmpty() and current.exceptAll(everything).isEmpty()
+    assert touched_profiles(reg, datetime(9999, 1, 1, tzinfo=timezone.utc)).isEmpty()
