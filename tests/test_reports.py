@@ -159,3 +159,16 @@ def test_clusters_on_long_chain_star_and_singletons(spark):
     assert all(out[i] == (1, 120) for i in range(1, 121))
     assert all(out[1000 + i] == (1000, 40) for i in range(40))
     assert out[5000] == (5000, 1) and out[5001] == (5001, 1) and len(out) == 162
+
+
+@pytest.mark.parametrize("job", ["company_segments", "segment_counts", "term_usage"])
+def test_results_do_not_depend_on_partitioning(spark, sf01, job):
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            return getattr(jobs, job)(spark, sf01).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    one, many = run(1), run(13)
+    key = lambda r: tuple(str(v) for v in r)
+    assert sorted(one, key=key) == sorted(many, key=key)
