@@ -1,12 +1,10 @@
-"""Connected components of the organisation / company-number graph.
-
-Organisations and company numbers are the two node kinds; every current identifier row
-is an edge. Components are found by minimum-label propagation: each number takes the
-smallest label of its organisations, each organisation the smallest label of its
-numbers and, from the third round on, the label of that label (pointer jumping),
-until nothing changes. Each round is two keyed aggregations with map-side
-partial aggregation, so a number shared by very many organisations is reduced before
-the shuffle. Lineage is cut with reliable checkpoints in the shared checkpoint folder.
+"""Connected components of large graphs, and clusters of organisations by company number.
+
+Each round every node moves to the smallest of its neighbours' neighbours, and the edges are
+then redrawn between the nodes that are left. A redrawn graph has fewer nodes each time,
+also for long chains in any order of ids, and edges inside a component vanish. Aggregates
+over neighbours combine before the shuffle and are checkpointed (in the shared folder)
+before they are joined back, so joins on a hot node can be split.
 """
 
 from __future__ import annotations
@@ -16,48 +14,53 @@ from pyspark.sql import functions as F
 
 from firmograph.session import shared_dir
 
-# Plain propagation settles shallow graphs in a round or two; pointer jumping starts
-# after this many rounds so only deep components pay for the extra join.
-JUMP_AFTER_ROUNDS = 2
-
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``organization_id, cluster_id``: the smallest organisation id of each component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component``: the smallest node of its component, for every node with an edge.
 
-    ``edges`` has columns ``organization_id`` and ``ico``. Pointer jumping lets labels
-    skip along chains, so the rounds needed grow with the logarithm of the longest
-    chain rather than its length; fails if the labels have not settled after
-    ``max_rounds``.
+    ``edges`` holds two columns of ids in any direction. Edges from a node to itself and
+    edges with a null end are ignored.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select("organization_id", "ico").distinct().checkpoint(eager=True)
-    labels = edges.groupBy("organization_id").agg(F.min("organization_id").alias("cluster_id")) \
-        .checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        per_number = edges.join(labels, "organization_id") \
-            .groupBy("ico").agg(F.min("cluster_id").alias("label"))
-        propagated = edges.join(per_number, "ico") \
-            .groupBy("organization_id").agg(F.min("label").alias("cluster_id"))
-        if round_no >= JUMP_AFTER_ROUNDS:
-            # Pointer jumping: take the label of the label too, which shortens long
-            # chains geometrically instead of by one hop per round.
-            parent = propagated.select(F.col("organization_id").alias("_p"),
-                                       F.col("cluster_id").alias("_pl"))
-            propagated = propagated.join(parent, F.col("cluster_id") == F.col("_p"), "left") \
-                .select("organization_id",
-                        F.least("cluster_id", F.coalesce("_pl", "cluster_id")).alias("cluster_id"))
-        updated = propagated.checkpoint(eager=True)
-        changed = updated.alias("u").join(labels.alias("l"), "organization_id") \
-            .filter(F.col("u.cluster_id") < F.col("l.cluster_id")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    shared_dir(edges.sparkSession)
+    edges = _between(edges.toDF("a", "b")).checkpoint()
+    names = None
+    while not edges.isEmpty():
+        ends = edges.union(edges.select("b", "a"))
+        lowest = ends.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
+        next_ = lowest.select(F.col("a").alias("low"), F.col("low").alias("lower"))
+        moves = lowest.join(next_, "low").select(F.col("a").alias("at"), F.col("lower").alias("to")).checkpoint()
+        if names is None:
+            names = moves.select(F.col("at").alias("node"), F.col("to").alias("component"))
+        else:
+            names = names.join(moves, names["component"] == moves["at"], "left") \
+                .select("node", F.coalesce("to", "component").alias("component"))
+        names = names.checkpoint()
+        # A node moved to may itself have moved on: keep it tied to where it went.
+        onward = moves.join(moves.select(F.col("to").alias("at")).distinct(), "at").select("at", "to")
+        start = edges.join(moves, edges["a"] == moves["at"]).select(F.col("to").alias("a"), "b")
+        redrawn = start.join(moves, start["b"] == moves["at"]).select("a", F.col("to").alias("b"))
+        edges = _between(redrawn.union(onward)).checkpoint()
+    if names is None:
+        names = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return names
+
+
+def _between(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def identifier_clusters(edges: DataFrame) -> DataFrame:
-    """Every organisation of the graph with its component id and component size."""
-    labels = connected_components(edges)
+    """Every organisation of the graph with its component id and component size.
+
+    ``edges`` has columns ``organization_id`` and ``ico``. Organisations that share a number
+    are tied to the smallest of them, so a number held by many costs one edge each.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.select("organization_id", "ico")
+    first = edges.groupBy("ico").agg(F.min("organization_id").alias("first")).checkpoint()
+    components = connected_components(edges.join(first, "ico").select("organization_id", "first"))
+    organizations = edges.select("organization_id").distinct()
+    labels = organizations.join(components, organizations["organization_id"] == components["node"], "left") \
+        .select("organization_id", F.coalesce("component", "organization_id").alias("cluster_id"))
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "cluster_id").select("organization_id", "cluster_id", "cluster_size")
