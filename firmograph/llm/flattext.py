@@ -1,8 +1,8 @@
 """Arrow text columns as flat UTF-8 bytes: words, hashes and counts without Python strings.
 
 Texts reach a task as Arrow batches. The helpers cut a batch into slices of about a
-megabyte, so working memory stays small whatever the batch holds (a text longer than
-that is a slice of its own), and hash words or whole spans with a few NumPy passes.
+quarter of a megabyte, so working memory stays small whatever the batch holds (a text longer
+than that is a slice of its own), and hash words or whole spans with a few NumPy passes.
 
 Nulls count as empty texts. Words are maximal runs of bytes other than space and
 0x09-0x0D, which in UTF-8 equals the same rule on code points.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -118,9 +118,9 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the row it belongs to."""
-    inside = ~IS_SPACE[part.data]
+def words(part: Slice, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the row it belongs to; ``apart`` tells which bytes separate."""
+    inside = ~apart[part.data]
     edge = np.zeros(len(part.data) + 1, bool)
     edge[part.offsets] = True
     starts = inside.copy()
@@ -131,6 +131,25 @@ def words(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(part.offsets, starts, "right") - 1
 
 
+def lines(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every line (texts split at line feeds), and the row it belongs to."""
+    breaks = np.flatnonzero(part.data == 10)
+    starts = np.concatenate([part.offsets[:-1], breaks + 1])
+    rows = np.concatenate([np.arange(len(part)), np.searchsorted(part.offsets, breaks, "right") - 1])
+    order = np.lexsort((starts, rows))
+    starts, rows = starts[order], rows[order]
+    last = np.append(rows[1:] != rows[:-1], True)[:len(rows)]
+    return starts, np.where(last, part.offsets[rows + 1], np.append(starts[1:] - 1, 0)[:len(rows)]), rows
+
+
+def repeated(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which hashes appeared earlier in the same row."""
+    _, first = np.unique(mix(hashes + rows.astype(np.uint64)), return_index=True)
+    again = np.ones(len(hashes), bool)
+    again[first] = False
+    return again
+
+
 def word_ngrams(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``n`` successive words of one row, and the index of their first word."""
     count = max(0, len(hashes) - n + 1)
@@ -141,6 +160,42 @@ def word_ngrams(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarra
     return h, whole
 
 
-def per_row(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
-    """The sum of ``values`` for each of ``count`` rows, as long integers."""
-    return np.bincount(rows, weights=values, minlength=count).astype(np.int64)
+def between(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many ``marks`` are set from each start to its end."""
+    sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
+    return sums[ends] - sums[starts]
+
+
+CHUNKS = 64
+
+
+def bucket_totals(frame: DataFrame, text: str, buckets: Callable[[Slice], np.ndarray], size: int) -> np.ndarray:
+    """How often ``buckets`` names each of ``size`` numbers (a multiple of 64), over all texts.
+
+    Every task counts in a table of its own; the tables are added in parts by other tasks,
+    one at a time, and only one table reaches the driver.
+    """
+    schema = "chunk int, counts binary"
+
+    def batch_of(chunks, counts):
+        return pa.RecordBatch.from_arrays([pa.array(chunks, pa.int32()), pa.array(counts, pa.binary())], names=["chunk", "counts"])
+
+    def count(batches):
+        counts = np.zeros(size, np.uint32)
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                np.add.at(counts, buckets(part), np.uint32(1))
+        yield batch_of(range(CHUNKS), [x.astype("<u4").tobytes() for x in np.split(counts, CHUNKS)])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+        yield batch_of(list(sums), [x.tobytes() for x in sums.values()])
+
+    parts = frame.select(F.col(text).cast("string")).mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema)
+    total = np.zeros((CHUNKS, size // CHUNKS), np.int64)
+    for r in parts.collect():
+        total[r["chunk"]] = np.frombuffer(r["counts"], np.int64)
+    return total.ravel()

@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 from firmograph.session import fresh_dir
 
 WORDS_KEPT = 1_000_000
+WORDS_A_CALL = 20_000
+TEXTS_A_CALL = 4_000
 GROUP_ROWS = 512
 
 
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers in which no token spans white space.
+    """Token ids of whole texts for byte-pair tokenizers that end words in ``</w>``.
 
-    Each distinct word is encoded once; ids of up to ``WORDS_KEPT`` words are remembered.
+    No token of these spans white space, so each distinct word is encoded once, and up to
+    ``WORDS_KEPT`` words are remembered. Words that end in a comma or full stop reuse the
+    word without it, and ASCII words the one in lower case, as the tokenizer does.
     """
 
     def __init__(self, file: str):
@@ -37,32 +41,66 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(file)
+        vocabulary = self.encoder.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
+        self.marks = {mark: self.encoder.encode(mark, add_special_tokens=False).ids for mark in ",."}
         self.forget()
 
     def forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.words = pa.concat_arrays([self.words, pa.array(words, pa.large_string())])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def unknown(self, words: pa.Array) -> list[str]:
+        return words.filter(pc.index_in(words, value_set=self.words).is_null()).to_pylist()
+
+    def encode(self, words: list[str]) -> None:
+        """Encode new words; those made of letters alone all in one text, cut at their ends."""
+        plain, other = [x for x in words if x.isalpha()], [x for x in words if not x.isalpha()]
+        for at in range(0, len(plain), WORDS_A_CALL):
+            some = plain[at:at + WORDS_A_CALL]
+            ids = np.array(self.encoder.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self.closing[ids]) + 1
+            if len(ends) == len(some):
+                self.remember(some, ids, np.diff(ends, prepend=0))
+            else:
+                other += some
+        for at in range(0, len(other), WORDS_A_CALL):
+            some = other[at:at + WORDS_A_CALL]
+            found = [x.ids for x in self.encoder.encode_batch_fast(some, add_special_tokens=False)]
+            self.remember(some, np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found]))
+
     def learn(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word among the remembered ones."""
-        if len(self.words) > WORDS_KEPT:
-            self.forget()
-        place = pc.index_in(words, value_set=self.words)
-        new = words.filter(place.is_null())
-        if len(new):
-            found = [x.ids for x in self.encoder.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in found])
-            self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
-            fresh = np.arange(len(self.words), len(self.words) + len(new))
-            self.words = pa.concat_arrays([self.words, new])
-            place = place.to_numpy(zero_copy_only=False)
-            place[np.isnan(place)] = fresh
-            return place.astype(np.int64)
-        return place.to_numpy(zero_copy_only=False).astype(np.int64)
+        new, stems = self.unknown(words), []
+        for word in new:
+            stem = word[:-1] if word[-1:] in self.marks and word[:-1].isalpha() else word
+            stems.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
+        self.encode(self.unknown(pa.array(list(dict.fromkeys(stems)), pa.large_string())))
+        made = [(word, stem) for word, stem in zip(new, stems, strict=True) if word != stem]
+        if made:
+            at = self.find(pa.array([stem for _, stem in made], pa.large_string()))
+            mark = np.array([self.marks.get(word[-1:], [-1])[0] for word, _ in made])
+            plain = self.starts[at + 1] - self.starts[at]
+            sizes = plain + (mark >= 0)
+            inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            source = np.minimum(np.repeat(self.starts[at], sizes) + inside, len(self.ids) - 1)
+            ids = np.where(inside < np.repeat(plain, sizes), self.ids[source], np.repeat(mark, sizes))
+            self.remember([word for word, _ in made], ids, sizes)
+        return self.find(words)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's begin (and the last one's end)."""
+        if len(self.words) > WORDS_KEPT:
+            self.forget()
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = split.flatten().dictionary_encode()
         word = self.learn(coded.dictionary)[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.int64)
@@ -79,7 +117,7 @@ def cut(documents: DataFrame, tokenizer: str, size: int, end_token: int, text: s
 
     def run(batches):
         encode = WordTokenizer(tokenizer)
-        for batch in batches:
+        for batch in (x.slice(at, TEXTS_A_CALL) for x in batches for at in range(0, len(x), TEXTS_A_CALL)):
             ids, bounds = encode(batch.column(1))
             rows = []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmograph.llm.flattext import Slice, SpanHasher, map_texts, mix, words
+from firmograph.llm.flattext import Slice, SpanHasher, between, lines, map_texts, repeated, words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>!{}\\^~="))
 UPPER = np.isin(np.arange(256), range(65, 91))
@@ -39,20 +39,9 @@ class LineModel:
 
 def observe(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Observations of every line (with its neighbours'), its row and its length in bytes."""
-    breaks = np.flatnonzero(part.data == 10)
-    texts = np.arange(len(part))
-    # A line starts at each text's start and after each line feed inside it.
-    starts = np.concatenate([part.offsets[:-1], breaks + 1])
-    rows = np.concatenate([texts, np.searchsorted(part.offsets, breaks, "right") - 1])
-    order = np.lexsort((starts, rows))
-    starts, rows = starts[order], rows[order]
-    last = np.append(rows[1:] != rows[:-1], True)
-    ends = np.where(last, part.offsets[rows + 1], np.append(starts[1:] - 1, 0))
+    starts, ends, rows = lines(part)
     length = ends - starts
-
-    def count(marks: np.ndarray) -> np.ndarray:
-        sums = np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
-        return sums[ends] - sums[starts]
+    count = lambda marks: between(marks, starts, ends)
 
     hasher = SpanHasher(part.data)
     w_start, w_end, w_row = words(part)
@@ -60,12 +49,8 @@ def observe(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     again = np.zeros(len(w_hash), bool)
     again[1:] = (w_hash[1:] == w_hash[:-1]) & (w_row[1:] == w_row[:-1])
     low, high = np.searchsorted(w_start, starts), np.searchsorted(w_start, ends)
-    sums = np.concatenate([[0], np.cumsum(again)])
-    n_words, repeats = high - low, sums[high] - sums[low]
-
-    _, first = np.unique(mix(hasher(starts, ends) + rows.astype(np.uint64)), return_index=True)
-    copy = np.ones(len(starts), bool)
-    copy[first] = False
+    n_words, repeats = high - low, between(again, low, high)
+    copy = repeated(hasher(starts, ends), rows)
 
     size, letters = np.maximum(length, 1), np.maximum(count(LETTER[part.data]), 1)
     symbols, upper, some = count(SYMBOLS[part.data]) / size, count(UPPER[part.data]) / letters, np.maximum(n_words, 1)
@@ -112,16 +97,16 @@ def marginals(lean: np.ndarray, links: np.ndarray, rows: np.ndarray) -> tuple[np
     return good, pairs * (rows[1:] == rows[:-1])[:, None, None]
 
 
-def fit(lines: np.ndarray, rows: np.ndarray, label: np.ndarray, steps: int = 120) -> LineModel:
+def fit(seen: np.ndarray, rows: np.ndarray, label: np.ndarray, steps: int = 120) -> LineModel:
     """Raise the penalised likelihood of the labels (one per line) by Adam steps."""
-    weights, links = np.zeros(lines.shape[1]), np.zeros((2, 2))
+    weights, links = np.zeros(seen.shape[1]), np.zeros((2, 2))
     same, texts = rows[1:] == rows[:-1], max(1, len(np.unique(rows)))
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (label[:-1][same], label[1:][same]), 1)
+    follow = np.zeros((2, 2))
+    np.add.at(follow, (label[:-1][same], label[1:][same]), 1)
     moment, spread = np.zeros(weights.size + 4), np.zeros(weights.size + 4)
     for step in range(1, steps + 1):
-        good, pairs = marginals(np.clip(lines @ weights, -30, 30), links, rows)
-        slope = np.concatenate([lines.T @ (label - good) - weights, (seen - pairs.sum(0) - links).ravel()]) / texts
+        good, pairs = marginals(np.clip(seen @ weights, -30, 30), links, rows)
+        slope = np.concatenate([seen.T @ (label - good) - weights, (follow - pairs.sum(0) - links).ravel()]) / texts
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         move = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         weights, links = weights + move[:-4], np.clip(links + move[-4:].reshape(2, 2), -8, 8)
@@ -140,9 +125,9 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", key: str
     texts = documents.select(F.col(key).alias("__id"), F.col(text).alias("__words")).join(F.broadcast(chosen), "__id")
 
     def encode(part: Slice) -> list:
-        lines, rows, _ = observe(part)
+        seen, rows, _ = observe(part)
         cuts = np.searchsorted(rows, np.arange(1, len(part)))
-        return [[x.tobytes() for x in np.split(lines.astype(np.uint8), cuts)]]
+        return [[x.tobytes() for x in np.split(seen.astype(np.uint8), cuts)]]
 
     found = map_texts(texts, "__words", encode, [T.StructField("lines", T.BinaryType())], ["__id", "__label"])
     found = found.toPandas().sort_values(["__id", "__label", "lines"])
@@ -151,9 +136,9 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", key: str
         weights = np.zeros(3 * OBSERVATIONS + 1)
         weights[-1] = np.log(share / (1 - share))
         return LineModel(weights, np.zeros((2, 2)))
-    lines = [np.frombuffer(x, np.uint8).reshape(-1, 3 * OBSERVATIONS + 1) for x in found["lines"]]
-    sizes = [len(x) for x in lines]
-    return fit(np.concatenate(lines).astype(np.float32), np.repeat(np.arange(len(sizes)), sizes),
+    texts = [np.frombuffer(x, np.uint8).reshape(-1, 3 * OBSERVATIONS + 1) for x in found["lines"]]
+    sizes = [len(x) for x in texts]
+    return fit(np.concatenate(texts).astype(np.float32), np.repeat(np.arange(len(sizes)), sizes),
                np.repeat(found["__label"].to_numpy(), sizes))
 
 
@@ -161,8 +146,8 @@ def score(documents: DataFrame, model: LineModel, text: str = "text", keep: list
           name: str = "score") -> DataFrame:
     """``keep`` (default: all columns) and each text's quality from 0 to 1 as column ``name``."""
     def run(part: Slice) -> list:
-        lines, rows, length = observe(part)
-        good, _ = marginals(np.clip(lines @ model.weights, -30, 30), model.links, rows)
+        seen, rows, length = observe(part)
+        good, _ = marginals(np.clip(seen @ model.weights, -30, 30), model.links, rows)
         weight = length + 1.0
         total = np.bincount(rows, weight, len(part))
         return [np.clip(np.bincount(rows, weight * good, len(part)) / total, 0.0, 1.0)]

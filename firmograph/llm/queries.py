@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmograph.llm import budget_tree, histogram_packing, line_crf, secret_ledger, shingle_join
+from firmograph.llm import (budget_tree, histogram_packing, likelihood_ratio, line_crf, noisy_channel, repeated_spans,
+                            secret_ledger, shingle_join, vector_graph, web_archive)
 from firmograph.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +33,38 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as read back from web archives: page_id, payload size and digest, record type, refers_to."""
+    pages, folder = table(spark, tables, "pages"), fresh_dir(spark, "archives")
+    indexes = web_archive.write_index(web_archive.write_archives(pages, folder), folder)
+    found = web_archive.read_captures(pages, indexes, folder)
+    return found.select(F.col("page").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+                        F.col("type").alias("record_type"), F.col("first").alias("refers_to"))
+
+
+def trusted_style(spark: SparkSession, tables: str) -> DataFrame:
+    """Base measures of every document, and whether it is kept for its likeness to trusted text."""
+    return likelihood_ratio.judge(table(spark, tables, "documents"), keep=["doc_id"])
+
+
+def without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What removing strings of 200 bytes that appear twice anywhere leaves of every document."""
+    return repeated_spans.remove_repeats(table(spark, tables, "documents"))
+
+
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """doc_id, held_out, score (0 to 1) and predicted toxicity of every document."""
+    documents = table(spark, tables, "documents")
+    model = noisy_channel.train(documents, table(spark, tables, "labels").where(~held_out()))
+    scored = noisy_channel.score(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    return vector_graph.nearest(table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document: counts by kind, a digest of the basic spans, all spans."""
     ledger = f"{fresh_dir(spark, 'secrets')}/ledger"

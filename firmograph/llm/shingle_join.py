@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firmograph.llm.flattext import BYTE_KEYS_LOWER, Slice, SpanHasher, map_texts, mix, slices, word_ngrams, words
+from firmograph.llm.flattext import (BYTE_KEYS_LOWER, Slice, SpanHasher, bucket_totals, map_texts, mix, slices,
+                                     word_ngrams, words)
 from firmograph.operators.graph import connected_components
 from firmograph.session import fresh_dir
 
 WIDTH = 5
 PERCENT = 80
 SKETCH_BITS = 20
-CHUNKS = 64
 MOST_SHARED = 4
 
 
@@ -54,32 +54,8 @@ def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return found[order], rows[order]
 
 
-def shingle_counts(documents: DataFrame, text: str) -> np.ndarray:
-    """How often shingles occur, by the leading bits of their hash: a table of fixed size."""
-    def count(batches):
-        counts = np.zeros(1 << SKETCH_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                found, _ = shingles(part)
-                counts += np.bincount((found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(range(CHUNKS), pa.int32()),
-                                          pa.array([x.astype("<u4").tobytes() for x in np.split(counts, CHUNKS)])],
-                                         names=["chunk", "counts"])
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-                                         names=["chunk", "counts"])
-
-    schema = "chunk int, counts binary"
-    parts = documents.select(F.col(text).cast("string")).mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema)
-    total = np.zeros((CHUNKS, (1 << SKETCH_BITS) // CHUNKS), np.int64)
-    for r in parts.collect():
-        total[r["chunk"]] = np.frombuffer(r["counts"], np.int64)
-    return total.ravel()
+def bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
 def prefixes(documents: DataFrame, counts: np.ndarray, text: str, key: str) -> DataFrame:
@@ -90,7 +66,7 @@ def prefixes(documents: DataFrame, counts: np.ndarray, text: str, key: str) -> D
 
     def run(part: Slice) -> list:
         found, rows = shingles(part)
-        level = rarity.value[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
+        level = rarity.value[bucket(found)].astype(np.uint64)
         ordered = (level << np.uint64(56)) | (mix(found) >> np.uint64(8))
         cuts = np.searchsorted(rows, np.arange(len(part) + 1))
         size, one, two, ask, taken = [], [], [], [], []
@@ -157,7 +133,8 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Da
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = kept(prefixes(documents, shingle_counts(documents, text), text, key), "sets")
+    counts = bucket_totals(documents, text, lambda part: bucket(shingles(part)[0]), 1 << SKETCH_BITS)
+    sets = kept(prefixes(documents, counts, text, key), "sets")
     same = ["n", "one", "two"]
     nodes = kept(sets.where("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("node")), "nodes")
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("words"))
