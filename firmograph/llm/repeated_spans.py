@@ -1,7 +1,7 @@
 """Removes every byte of a string of ``LENGTH`` bytes that also starts anywhere else.
 
 Such strings are found with suffix arrays, one per shard of passages. To compare only what can
-repeat, each string is filed under the smallest hash of the 32-byte strings in it, which
+repeat, each string is filed under the smallest hash of the 100-byte strings in it, which
 copies share. Neighbouring strings with the same smallest hash make a passage. A hash met
 once is done with; passages alike as a whole are one; the different passages of a hash go
 to a shard, or to several if there are many. A shard sorts all suffixes (Larsson-Sadakane
@@ -26,7 +26,7 @@ from firmograph.llm.flattext import Slice, SpanHasher, between, slices
 from firmograph.session import fresh_dir
 
 LENGTH = 200
-SEED = 32
+SEED = 100
 WINDOW = LENGTH - SEED + 1
 SHARD_PASSAGES = 1_000
 
@@ -75,7 +75,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i:i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     new = np.append(True, key[order][1:] != key[order][:-1])
     known = 8
     while True:
@@ -88,7 +88,7 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
             return order
         own = order[several]
         pair = rank[own] * (n + 2) + rank[own + known]
-        by = np.argsort(pair, kind="stable")
+        by = np.argsort(pair)
         order[several] = own[by]
         new[several] |= np.append(True, pair[by][1:] != pair[by][:-1])
         known *= 2
@@ -190,7 +190,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     dealt = dealt.join(texts.select("row", "words"), "row").select("hash", "body", "copies", "shards", "strings", "shard", "split", passage.alias("passage"))
     schema = "hash long, body long, first long, strings long"
     found = kept(dealt.groupBy("shard", "split").applyInPandas(search_shard, f"{schema}, key long, settled boolean"), "found")
-    runs = found.where("key is not null").withColumn("range", F.shiftright("key", 44))
+    runs = found.where("key is not null").withColumn("range", F.floor((F.col("key") / 2.0**64 + 0.5) * shards))
     merged = runs.groupBy("range").applyInPandas(merge_shards, schema)
     inner = found.where("key is null").select("hash", "body", F.col("first").alias("skip"), F.col("strings").alias("length"))
     inner = inner.union(merged.select("hash", "body", "first", "strings"))
