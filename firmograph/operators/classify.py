@@ -6,7 +6,8 @@ threshold are ranked by hits (descending), ties in dictionary order, and their
 keywords are de-duplicated and cut to a clamped limit.
 
 The compiled rules travel inside the plan as one array literal, so scoring is a
-per-row projection: no shuffle, no Python worker, inside whole-stage code generation.
+per-row projection inside the JVM: no shuffle and no Python worker, whatever the
+dictionary's size. (Higher-order functions run interpreted, outside generated code.)
 The haystack is bound once per row through a one-element ``transform`` so the
 optimiser cannot inline the normaliser into the per-term lambda.
 """
@@ -16,45 +17,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-import pandas as pd
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firmograph.operators.rules import Rule
 
 DEFAULT_LIMIT = 30
 
-# Dictionaries with more terms than this are matched with the Aho-Corasick UDF.
-AUTOMATON_MIN_TERMS = 1000
-
-
-SPREAD_BYTES_PER_CORE = 64 * 1024 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a small input over the cluster's cores before CPU-bound matching.
-
-    Matching costs CPU per row, which adaptive execution cannot see when it sizes
-    partitions by bytes: a small input (one file, or broadcast joins over one file)
-    would classify in a single task. The decision uses the sizes of the plan's input
-    relations, so nothing runs: jobs reading less than ``SPREAD_BYTES_PER_CORE`` per
-    core are spread (a cheap shuffle); larger ones keep their partitions and pay
-    nothing.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-    except Exception:
-        # Sessions without a local JVM plan (e.g. Spark Connect) keep their partitions.
-        return df
-    input_bytes = 0
-    while leaves.hasNext():
-        input_bytes += int(str(leaves.next().stats().sizeInBytes()))
-    if input_bytes < cores * SPREAD_BYTES_PER_CORE:
-        return df.repartition(cores)
-    return df
-
 
 def clamp_limit(limit: int | None) -> int:
     """Keyword lists keep between 1 and 100 entries; the default is 30."""
@@ -90,75 +59,24 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def automaton_matches(terms: list[str]):
-    """A pandas UDF: haystack -> sorted indexes (into ``terms``) of the terms it contains.
-
-    Aho-Corasick over the distinct terms finds every occurrence in one pass over the
-    text, so the cost grows with the text and the matches, not with the dictionary.
-    The automaton is built once per Python worker.
-    """
-    positions: dict[str, list[int]] = {}
-    for i, t in enumerate(terms):
-        positions.setdefault(t, []).append(i)
-    built = {}
-
-    def automaton():
-        if "a" not in built:
-            import ahocorasick
-            a = ahocorasick.Automaton()
-            for t, idx in positions.items():
-                a.add_word(t, tuple(idx))
-            a.make_automaton()
-            built["a"] = a
-        return built["a"]
-
-    @F.pandas_udf("array<int>")
-    def match(texts: pd.Series) -> pd.Series:
-        a = automaton()
-        out = []
-        for text in texts:
-            found = set()
-            if text:
-                for _, idx in a.iter(text):
-                    found.update(idx)
-            out.append(sorted(found))
-        return pd.Series(out)
-    return match
-
-
 class Matcher:
     """Column builders for one compiled dictionary.
 
     Matching is a single pass over the flat (rule, term) list; everything after it
     works on the few matched pairs of the row. Ranking uses ``sort_array`` over
     ``(-hits, rule_idx)`` structs, which needs no comparator lambda.
-
-    ``method="contains"`` tests every term with ``contains`` inside the JVM;
-    ``method="automaton"`` finds the matched terms with an Arrow-batched Aho-Corasick
-    UDF, whose cost does not grow with the number of terms. ``"auto"`` (default) keeps
-    the JVM path up to ``AUTOMATON_MIN_TERMS`` terms and uses the automaton beyond.
     """
 
-    def __init__(self, rules: list[Rule], method: str = "auto"):
+    def __init__(self, rules: list[Rule]):
         if not rules:
             raise ValueError("a matcher needs at least one rule")
-        n_terms = sum(len(r.terms) for r in rules)
-        if method == "auto":
-            method = "automaton" if n_terms > AUTOMATON_MIN_TERMS else "contains"
-        if method not in ("contains", "automaton"):
-            raise ValueError(f"unknown matching method {method!r}")
         self.rules = rules
-        self.method = method
         self.flat = _flat_terms(rules)
         self.keyword = _by_index(rules, "keyword", "string")
         self.min_hits = _by_index(rules, "min_hits", "int")
-        if method == "automaton":
-            self._udf = automaton_matches([t for r in rules for t in r.terms])
 
     def matched_terms(self, haystack: Column) -> Column:
         """``array<struct<rule_idx, term>>`` of the pairs whose term occurs in the haystack."""
-        if self.method == "automaton":
-            return F.transform(self._udf(haystack), lambda i: F.element_at(self.flat, i + 1))
         return bind(haystack, lambda h: F.filter(self.flat, lambda x: F.contains(h, x["term"])))
 
     def _counts(self, haystack: Column, body: Callable[[Column], Column]) -> Column:
@@ -196,44 +114,21 @@ class Matcher:
             F.array_distinct(F.transform(self._ranked(counts), lambda s: s["keyword"])), 1, n))
 
 
-def rule_hits(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
+def rule_hits(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<rule_idx, keyword, hits>>`` of the rules at or above their threshold."""
-    return Matcher(rules, method).rule_hits(haystack)
+    return Matcher(rules).rule_hits(haystack)
 
 
-def ranked_rules(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
+def ranked_rules(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<neg_hits, rule_idx, keyword, hits>>`` of qualifying rules in rank order."""
-    return Matcher(rules, method).ranked_rules(haystack)
+    return Matcher(rules).ranked_rules(haystack)
 
 
-def top_keywords(haystack: Column, rules: list[Rule], limit: int | None = DEFAULT_LIMIT,
-                 method: str = "auto") -> Column:
+def top_keywords(haystack: Column, rules: list[Rule], limit: int | None = DEFAULT_LIMIT) -> Column:
     """Ranked keywords, each at its first place only, cut to the clamped limit; never null."""
-    return Matcher(rules, method).top_keywords(haystack, limit)
+    return Matcher(rules).top_keywords(haystack, limit)
 
 
-def matched_terms(haystack: Column, rules: list[Rule], method: str = "auto") -> Column:
+def matched_terms(haystack: Column, rules: list[Rule]) -> Column:
     """``array<struct<rule_idx, term>>``: every (rule, term) whose term occurs in the haystack."""
-    return Matcher(rules, method).matched_terms(haystack)
-
-
-def term_matches_by_join(texts: DataFrame, key: str, haystack: str, rules: DataFrame) -> DataFrame:
-    """(key, rule_idx, term) for every term occurring in the haystack, as an equi-join.
-
-    A term of length L occurs in a text exactly when one of the text's substrings of
-    length L equals it, so every text emits its substrings of the dictionary's distinct
-    term lengths and joins them with the terms on equality. This works for
-    dictionaries of any size (the terms side is shuffled, not broadcast) and serves as
-    an independent check of the in-plan matcher.
-    """
-    terms = rules.select("rule_idx", F.explode("terms").alias("term"))
-    lengths = [r["n"] for r in terms.select(F.length("term").alias("n")).distinct().collect()]
-    length_arr = F.array(*[F.lit(int(n)) for n in sorted(lengths)])
-    grams = texts.select(
-        key, F.explode(F.flatten(F.transform(length_arr, lambda n: F.transform(
-            F.when(F.length(haystack) >= n,
-                   F.sequence(F.lit(1), F.length(haystack) - n + 1))
-            .otherwise(F.array().cast("array<int>")),
-            lambda i: F.substring(F.col(haystack), i, n))))).alias("term")) \
-        .filter(F.col("term").isNotNull()).distinct()
-    return grams.join(terms, "term").select(key, "rule_idx", "term").distinct()
+    return Matcher(rules).matched_terms(haystack)

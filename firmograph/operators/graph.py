@@ -1,8 +1,9 @@
 """Connected components of large graphs, and clusters of organisations by company number.
 
-Each round every node moves to the smallest of its neighbours' neighbours, and the edges are
-then redrawn between the nodes that are left. A redrawn graph has fewer nodes each time,
-also for long chains in any order of ids, and edges inside a component vanish. Aggregates
+Each round every node follows smaller neighbours down to one that has none, in steps that
+double in length, and the edges are then redrawn between the nodes reached. Only nodes
+smaller than all their neighbours are left each time, so long chains settle in few rounds
+whatever the order of ids, and edges inside a component vanish. Aggregates
 over neighbours combine before the shuffle and are checkpointed (in the shared folder)
 before they are joined back, so joins on a hot node can be split.
 """
@@ -26,20 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     names = None
     while not edges.isEmpty():
         ends = edges.union(edges.select("b", "a"))
-        lowest = ends.groupBy("a").agg(F.least("a", F.min("b")).alias("low")).checkpoint()
-        next_ = lowest.select(F.col("a").alias("low"), F.col("low").alias("lower"))
-        moves = lowest.join(next_, "low").select(F.col("a").alias("at"), F.col("lower").alias("to")).checkpoint()
+        moves = ends.groupBy(F.col("a").alias("at")).agg(F.least("a", F.min("b")).alias("to")).checkpoint()
+        while True:  # each pass doubles how far a node has followed smaller neighbours
+            on = moves.select(F.col("at").alias("to"), F.col("to").alias("further"))
+            moves = moves.join(on, "to").select("at", F.col("further").alias("to"), (F.col("further") < F.col("to")).alias("moved")).checkpoint()
+            if moves.where("moved").isEmpty():
+                break
         if names is None:
             names = moves.select(F.col("at").alias("node"), F.col("to").alias("component"))
         else:
             names = names.join(moves, names["component"] == moves["at"], "left") \
                 .select("node", F.coalesce("to", "component").alias("component"))
         names = names.checkpoint()
-        # A node moved to may itself have moved on: keep it tied to where it went.
-        onward = moves.join(moves.select(F.col("to").alias("at")).distinct(), "at").select("at", "to")
         start = edges.join(moves, edges["a"] == moves["at"]).select(F.col("to").alias("a"), "b")
         redrawn = start.join(moves, start["b"] == moves["at"]).select("a", F.col("to").alias("b"))
-        edges = _between(redrawn.union(onward)).checkpoint()
+        edges = _between(redrawn).checkpoint()
     if names is None:
         names = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return names

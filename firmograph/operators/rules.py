@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from firmograph.functions.text import normalize_keyword, normalize_text, strip_whitespace
 
 # Compiled dictionaries above this many characters of terms and keywords are refused
-# for in-plan matching; term_matches_by_join handles any size.
+# (they are constants of the plan): loading them fails, nothing is dropped.
 MAX_LITERAL_CHARS = 4_000_000
 
 NUMERIC_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -92,11 +92,10 @@ def min_hits(rule: Column) -> Column:
     from_number = F.try_variant_get(mv, "$", "double")
     text = F.try_variant_get(mv, "$", "string")
     integer_text = strip_whitespace(text).rlike(r"^[+-]?[0-9]+$")
-    truncated = F.when(F.abs(from_number) < 2.0e9,
-                       F.floor(F.abs(from_number)) * F.signum(from_number)).cast("int")
-    value = (F.when(numeric, truncated)
-             .when((kind == "STRING") & integer_text, strip_whitespace(text).try_cast("int")))
-    return F.greatest(F.lit(1), F.coalesce(value, F.lit(1))).cast("int")
+    # Thresholds beyond the int range stay out of reach: they become the largest int.
+    value = (F.when(numeric, from_number)
+             .when((kind == "STRING") & integer_text, strip_whitespace(text).try_cast("double")))
+    return F.floor(F.least(F.greatest(F.lit(1.0), F.coalesce(value, F.lit(1.0))), F.lit(2.0**31 - 1))).cast("int")
 
 
 def parsed_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:

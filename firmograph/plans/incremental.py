@@ -3,8 +3,8 @@
 An organisation is touched when its own row or any of its history rows has an
 ``updated_at`` after ``since``. Every input table is semi-joined with the touched ids
 before the profile plan runs, so the work scales with the change, not with the
-registry. Applying the result to a snapshot replaces the rows of touched
-organisations' numbers and removes those numbers that no longer yield a profile.
+registry. A snapshot is brought up to date by rebuilding every number that a touched
+organisation holds or held.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmograph.functions.text import pad_identifier
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, SNAPSHOT_COLUMNS
 from firmograph.operators.profiles import PROFILE_COLUMNS, company_profiles_with_org
+from firmograph.plans.refresh import deduplicated_load
+from firmograph.plans.snapshots import SnapshotStateError
 from firmograph.session import utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry
 
@@ -36,9 +39,11 @@ class TouchedRegistry(Registry):
 
 
 def default_since(reg: Registry):
-    """The load time of the live snapshot slot."""
+    """The load time of the live snapshot slot; fails if no slot is live."""
     micros = reg.snapshot_meta.filter(F.col("is_active")) \
         .agg(F.max(F.unix_micros("loaded_at")).alias("t")).first()["t"]
+    if micros is None:
+        raise SnapshotStateError("no snapshot is live: run a full refresh, or name a time")
     return utc_datetime(micros)
 
 
@@ -78,18 +83,16 @@ def apply_touched(published: DataFrame, touched_numbers: DataFrame, new_rows: Da
     return kept.unionByName(fresh)
 
 
-def incremental_snapshot(reg: Registry, profiles: DataFrame, since=None, run_ts=None) -> DataFrame:
-    """The live snapshot after applying the touched organisations' new profiles.
+def incremental_snapshot(reg: Registry, since=None, run_ts=None) -> DataFrame:
+    """The live snapshot as a full rebuild would leave the numbers that changes can affect.
 
-    ``profiles`` is the output of ``touched_profiles``. A published number is replaced
-    when it has a new row, and removed when any identifier row of a touched
-    organisation carries it but no new profile does.
+    These are all numbers that touched organisations hold or held. Whoever claims one of
+    them now is rebuilt, touched or not, so a number that is shared or has changed hands
+    goes to the organisation a full refresh would choose. Other numbers stay as they are.
     """
-    from firmograph.functions.text import pad_identifier
-    from firmograph.plans.refresh import deduplicated_load
     since = since if since is not None else default_since(reg)
-    ids = touched_ids(reg, since)
-    numbers = reg.identifiers.join(ids, "organization_id", "left_semi") \
-        .filter(F.col("ipo").isNotNull()).select(pad_identifier("ipo").alias("ico")).distinct()
-    new_rows = deduplicated_load(profiles)
-    return apply_touched(reg.published, numbers, new_rows, run_ts)
+    claims = reg.identifiers.filter(F.col("ipo").isNotNull()).select("organization_id", pad_identifier("ipo").alias("ico"))
+    numbers = claims.join(touched_ids(reg, since), "organization_id", "left_semi").select("ico").distinct()
+    claimants = claims.join(numbers, "ico", "left_semi").select("organization_id").distinct()
+    rebuilt = company_profiles_with_org(TouchedRegistry(reg, claimants)).join(numbers, "ico", "left_semi")
+    return apply_touched(reg.published, numbers, deduplicated_load(rebuilt), run_ts)

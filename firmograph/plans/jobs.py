@@ -165,8 +165,8 @@ def profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts=None) -> DataFrame:
     """Profiles of organisations changed after ``since`` (default: the live load time).
 
-    Also writes the live snapshot with those organisations' rows replaced, and with
-    their numbers that no longer yield a profile removed.
+    Also writes the live snapshot, brought up to date for every company number that
+    those organisations hold or held.
     """
     from firmograph.plans.incremental import incremental_snapshot, touched_profiles
     reg = Registry(spark, tables_dir)
@@ -174,7 +174,7 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts
     path = fresh_dir(spark, "incremental-profiles")
     touched_profiles(reg, since).write.mode("overwrite").parquet(path)
     profiles = spark.read.parquet(path)
-    incremental_snapshot(reg, profiles, since, ts).write.mode("overwrite") \
+    incremental_snapshot(reg, since, ts).write.mode("overwrite") \
         .parquet(fresh_dir(spark, "incremental-snapshot"))
     return profiles
 
@@ -249,14 +249,14 @@ def segment_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classified_published(reg: Registry, code: str = "sk", limit: int = C.DEFAULT_LIMIT) -> DataFrame:
     """Published companies with their haystack and keywords."""
     rules = _rules(reg, code)
-    pub = C.spread(reg.published).select("ico", "business_name", "sector",
+    pub = reg.published.select("ico", "business_name", "sector",
                                X.search_text("business_name", "business_activity", "sector")
                                .alias("haystack"))
     return pub.withColumn("keywords", C.top_keywords(F.col("haystack"), rules, limit))
 
 
 def _published_haystacks(reg: Registry) -> DataFrame:
-    return C.spread(reg.published).select(
+    return reg.published.select(
         "ico", X.search_text("business_name", "business_activity", "sector").alias("haystack"))
 
 
@@ -383,7 +383,7 @@ def company_keywords(spark: SparkSession, tables_dir: str, code: str = "sk",
     """Every company profile with its ranked segment keywords."""
     reg = Registry(spark, tables_dir)
     rules = _rules(reg, code)
-    prof = C.spread(P.company_profiles(reg))
+    prof = P.company_profiles(reg)
     hay = X.search_text("business_name", "business_activity", "sector")
     return prof.select("ico", "business_name", "business_activity", "sector",
                        C.top_keywords(hay, rules, limit).alias("keywords"))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmograph.functions.text import search_text
-from firmograph.operators.classify import DEFAULT_LIMIT, spread, top_keywords
+from firmograph.operators.classify import DEFAULT_LIMIT, top_keywords
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
 from firmograph.operators.history import joined_activities
 from firmograph.operators.profiles import (active_organizations, current_identifiers,
@@ -96,7 +96,7 @@ def classified_load(reg: Registry, dictionary: str = "sk", limit: int = DEFAULT_
                     run_ts=None, collation: str | None = None) -> DataFrame:
     """Stored company rows of a new load with their keywords and multiplicities."""
     rules = compiled_rules(reg, dictionary)
-    load = spread(stored_profiles(reg, collation))
+    load = stored_profiles(reg, collation)
     haystack = search_text("business_name", "business_activity", "sector")
     stamp = F.lit(run_ts).cast("timestamp")
     return load.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES,

@@ -90,11 +90,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
-    """Check ``df`` against ``schema`` and keep exactly the declared columns.
-
-    Integer widths may widen (INT stored where BIGINT is declared is accepted and cast);
-    anything else that differs fails.
-    """
+    """Keep exactly the declared columns; a missing one or another type fails."""
     actual = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
@@ -102,31 +98,20 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
             raise SchemaMismatch(f"{name}: missing column {field.name}")
         got = actual[field.name]
         if got != field.dataType:
-            widen = isinstance(field.dataType, T.LongType) and isinstance(
-                got, (T.IntegerType, T.ShortType, T.ByteType))
-            if not widen:
-                raise SchemaMismatch(
-                    f"{name}: column {field.name} is {got.simpleString()}, "
-                    f"declared {field.dataType.simpleString()}")
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
+            raise SchemaMismatch(f"{name}: column {field.name} is {got.simpleString()}, "
+                                 f"declared {field.dataType.simpleString()}")
+        cols.append(F.col(field.name))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, strict: bool = False) -> DataFrame:
-    """Read one table by name with its declared schema.
+def read_table(spark: SparkSession, tables_dir: str, name: str, every_file: bool = False) -> DataFrame:
+    """Read one table by name; fails unless it is stored with its declared columns and types.
 
-    By default the declared schema is handed to the reader, which then needs no footer
-    scan on the driver and fails at run time on a column stored with an incompatible
-    type. ``strict=True`` first compares the stored schema with the declared one and
-    also fails on a missing column.
+    The check reads the schema of one file. With ``every_file`` a Spark job compares those
+    of all files, and one that differs fails.
     """
-    schema = ALL_TABLES[name]
-    path = table_path(tables_dir, name)
-    if strict:
-        return conform(spark.read.parquet(path), schema, name)
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read.option("mergeSchema", every_file)
+    return conform(reader.parquet(table_path(tables_dir, name)), ALL_TABLES[name], name)
 
 
 class Registry:
@@ -189,7 +174,7 @@ def registry_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     The union of six global counts is one small job; every count is a map-side partial
     aggregate, so no table rows move.
     """
-    parts = [read_table(spark, tables_dir, name, strict=True).groupBy().count()
+    parts = [read_table(spark, tables_dir, name, every_file=True).groupBy().count()
              .select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
              for name in REGISTRY_TABLES]
     out = parts[0]

@@ -50,10 +50,6 @@ ORGANIZATION_STATE = T.StructType([T.StructField("id", T.LongType()),
                                    T.StructField("active", T.BooleanType())])
 
 
-# Change folders a keyed table may accumulate before it is compacted into a snapshot.
-COMPACT_AFTER_CHANGES = 50
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -61,14 +57,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """A table as a file stream: every new Parquet file is new input.
 
     A table stored as a folder is streamed from that folder; a table stored as one
-    file is streamed from the tables folder, filtered to that file name.
+    file is streamed from the tables folder, filtered to that file name. A micro-batch
+    takes all new files unless ``files_per_batch`` limits it.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(ALL_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(ALL_TABLES[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
@@ -94,11 +93,8 @@ def _start(spark: SparkSession, stream: DataFrame, root: str, name: str,
 
 
 def _finish(*pending: _Pending) -> list[KeyedTable]:
-    """Await the drains together, then compact tables whose change logs grew long."""
+    """Await the drains together. ``KeyedTable.compact`` shortens long change logs when called."""
     await_all([p.query for p in pending])
-    for p in pending:
-        if p.table.change_folders() > COMPACT_AFTER_CHANGES:
-            p.table.compact()
     return [p.table for p in pending]
 
 

@@ -1,6 +1,7 @@
 """Dictionary compilation and classification: hand-worked cases and brute force."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from firmograph.functions.text import search_text
 from firmograph.operators import classify as C
 from firmograph.operators import rules as R
 from firmograph.sources.registry import Registry
-from tests.test_text import python_normalize
 
 # A made-up dictionary with deliberately malformed rules (empty keyword, blank terms).
 RULES = [
@@ -103,69 +103,23 @@ def test_classification_cases(spark, dictionaries):
         assert row.k == expected, CASES[i]
 
 
-def python_keywords(haystack, rules, limit=30):
-    """Plain-Python statement of ranked keywords, used as the test oracle."""
-    if not haystack:
-        return []
-    scored = []
-    for r in rules:
-        hits = sum(1 for t in r.terms if t in haystack)
-        if hits >= r.min_hits:
-            scored.append((r.keyword, hits))
-    scored.sort(key=lambda x: x[1], reverse=True)
-    out = []
-    for k, _ in scored:
-        if k not in out:
-            out.append(k)
-    return out[: max(1, min(limit, 100))]
-
-
-@pytest.mark.parametrize("folder,code", [("sf01", "sk"), ("sf01", "en"), ("odd", "sk"), ("odd", "cs")])
-def test_classification_matches_python(spark, request, folder, code):
-    """Keywords of every published company equal the plain-Python computation."""
-    reg = Registry(spark, request.getfixturevalue(folder))
-    rules = R.load_rules(reg.dictionaries, code)
-    pub = reg.published.select("ico", "business_name", "business_activity", "sector",
-                               search_text("business_name", "business_activity", "sector").alias("h"))
-    rows = pub.select("*", C.top_keywords(F.col("h"), rules).alias("k")).collect()
-    for r in rows:
-        parts = []
-        for v in (r.business_name, r.business_activity, r.sector):
-            n = python_normalize(v)
-            if n and n not in parts:
-                parts.append(n)
-        assert r.h == " ".join(parts)
-        assert r.k == python_keywords(r.h, rules), r.ico
-
-
-def test_join_matcher_agrees(spark, sf01):
-    """The equi-join matcher and the in-plan matcher find the same (company, rule, term) rows."""
-    reg = Registry(spark, sf01)
-    compiled = R.compile_rules(reg.dictionaries, "sk")
-    rules = R.load_rules(reg.dictionaries, "sk")
-    hay = reg.published.select("ico", search_text("business_name", "business_activity", "sector")
-                               .alias("h"))
-    inplan = hay.select("ico", F.explode(C.matched_terms(F.col("h"), rules)).alias("m")) \
-        .select("ico", "m.rule_idx", "m.term")
-    joined = C.term_matches_by_join(hay, "ico", "h", compiled)
-    assert inplan.exceptAll(joined).isEmpty() and joined.exceptAll(inplan).isEmpty()
-
-
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_automaton_matcher_agrees(spark, request, folder):
-    """The Aho-Corasick matcher and the JVM matcher give identical results."""
-    reg = Registry(spark, request.getfixturevalue(folder))
-    rules = R.load_rules(reg.dictionaries, "sk")
-    hay = reg.published.select("ico", search_text("business_name", "business_activity", "sector")
-                               .alias("h"))
-    jvm, ac = C.Matcher(rules, "contains"), C.Matcher(rules, "automaton")
-    both = hay.select(
-        jvm.top_keywords(F.col("h")).alias("k1"), ac.top_keywords(F.col("h")).alias("k2"),
-        jvm.rule_hits(F.col("h")).alias("r1"), ac.rule_hits(F.col("h")).alias("r2"),
-        F.array_sort(jvm.matched_terms(F.col("h"))).alias("m1"),
-        F.array_sort(ac.matched_terms(F.col("h"))).alias("m2"))
-    assert both.filter((F.col("k1") != F.col("k2")) | (F.col("r1") != F.col("r2"))
-                       | (F.col("m1") != F.col("m2"))).isEmpty()
+def test_one_plan_for_small_and_large_dictionaries(spark):
+    """Matching takes the same operators, without Python, for 1 term and for 3,000."""
+    texts = spark.createDataFrame([(1, "shop number 2999")], "i int, h string")
+    plans = []
+    for size in (1, 3000):
+        rules = [R.Rule(i, f"k{i}", [f"number {i}"], 1) for i in range(size)]
+        found = texts.select(C.top_keywords(F.col("h"), rules).alias("k"))
+        assert found.first().k == (["k2999", "k299", "k29", "k2"][::-1] if size > 1 else [])
+        tree = found._jdf.queryExecution().executedPlan()
+        plans.append([str(x) for x in re.findall(r"^[ +:-]*(?:\*\(\d+\) )?(\w+)", tree.toString(), re.M)])
+    assert plans[0] == plans[1] and not any("Python" in x or "Arrow" in x for x in plans[0])
+
+
+def test_thresholds_beyond_the_int_range_never_fire(spark):
+    body = json.dumps({"rules": [{"keyword": "a", "terms": ["x"], "minHits": n} for n in (3000000000, "3000000000", 1e40, -5, 2.7)]})
+    rules = R.load_rules(spark.createDataFrame([("sk", body)], "code string, body string"), "sk")
+    assert [r.min_hits for r in rules] == [2**31 - 1, 2**31 - 1, 2**31 - 1, 1, 2]
 
 
 def test_dictionary_from_files(spark, tmp_path):

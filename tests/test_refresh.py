@@ -147,26 +147,24 @@ def test_shared_number_keeps_one_row_and_counts_two(spark):
     assert len(rows) == 1 and rows[0].business_name == "Nine" and rows[0].n_rows == 3
 
 
-def test_incremental_snapshot_replaces_and_removes(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_incremental_snapshot_equals_a_rebuild_where_changes_reach(spark, request, folder):
+    """Numbers that changed organisations hold or held are as after a full rebuild; others as published."""
     from firmograph.functions.text import pad_identifier
+    from firmograph.operators.profiles import company_profiles_with_org
     from firmograph.plans import incremental as INC
-    reg = Registry(spark, sf01)
+    reg = Registry(spark, request.getfixturevalue(folder))
     since = INC.default_since(reg)
-    profiles = INC.touched_profiles(reg, since)
-    snapshot = {r.ico: r for r in INC.incremental_snapshot(reg, profiles, since, RUN_TS).collect()}
-    new = {r.ico: r for r in RF.deduplicated_load(profiles).collect()}
-    touched = {r.organization_id for r in INC.touched_ids(reg, since).collect()}
-    touched_numbers = {r.ico for r in reg.identifiers.filter(F.col("ipo").isNotNull())
-                       .select("organization_id", pad_identifier("ipo").alias("ico")).collect()
-                       if r.organization_id in touched}
-    for p in reg.published.collect():
-        if p.ico in new:
-            assert snapshot[p.ico].business_name == new[p.ico].business_name
-        elif p.ico in touched_numbers:
-            assert p.ico not in snapshot
-        else:
-            assert snapshot[p.ico] == p
-    assert set(new) <= set(snapshot)
+    snapshot = {r.ico: r for r in INC.incremental_snapshot(reg, since, RUN_TS).collect()}
+    full = {r.ico: r for r in RF.deduplicated_load(company_profiles_with_org(reg)).collect()}
+    touched = INC.touched_ids(reg, since)
+    reached = {r.ico for r in reg.identifiers.where("ipo is not null").join(touched, "organization_id", "left_semi")
+               .select(pad_identifier("ipo").alias("ico")).collect()}
+    published = {r.ico: r for r in reg.published.collect()}
+    assert set(snapshot) == (set(published) - reached) | (set(full) & reached)
+    for ico, row in snapshot.items():
+        same = full[ico] if ico in reached else published[ico]
+        assert all(row[c] == same[c] for c in ("business_name", "business_activity", "sector", "address")), ico
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmograph.plans import jobs
 from firmograph.sources.registry import Registry
-from tests.test_text import python_normalize
+from firmograph.functions.text import normalize_text
 
 
 @pytest.fixture(scope="module")
@@ -82,10 +82,9 @@ def test_contact_coverage(spark, sf01):
 def test_name_duplicates(spark, request, folder):
     tables = request.getfixturevalue(folder)
     groups = defaultdict(list)
-    for r in Registry(spark, tables).published.collect():
-        n = python_normalize(r.business_name)
-        if n:
-            groups[n].append(r.ico)
+    for r in Registry(spark, tables).published.select("ico", normalize_text("business_name").alias("n")).collect():
+        if r.n:
+            groups[r.n].append(r.ico)
     expected = {n: sorted(v) for n, v in groups.items() if len(v) >= 2}
     got = {r.normalized_name: r.icos for r in jobs.name_duplicates(spark, tables).collect()}
     assert got == expected
@@ -172,3 +171,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf01, job):
     one, many = run(1), run(13)
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(one, key=key) == sorted(many, key=key)
+
+
+def test_components_of_a_long_chain(spark):
+    """Ids that fall along the chain settle in a few rounds too, and a hub is one component."""
+    from firmograph.operators.graph import connected_components
+    chain = [1, *range(1000, 1, -1)]
+    edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(2001, 2100)), (3000, 3000), (3001, None)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {n: 1 for n in chain} | {n: 2000 for n in range(2000, 2100)}
