@@ -83,11 +83,12 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
         place = np.flatnonzero(new)
         rank = np.zeros(n + known, np.int64)
         rank[order] = np.repeat(place, np.diff(np.append(place, n))) + 1
+        rank[n:] = -np.arange(known)  # of suffixes that end here, the shorter comes first
         several = np.flatnonzero(~new | ~np.append(new[1:], True))
         if not len(several):
             return order
         own = order[several]
-        pair = rank[own] * (n + 2) + rank[own + known]
+        pair = rank[own] * (n + known + 2) + rank[own + known]
         by = np.argsort(pair)
         order[several] = own[by]
         new[several] |= np.append(True, pair[by][1:] != pair[by][:-1])
