@@ -104,7 +104,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, lane: int =
     n = len(data)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
-    left, right = np.append(data, np.full(most + 1, 0, np.uint8)), np.append(data, np.full(most + 1, 1, np.uint8))
+    ended = np.append(data.astype(np.int16), np.full(most + 1, -1, np.int16))
     shared, length = np.zeros(n, np.int64), np.zeros(-(-n // lane), np.int64)
     for step in range(lane):
         at = np.arange(step, n, lane)
@@ -113,8 +113,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int, lane: int =
         length[other < 0] = 0
         going = np.flatnonzero((other >= 0) & (length < most))
         while len(going):
-            a, b = at[going] + length[going], other[going] + length[going]
-            going = going[np.where(a > b, left[a] == right[b], right[a] == left[b])]
+            going = going[ended[at[going] + length[going]] == ended[other[going] + length[going]]]
             length[going] += 1
             going = going[length[going] < most]
         shared[at] = length
