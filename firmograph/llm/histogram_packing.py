@@ -56,11 +56,10 @@ class WordTokenizer:
         self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, value_set=self.words).to_numpy(zero_copy_only=False).astype(np.int64)
-
-    def unknown(self, words: pa.Array) -> list[str]:
-        return words.filter(pc.index_in(words, value_set=self.words).is_null()).to_pylist()
+    def find(self, words: pa.Array, since: int = 0) -> np.ndarray:
+        """The place of each word among those remembered from number ``since`` on; -1: none."""
+        found = pc.fill_null(pc.index_in(words, value_set=self.words[since:]), -since - 1)
+        return found.to_numpy().astype(np.int64) + since
 
     def encode(self, words: list[str]) -> None:
         """Encode new words; those made of letters alone all in one text, cut at their ends."""
@@ -80,22 +79,32 @@ class WordTokenizer:
 
     def learn(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word among the remembered ones."""
-        new, stems = self.unknown(words), []
-        for word in new:
+        known = len(self.words)
+        place = self.find(words)
+        absent = np.flatnonzero(place < 0)
+        new, stems = words.take(pa.array(absent)), []
+        for word in new.to_pylist():
             stem = word[:-1] if word[-1:] in self.marks and word[:-1].isalpha() else word
             stems.append(stem.lower() if stem.isascii() and stem.isalpha() else stem)
-        self.encode(self.unknown(pa.array(list(dict.fromkeys(stems)), pa.large_string())))
-        made = [(word, stem) for word, stem in zip(new, stems, strict=True) if word != stem]
-        if made:
-            at = self.find(pa.array([stem for _, stem in made], pa.large_string()))
-            mark = np.array([self.marks.get(word[-1:], [-1])[0] for word, _ in made])
+        stems = pa.array(stems, pa.large_string()).dictionary_encode()
+        at = self.find(stems.dictionary)
+        unseen = np.flatnonzero(at < 0)
+        fresh = stems.dictionary.take(pa.array(unseen))
+        self.encode(fresh.to_pylist())
+        at[unseen] = self.find(fresh, known)
+        at = at[stems.indices.to_numpy()]
+        made = pc.not_equal(new, stems.cast(pa.large_string()))
+        if pc.any(made).as_py():
+            at, other = at[made.to_numpy(zero_copy_only=False)], new.filter(made).to_pylist()
+            mark = np.array([self.marks.get(word[-1:], [-1])[0] for word in other])
             plain = self.starts[at + 1] - self.starts[at]
             sizes = plain + (mark >= 0)
             inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             source = np.minimum(np.repeat(self.starts[at], sizes) + inside, len(self.ids) - 1)
             ids = np.where(inside < np.repeat(plain, sizes), self.ids[source], np.repeat(mark, sizes))
-            self.remember([word for word, _ in made], ids, sizes)
-        return self.find(words)
+            self.remember(other, ids, sizes)
+        place[absent] = self.find(new, known)
+        return place
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's begin (and the last one's end)."""
