@@ -24,7 +24,7 @@ from firmograph.session import fresh_dir
 
 WORDS_KEPT = 1_000_000
 WORDS_A_CALL = 20_000
-TEXTS_A_CALL = 4_000
+TEXTS_A_CALL = 10_000
 GROUP_ROWS = 512
 
 
