@@ -7,7 +7,9 @@ connect.
 Shingles are ordered from rare to common by a sketch counted over all texts. Sets that
 link share at least ``k`` of their first ``n - ceil(0.8 n) + k`` shingles, for any ``k``. Each
 text picks the ``k`` for which its candidates should cost least: one whose prefix holds
-common passages gets a longer prefix and asks for more shared shingles.
+common passages gets a longer prefix and asks for more shared shingles. A shared shingle
+counts only if enough shingles follow it in both texts to reach the similarity, so short
+texts around one common passage don't meet in it.
 
 Equal sets are one node from the start. Candidates are first compared with one hub per
 shingle, so that a group of thousands of near copies becomes one class without comparing
@@ -117,8 +119,10 @@ def _sets(column: pa.Array):
             yield np.unique(own)
 
 
-def similar_size(a: str, b: str):
-    return F.expr(f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})")
+def may_link(n: str, rest: str, m: str, other: str):
+    """Whether sets of ``n`` and ``m`` shingles can link if they share no more than ``rest`` and ``other``."""
+    return F.expr(f"100 * least({n}, {m}) >= {PERCENT} * greatest({n}, {m}) "
+                  f"and {100 + PERCENT} * least({rest}, {other}) >= {PERCENT} * ({n} + {m})")
 
 
 def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -137,40 +141,50 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     sets = kept(prefixes(documents, counts, text, key), "sets")
     same = ["n", "one", "two"]
     nodes = kept(sets.where("n > 0 and doc is not null").groupBy(*same).agg(F.min("doc").alias("node")), "nodes")
-    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("words"))
 
+    # ``rest``: the most shingles a text can share from this one on, and the few before it that
+    # may be shared too. ``leads``: whether that is enough to link with a text no smaller.
     own = sets.join(nodes.select(F.col("node").alias("doc")), "doc", "left_semi")
-    postings = own.select("doc", "n", "ask", F.explode("prefix").alias("token"))
-    common = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    shared = kept(postings.join(common.select("token"), "token"), "shared")
+    postings = (own.select("doc", "n", "ask", F.posexplode("prefix").alias("at", "token"))
+                .select("doc", "n", "ask", "token", F.expr("n - at + ask - 1").alias("rest"))
+                .withColumn("leads", may_link("n", "rest", "n", "rest")))
+    common = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.max("leads").alias("leads"))
+    shared = kept(postings.join(common.where("leads and low < high").select("token"), "token"), "shared")
+    texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("words"))
+    texts = kept(texts.join(shared.select("doc").distinct(), "doc", "left_semi"), "texts")
 
-    links, merged = None, shared.select("*", F.col("doc").alias("class"))
+    links = None
+    merged = shared.withColumn("class", F.col("doc"))
     step = 0
     while True:
         # Every text with the hub of one of its shingles: the one it shares most with.
-        hubs = (merged.groupBy("token").agg(F.min(F.struct("class", "doc", "n")).alias("hub"), F.max("class").alias("high"))
-                .where("hub.class < high").select("token", F.col("hub.class").alias("to"), F.col("hub.doc").alias("b"), F.col("hub.n").alias("m")))
-        pairs = (merged.join(hubs, "token").where(F.col("class") != F.col("to")).where(similar_size("n", "m"))
-                 .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times"))
-                 .groupBy("a").agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b")))
+        hubs = (merged.groupBy("token").agg(F.min(F.when(F.col("leads"), F.struct("class", "doc", "n", "rest"))).alias("hub"),
+                                            F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+                .select("token", F.col("hub.class").alias("to"), F.col("hub.doc").alias("b"), F.col("hub.n").alias("m"), F.col("hub.rest").alias("other")))
+        met = (merged.join(hubs, "token").where(F.col("class") != F.col("to")).where(may_link("n", "rest", "m", "other"))
+               .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times")))
+        pairs = kept(met.groupBy("a").agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b")), f"pairs{step}")
         found = kept(linked(pairs, texts), f"links{step}")
+        links = found if links is None else links.union(found)
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
         merged = in_classes(shared, kept(connected_components(links), f"classes{step}"))
         step += 1
 
     # What is left: texts of different classes that share as many shingles as either asks for.
+    # The smaller text of a pair leads; classes are ruled out by their bounds before their texts are met.
     mixed = merged.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("token")
     mixed = kept(merged.join(mixed, "token"), "mixed")
-    others = mixed.select("token", F.col("class").alias("to")).distinct()
-    reach = mixed.join(others, "token").where(F.col("class") < F.col("to"))
-    right = mixed.select("token", F.col("class").alias("to"), F.col("doc").alias("b"), F.col("n").alias("m"), F.col("ask").alias("asks"))
-    pairs = (reach.join(right, ["token", "to"]).where(similar_size("n", "m"))
-             .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times"), F.first(F.least("ask", "asks")).alias("least"))
+    leading = mixed.where("leads").select("token", F.col("class").alias("to"), F.col("doc").alias("b"), F.col("n").alias("m"),
+                                          F.col("rest").alias("other"), F.col("ask").alias("asks"))
+    bounds = leading.groupBy("token", "to").agg(F.min("m").alias("low"), F.max("m").alias("high"), F.max("other").alias("most"))
+    reach = mixed.join(bounds, "token").where(F.col("class") != F.col("to")).where(
+        f"low <= n and 100 * least(high, rest, most) >= {PERCENT} * n and {100 + PERCENT} * least(rest, most) >= {PERCENT} * (n + low)")
+    pairs = (reach.select("token", "to", "doc", "n", "rest", "ask").join(leading, ["token", "to"])
+             .where("m < n or m = n and b < doc").where(may_link("n", "rest", "m", "other"))
+             .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times"), F.min(F.least("ask", "asks")).alias("least"))
              .where("times >= least"))
-    found = kept(linked(pairs, texts), "last_links")
-    links = found if links is None else links.union(found)
+    links = links.union(kept(linked(pairs, texts), "last_links"))
 
     names = kept(connected_components(links), "components")
     nodes = nodes.join(names, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
