@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -120,12 +121,18 @@ class WordTokenizer:
         return self.ids[at], before[ends]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer and the words it remembers, shared by all tasks that a Python process runs."""
+    return WordTokenizer(file)
+
+
 def cut(documents: DataFrame, tokenizer: str, size: int, end_token: int, text: str, key: str) -> DataFrame:
     """One row per piece of each document: full sequences, and what is left."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
     def run(batches):
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         for batch in (x.slice(at, TEXTS_A_CALL) for x in batches for at in range(0, len(x), TEXTS_A_CALL)):
             ids, bounds = encode(batch.column(1))
             rows = []
