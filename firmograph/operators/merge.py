@@ -146,3 +146,24 @@ def keyword_drift(new_keywords: DataFrame, cache: DataFrame) -> DataFrame:
               .when(F.col("old_keywords").eqNullSafe(F.col("new_keywords")), "same")
               .otherwise("update"))
     return j.select("ico", change.alias("change"), "old_keywords", "new_keywords")
+
+
+def edit_contacts(cache: DataFrame, edits: DataFrame, run_ts) -> DataFrame:
+    """The cache with the newest edit of each contact field applied, values as given.
+
+    Edits of companies that are not cached, or of other fields, change nothing. Of edits
+    made at the same time the highest ``edit_id`` counts.
+    """
+    edit = F.struct("edited_at", "edit_id", "value")
+    newest = edits.filter(F.col("field").isin("email", "phone")).groupBy("ico").agg(
+        F.max(F.when(F.col("field") == "email", edit)).alias("email_edit"),
+        F.max(F.when(F.col("field") == "phone", edit)).alias("phone_edit"))
+
+    def edited(field: str):
+        change = F.col(f"{field}_edit")
+        return F.when(change.isNotNull(), change["value"]).otherwise(F.col(field)).alias(field)
+
+    touched = F.col("email_edit").isNotNull() | F.col("phone_edit").isNotNull()
+    return cache.join(newest, "ico", "left").select(
+        "ico", edited("email"), edited("phone"), "keywords", "created_at",
+        F.when(touched, F.lit(run_ts)).otherwise(F.col("updated_at")).alias("updated_at"))

@@ -26,6 +26,7 @@ from firmograph.operators import profiles as P
 from firmograph.operators import registry_stats as RS
 from firmograph.operators import rules as R
 from firmograph.operators import segments as S
+from firmograph.operators import timeline
 from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
 from firmograph.plans import refresh as RF
@@ -154,6 +155,12 @@ def profiles_as_of(spark: SparkSession, tables_dir: str, as_of: date | str | Non
     return P.profiles_as_of(reg, as_of)
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period of each organisation with the name and address it had then."""
+    reg = Registry(spark, tables_dir)
+    return timeline.profile_history(reg.names, reg.addresses)
+
+
 def profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles dropped for a missing or empty name, written to a quarantine table."""
     rejects = P.profile_rejects(Registry(spark, tables_dir))
@@ -603,6 +610,19 @@ def active_snapshot_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_slot_name(store.live_companies(state), state.active().table_name)
 
 
+def cache_contact_edits(spark: SparkSession, tables_dir: str, run_ts=None, root: str | None = None) -> DataFrame:
+    """Publish the company cache with the folder's contact edits applied; returns that cache.
+
+    ``root`` names an existing store; without it a new one starts from the published tables.
+    """
+    reg = Registry(spark, tables_dir)
+    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
+    store = SnapshotStore(spark, root) if root else open_store(spark, tables_dir)
+    state, path = store.state(), store.new_attempt_path("cache")
+    merge.edit_contacts(store.cache(state), reg.contact_edits, ts).write.parquet(path)
+    return store.cache(store.replace_cache(state, path))
+
+
 def snapshot_write(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
     """Load the inactive slot with the deduplicated profiles; returns the rows written."""
     reg = Registry(spark, tables_dir)

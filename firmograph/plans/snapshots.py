@@ -224,6 +224,14 @@ class SnapshotStore:
         slots[slot] = replace(slots[slot], companies=companies)
         return self.commit(StoreState(state.version + 1, slots, state.cache))
 
+    def replace_cache(self, state: StoreState, cache: str) -> StoreState:
+        """Make ``cache`` the live cache; companies and slot metadata stay.
+
+        A refresh that started from ``state`` or earlier then fails to publish, and has to
+        run again on the new cache.
+        """
+        return self.commit(StoreState(state.version + 1, state.slots, cache))
+
     def retire(self, state: StoreState, slot: str) -> StoreState:
         """Empty the companies of an inactive slot; its metadata stays as it is."""
         if state.slots[slot].is_active:

@@ -58,6 +58,9 @@ SNAPSHOT_META = _schema(
     ("table_name", _S), ("row_type", _S), ("is_active", _B), ("batch_id", _S),
     ("loaded_at", _TS), ("row_count", _L), ("updated_at", _TS))
 
+CONTACT_EDITS = _schema(
+    ("edit_id", _L), ("ico", _S), ("field", _S), ("value", _S), ("edited_at", _TS))
+
 # The six tables the profile build reads, in the order they are reported.
 REGISTRY_TABLES = {
     "organizations": ORGANIZATIONS,
@@ -78,7 +81,7 @@ HISTORY_TABLES = (
 
 ALL_TABLES = dict(REGISTRY_TABLES, rule_dictionaries=RULE_DICTIONARIES,
                   company_cache=COMPANY_CACHE, published_companies=PUBLISHED_COMPANIES,
-                  snapshot_meta=SNAPSHOT_META)
+                  snapshot_meta=SNAPSHOT_META, contact_edits=CONTACT_EDITS)
 
 
 class SchemaMismatch(ValueError):
@@ -163,6 +166,10 @@ class Registry:
     def published(self) -> DataFrame:
         return self.table("published_companies")
 
+    @property
+    def contact_edits(self) -> DataFrame:
+        return self.table("contact_edits")
+
     @property
     def snapshot_meta(self) -> DataFrame:
         return self.table("snapshot_meta")
