@@ -15,6 +15,9 @@ Equal sets are one node from the start. Candidates are first compared with one h
 shingle, so that a group of thousands of near copies becomes one class without comparing
 all pairs; then every pair of different classes that shares enough is compared.
 
+A set also has a small bitmap, in which each shingle flips one bit. Two bitmaps differ in no
+more bits than their sets do in shingles, which rules out most pairs before texts are read.
+
 Null and empty texts have no shingles and link with nothing; texts of one to four words
 have their whole sequence as the only shingle. Rows that share an id are one node. Rows with
 a null id link with nothing, and have a null class.
@@ -61,7 +64,7 @@ def bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def prefixes(documents: DataFrame, counts: np.ndarray, text: str, key: str) -> DataFrame:
-    """By row: set size, two hashes of the set, shared shingles asked for, and its prefix."""
+    """By row: set size, two hashes of the set, shared shingles asked for, its prefix and its bitmap."""
     usual = np.median(counts)
     rarity = np.minimum(255, 8 * np.log2(1 + np.maximum(0, counts - usual))).astype(np.uint8)
     rarity = documents.sparkSession.sparkContext.broadcast(rarity)
@@ -71,7 +74,7 @@ def prefixes(documents: DataFrame, counts: np.ndarray, text: str, key: str) -> D
         level = rarity.value[bucket(found)].astype(np.uint64)
         ordered = (level << np.uint64(56)) | (mix(found) >> np.uint64(8))
         cuts = np.searchsorted(rows, np.arange(len(part) + 1))
-        size, one, two, ask, taken = [], [], [], [], []
+        size, one, two, ask, taken, flips = [], [], [], [], [], []
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
             own = np.unique(ordered[a:b])
             n, least = len(own), -(-PERCENT * len(own) // 100)
@@ -83,18 +86,47 @@ def prefixes(documents: DataFrame, counts: np.ndarray, text: str, key: str) -> D
                 tries = np.arange(1, min(MOST_SHARED, least) + 1)
                 k = int(tries[np.argmin(postings[n - least + tries - 1] * (1 + 20 / tries))])
             size.append(n)
+            flips.append(bitmap(own))
             ask.append(k)
             taken.append(own[:n - least + k].view(np.int64) if n else np.zeros(0, np.int64))
             one.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
             two.append(int(np.bitwise_xor.reduce(mix(own + np.uint64(1)), initial=0).view(np.int64)) if n else 0)
         ends = np.concatenate([[0], np.cumsum([len(x) for x in taken])]).astype(np.int32)
-        return [size, one, two, pa.array(ask, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(taken))]
+        return [size, one, two, pa.array(ask, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate(taken)), pa.array(flips, pa.binary())]
 
     fields = [T.StructField("n", T.LongType()), T.StructField("one", T.LongType()), T.StructField("two", T.LongType()),
-              T.StructField("ask", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType()))]
+              T.StructField("ask", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType())),
+              T.StructField("flips", T.BinaryType())]
     return map_texts(documents.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("__words")), "__words", run, fields, ["doc"])
 
 
+def bitmap(own: np.ndarray) -> bytes:
+    """One to two bits per shingle; each shingle flips one."""
+    bits = 1 << max(6, len(own).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def differing(left: bytes, right: bytes) -> int:
+    """Bits in which two bitmaps differ, the longer one folded to the length of the other."""
+    a, b = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)))).sum())
+
+
+def close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (``a``, ``b``) that their bitmaps don't rule out."""
+    side = lambda name: sets.select(F.col("doc").alias(name), F.col("n").alias(f"n_{name}"), F.col("flips").alias(f"flips_{name}"))
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+
+    def run(batches):
+        for batch in batches:
+            sizes = (batch.column(2).to_numpy() + batch.column(3).to_numpy()).tolist()
+            flips = zip(sizes, batch.column(4).to_pylist(), batch.column(5).to_pylist(), strict=True)
+            keep = pa.array([(100 + PERCENT) * differing(x, y) <= (100 - PERCENT) * n for n, x, y in flips], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], names=["a", "b"])
+
+    return both.select("a", "b", "n_a", "n_b", "flips_a", "flips_b").mapInArrow(run, "a long, b long").distinct()
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (``a``, ``b``) whose texts' sets are similar enough."""
     both = (pairs.select("a", "b").join(texts.select(F.col("doc").alias("a"), F.col("words").alias("left")), "a")
@@ -151,7 +183,6 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     common = postings.groupBy("token").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.max("leads").alias("leads"))
     shared = kept(postings.join(common.where("leads and low < high").select("token"), "token"), "shared")
     texts = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("words"))
-    texts = kept(texts.join(shared.select("doc").distinct(), "doc", "left_semi"), "texts")
 
     links = None
     merged = shared.withColumn("class", F.col("doc"))
@@ -163,7 +194,7 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Da
                 .select("token", F.col("hub.class").alias("to"), F.col("hub.doc").alias("b"), F.col("hub.n").alias("m"), F.col("hub.rest").alias("other")))
         met = (merged.join(hubs, "token").where(F.col("class") != F.col("to")).where(may_link("n", "rest", "m", "other"))
                .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times")))
-        pairs = kept(met.groupBy("a").agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b")), f"pairs{step}")
+        pairs = kept(close(met.groupBy("a").agg(F.max_by("b", F.struct("times", -F.col("b"))).alias("b")), sets), f"pairs{step}")
         found = kept(linked(pairs, texts), f"links{step}")
         links = found if links is None else links.union(found)
         if found.isEmpty():
@@ -184,7 +215,7 @@ def classes(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Da
              .where("m < n or m = n and b < doc").where(may_link("n", "rest", "m", "other"))
              .groupBy(F.col("doc").alias("a"), "b").agg(F.count("*").alias("times"), F.min(F.least("ask", "asks")).alias("least"))
              .where("times >= least"))
-    links = links.union(kept(linked(pairs, texts), "last_links"))
+    links = links.union(kept(linked(kept(close(pairs, sets), "last_pairs"), texts), "last_links"))
 
     names = kept(connected_components(links), "components")
     nodes = nodes.join(names, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
