@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmograph.llm.flattext import slices
+from firmograph.session import fresh_dir
 from firmograph.sources.files import HadoopFiles
 
 FINDINGS = "array<struct<kind: string, start: long, end: long>>"
@@ -78,14 +79,25 @@ def read_ledger(spark, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFram
     return rows.where(F.col("rules") == version(rules)).dropDuplicates(["blob"]).select("blob", "findings")
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The same rows as a table in the shared folder, whose size Spark knows when it plans joins."""
+    path = f"{fresh_dir(frame.sparkSession, 'secrets')}/{name}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def scan(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text",
          key: str = "doc_id") -> None:
     """Add to ``ledger`` (a folder) the findings of every content it lacks for ``rules``."""
     spark = documents.sparkSession
     texts = documents.select(F.col(key).alias("row"), blob(text).alias("blob"), F.col(text).cast("string").alias("text"))
-    holder = texts.groupBy("blob").agg(F.min("row").alias("holder"))
-    holder = holder.join(read_ledger(spark, ledger, rules), "blob", "left_anti").withColumnRenamed("blob", "of")
-    unseen = texts.join(holder, (F.col("blob") == F.col("of")) & F.col("row").eqNullSafe(F.col("holder")), "left_semi")
+    # Most contents are new and held once. Only the others are written down and met with the texts,
+    # so that texts needn't be shuffled where those are few.
+    holders = texts.groupBy("blob").agg(F.min("row").alias("holder"), F.count("*").alias("n"))
+    known = read_ledger(spark, ledger, rules).select("blob", F.lit(True).alias("known"))
+    seen = holders.join(known, "blob", "left").where("n > 1 or known").select("blob", "holder", F.coalesce("known", F.lit(False)).alias("known"))
+    seen = written(seen, "seen")
+    unseen = texts.join(seen, "blob", "left").where(F.col("known").isNull() | (~F.col("known") & F.col("row").eqNullSafe(F.col("holder"))))
     name = version(rules)
 
     def run(batches):
@@ -106,8 +118,10 @@ def findings(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     scan(documents, ledger, rules, text, (keep or documents.columns)[0])
     keep = documents.columns if keep is None else keep
     rows = documents.select(*keep, blob(text).alias("__blob"))
-    known = read_ledger(documents.sparkSession, ledger, rules).withColumnRenamed("blob", "__blob")
-    return rows.join(known, "__blob", "left").drop("__blob")
+    hits = written(read_ledger(documents.sparkSession, ledger, rules).where(F.size("findings") > 0), "hits")
+    hits = hits.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"))
+    found = F.coalesce("__found", F.array().cast(FINDINGS)).alias("findings")
+    return rows.join(hits, "__blob", "left").select(*keep, found)
 
 
 def spans(found: Column) -> Column:
