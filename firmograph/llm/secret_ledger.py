@@ -37,13 +37,19 @@ class Rule:
     needs: tuple[str, ...] = ()
 
 
+#: From a key's first line to its last, whatever lies between: line breaks may be escaped and headers may come first.
+#: A key without a last line ends where its characters, escapes and headers do.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+               r"(?:[^-]+|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----|"
+               r"(?:(?:Proc-Type|DEK-Info):[A-Za-z0-9,\x20-]*|\\+[nr/]|[A-Za-z0-9+/=\s])*+)")
+
 #: Matches that are too short are dropped after matching, so they still use up their text.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          12, 2, True, (":", "=")),
     Rule("access", r"AKIA[A-Z0-9]+", 18, needs=("AKIA",)),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", needs=("PRIVATE KEY",)),
+    Rule("private_key", PRIVATE_KEY, needs=("PRIVATE KEY",)),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", needs=("gh",)),
 )
 

@@ -132,6 +132,19 @@ def test_secrets_and_ledger(spark, documents, empty):
     assert secret_ledger.findings(empty, ledger).count() == 0
 
 
+@pytest.mark.parametrize("ended", [True, False])
+@pytest.mark.parametrize("form", ["plain", "json", "encrypted"])
+def test_private_keys_are_found_whole(form, ended):
+    """The keys are made up."""
+    body = "\n".join(["MIIEow" + "Ab9+/" * 11] * 3) + "=="
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n\n" if form == "encrypted" else ""
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{head}{body}" + "\n-----END RSA PRIVATE KEY-----" * ended
+    key = key.replace("\n", "\\n") if form == "json" else key
+    text = f'"first": "{key}", "note": "kept", "second": "{key}"'
+    found = secret_ledger.find(text, secret_ledger.compiled(secret_ledger.RULES))
+    assert [text[x["start"]:x["end"]] for x in found if x["kind"] == "private_key"] == [key, key]
+
+
 def test_packing_places_every_token_once(documents, empty):
     file = queries.tokenizer_file()
     pieces = histogram_packing.pack_documents(documents, file).collect()
