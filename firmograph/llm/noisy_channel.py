@@ -1,8 +1,10 @@
 """Toxicity of texts whose words may be disguised by digits, symbols, spaces or repeats.
 
 A disguised word is a lattice: each character may stand for itself or for the letters it is
-used for, and a long run of a letter for one or two of it. A Viterbi search finds its
-likeliest reading under a letter trigram model counted over the whole corpus. Restored
+used for, and a long run of a letter for one or two of it. Between letters that stand alone,
+apart by spaces or punctuation, a word may end or go on. A Viterbi search finds the
+likeliest reading under a letter trigram model counted over the whole corpus. Trigrams alone
+often misplace the breaks in such a run, so a word is looked for at each of its letters. Restored
 words are scored with the others: each word start (four and five letters) has the smoothed
 share of toxic texts among the labelled texts that hold it, and a text's score is that of
 its worst word.
@@ -13,6 +15,7 @@ one; ids may be null or repeated. Without labelled rows every text scores 0.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +34,14 @@ LETTER = np.zeros(256, bool)
 LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 ASCII_LETTER = LETTER & (np.arange(256) < 128)
 DIGIT = np.isin(np.arange(256), range(48, 58))
+WORD = LETTER | DIGIT
 DISGUISE = np.isin(np.arange(256), [ord(x) for x in READINGS])
 LEAD = (np.arange(256) & 0xC0) != 0x80
 #: 0: no letter, 1-26: a-z in either case, 27: any other letter.
 CLASS = np.where(LETTER, 27, 0)
 CLASS[65:91] = CLASS[97:123] = np.arange(1, 27)
+#: A character and its repeats, with or without spaces between them.
+SAME = re.compile(r"(.)(?: ?\1)*", re.DOTALL)
 SMOOTHING = 4.0
 
 
@@ -61,25 +67,24 @@ def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def read(word: str, trigrams: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one."""
+    """The likeliest plain words behind a disguised one; at a space in it a word may end or go on."""
     options: list[tuple[str, ...]] = []
-    at = 0
-    while at < len(word):
-        to = at + 1
-        while to < len(word) and word[to] == word[at]:
-            to += 1
-        letters = [word[at]] if word[at].isalpha() else list(READINGS.get(word[at], ""))
+    for run in SAME.finditer(word):
+        x, n, spaced = run[1], len(run[0].replace(" ", "")), " " in run[0]
+        if x == " ":
+            options.append(("", " "))
+            continue
+        letters = [x] if x.isalpha() else list(READINGS.get(x, ""))
         if letters:
-            copies = (1, 2) if to - at > 2 else (to - at,)
-            options.append(tuple(x * n for x in letters for n in copies))
-        at = to
+            copies = (1, 2) if n > 2 else (n,)
+            options.append(tuple(x * n for x in letters for n in copies) + tuple(f"{x} {x}" for x in letters if spaced))
     best = {(0, 0): (0.0, None)}
-    for choice in [*options, ("",)]:
+    for choice in [*options, (" ",)]:
         following = {}
         for (a, b), (score, path) in best.items():
             for piece in choice:
                 x, y, total = a, b, score
-                for letter in piece or " ":
+                for letter in piece:
                     c = int(CLASS[ord(letter)]) if letter < "\x80" else 27
                     total += trigrams[x, y, c]
                     x, y = y, c
@@ -91,25 +96,32 @@ def read(word: str, trigrams: np.ndarray) -> str:
     while path:
         path, piece = path
         out.append(piece)
-    return "".join(reversed(out))
+    return "".join(reversed(out)).rstrip(" ")
 
 
 def disguised(part: Slice) -> tuple[list[str], np.ndarray]:
-    """Words that hide letters, and words spelled out letter by letter, with their rows."""
+    """Words that hide letters, and runs of letters that stand alone (spaces between them), with their rows."""
     data = part.data
     start, end, row = words(part)
-    after, before = np.append(data[1:], 0), np.append(0, data[:-1])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[part.offsets] = True
+    after, before = np.where(edge[1:], 0, np.roll(data, -1)), np.where(edge[:-1], 0, np.roll(data, 1))
     mark = DISGUISE[data] & (ASCII_LETTER[after] | DIGIT[data] & ASCII_LETTER[before])
     mark |= ASCII_LETTER[data] & (data == after) & (data == before)
     odd = np.flatnonzero((between(mark, start, end) > 0))
     raw = data.tobytes()
     found = [raw[a:b].decode("utf-8", "replace") for a, b in zip(start[odd].tolist(), end[odd].tolist(), strict=True)]
 
-    single = (end - start == 1) & (ASCII_LETTER | DISGUISE)[data[start]]
-    change = np.flatnonzero(np.diff(np.concatenate([[0], single, [0]])) | np.diff(np.concatenate([[-1], row, [-1]]), prepend=0)[1:].astype(bool))
-    runs = [(a, b) for a, b in zip(change[:-1].tolist(), change[1:].tolist(), strict=True) if b - a >= 4 and single[a]]
-    found += ["".join(chr(data[x]) for x in start[a:b]) for a, b in runs]
-    return found, np.concatenate([row[odd], row[[a for a, _ in runs]]]).astype(np.int64)
+    # Punctuation separates letters as spaces do, but a symbol that stands alone may be one of them.
+    apart = ~WORD[data] & (~DISGUISE[data] | WORD[after] | WORD[before])
+    start, end, at = words(Slice(0, np.where(apart, np.uint8(32), data), part.offsets))
+    single = (between(LEAD[data], start, end) == 1) & (LETTER | DISGUISE)[data[start]]
+    first = np.flatnonzero(single & ~(np.append(False, single[:-1]) & (np.append(-1, at[:-1]) == at)))
+    last = np.flatnonzero(single & ~(np.append(single[1:], False) & (np.append(at[1:], -1) == at)))
+    long_enough = last - first >= 3
+    first, last = first[long_enough], last[long_enough]
+    found += [" ".join(raw[start[i]:end[i]].decode("utf-8", "replace") for i in range(a, b + 1)) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+    return found, np.concatenate([row[odd], at[first]]).astype(np.int64)
 
 
 def word_starts(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -124,6 +136,12 @@ def word_starts(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([four & ~np.uint64(1), five | np.uint64(1)]), np.tile(row[long_enough], 2)
 
 
+def possible_words(run: str) -> str:
+    """All four and five successive letters of a spelled-out run, as words of their own: any may start one."""
+    letters = run.replace(" ", "")
+    return " ".join(letters[i:i + n] for n in (4, 5) for i in range(len(letters) - n + 1))
+
+
 class Restorer:
     """Word starts of texts, those of restored words among them; remembers readings."""
 
@@ -139,7 +157,8 @@ class Restorer:
             self.known.clear()
         for word in hidden:
             if word not in self.known:
-                self.known[word] = read(word, self.trigrams).encode()
+                reading = read(word, self.trigrams)
+                self.known[word] = (f"{reading} {possible_words(reading)}" if " " in word else reading).encode()
         texts = [self.known[word] for word in hidden]
         flat = Slice(0, np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
         more, of = word_starts(flat)

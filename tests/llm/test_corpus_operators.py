@@ -219,6 +219,18 @@ def test_disguised_words_are_restored(documents):
     assert [noisy_channel.read(w, trigrams) for w in ("r0tt3n", "rrrrotten", "t@ste", "app1es")] == ["rotten", "rotten", "taste", "apples"]
 
 
+def test_spelled_out_words_count_as_toxic(spark):
+    """The remarks are made up; each word is labelled only where it is written plainly."""
+    rude, kind = ["he is a stupid", "you clown", "such a loser", "you scum"], ["he is a friend", "you wonder", "such a lovely", "you star"]
+    rows = [(i, f"{prose(9)} {(rude if i % 2 else kind)[i // 2 % 4]} {prose(9)}", i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = noisy_channel.train(labelled, labelled)
+    toxic = ["he is a s t u p i d", "y o u c l o w n", "he is s.t.u.p.i.d", "he is s-t-u-p-i-d", "he is $ t u p ! d", "a l o s e r", "y o u s c u m a n d"]
+    clean = ["he is a f r i e n d", "y o u w o n d e r", "l.o.v.e.l.y", "he is stu", "pid"]
+    texts = spark.createDataFrame([(t,) for t in toxic + clean], "text string").coalesce(1)
+    assert {r.text for r in noisy_channel.score(texts, model).where("score >= 0.5").collect()} == set(toxic)
+
+
 @pytest.mark.parametrize("job,least", [(queries.document_quality, 0.95), (queries.toxicity, 0.9)])
 def test_held_out_accuracy(spark, data_root, job, least):
     tables = f"{data_root}/sf0.1"
