@@ -1,12 +1,13 @@
 """Name and address timelines, and contact edits on the live cache. All rows are made up."""
 
+import random
 import tempfile
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from firmograph.operators import merge
+from firmograph.operators import merge, timeline as periods
 from firmograph.operators.timeline import profile_history
 from firmograph.plans import jobs
 from firmograph.plans import refresh as RF
@@ -40,6 +41,27 @@ def test_newest_version_wins_and_equal_periods_merge(spark):
         (3, day(1), day(2), "a", None), (3, day(4), day(5), "a", None)]
 
 
+def test_many_versions_give_the_same_periods(spark, monkeypatch):
+    rng = random.Random(2)
+    at = lambda: day(1) + timedelta(rng.randrange(400))
+    period = lambda: rng.choice([(None, day(9)), (at(), None), *[(at(), at())] * 6])
+    rows = lambda n: [(rng.choice([1, 1, 1, 2, 3]), rng.choice("abcde"), *period()) for _ in range(n)]
+    names, addresses = rows(150), rows(90)
+    expected = timeline(spark, names, addresses)
+    monkeypatch.setattr(periods, "MANY_VERSIONS", 40)
+    assert timeline(spark, names, addresses) == expected and len(expected) > 50
+
+
+def test_days_do_not_meet_every_version(spark):
+    """3000 days and as many open versions: each pair of them would be 4.5 million rows."""
+    versions = spark.range(3000).selectExpr("1L organization_id", "'name' kind", "int(id) since", f"{periods.FOREVER} until",
+                                            "struct(true dated, int(-id) age, false empty, string(id) text) version")
+    found = periods.valid_versions(versions.selectExpr("organization_id", "since day"), versions)
+    assert found.count() <= 3000 * len(periods.LENGTHS)
+    newest = found.groupBy("day").agg(F.min("version")["text"].alias("text"))
+    assert newest.filter("text = string(day)").count() == 3000
+
+
 def test_newest_edit_of_each_field_counts(spark):
     old = datetime(2025, 1, 1)
     cache = spark.createDataFrame([("1", "a@x", "1", ["k"], old, old), ("2", "b@x", None, [], old, old), ("3", "c@x", "3", [], old, old)], COMPANY_CACHE)
