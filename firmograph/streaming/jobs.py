@@ -93,7 +93,7 @@ def _start(spark: SparkSession, stream: DataFrame, root: str, name: str,
 
 
 def _finish(*pending: _Pending) -> list[KeyedTable]:
-    """Await the drains together. ``KeyedTable.compact`` shortens long change logs when called."""
+    """Await the drains together."""
     await_all([p.query for p in pending])
     return [p.table for p in pending]
 

@@ -6,9 +6,8 @@ names that folder. Readers take, per key, the row of the newest committed epoch,
 micro-batch costs a write of its own changes, not a rewrite of the table. A micro-batch
 replayed after a failure (same epoch id) writes a fresh folder and a newer commit for
 the same epoch; only the newest commit of each epoch is read, so every input row takes
-effect exactly once. ``compact`` writes the current rows as a snapshot covering all
-committed epochs, so reads start from it and only newer changes are merged; nothing is
-deleted.
+effect exactly once. Commit files' names tell the folders, so a read lists them once
+and opens none, however long the log is. Nothing is deleted.
 
 With the query's checkpoint in the same shared folder, a stopped stream resumes from
 its last committed offsets.
@@ -31,7 +30,8 @@ EPOCH = "_epoch"
 
 
 class KeyedTable:
-    """Change folders ``v-<epoch>-<attempt>/`` and commits ``_commits/<epoch>-<time>.json``.
+    """Change folders ``v-<epoch>-<attempt>/`` and commits
+    ``_commits/<epoch>-<time>-<attempt>.json``.
 
     ``keys`` identify a row; ``initial`` (optional) holds the rows before the first
     micro-batch and is overridden key by key by the change log.
@@ -46,53 +46,37 @@ class KeyedTable:
         self.initial = initial
         self.files = HadoopFiles(spark, self.root)
 
-    def _newest(self, sub: str) -> dict[int, str]:
-        """Per epoch, the newest commit file name below ``sub``."""
+    def _committed_folders(self) -> list[str]:
+        """Per epoch, the change folder of its newest commit."""
         newest: dict[int, tuple[int, str]] = {}
-        for name in self.files.names(f"{self.root}/{sub}"):
+        for name in self.files.names(f"{self.root}/_commits"):
             if name.endswith(".json") and not name.startswith("."):
-                epoch, stamp = (int(x) for x in name[:-5].split("-"))
+                epoch, stamp = (int(x) for x in name[:-5].split("-")[:2])
                 if epoch not in newest or stamp > newest[epoch][0]:
                     newest[epoch] = (stamp, name)
-        return {e: n for e, (_, n) in newest.items()}
-
-    def _snapshot(self) -> tuple[int, str | None]:
-        """The newest compacted snapshot: (epoch it covers, folder), or (-1, None)."""
-        snaps = self._newest("_snapshots")
-        if not snaps:
-            return -1, None
-        epoch = max(snaps)
-        return epoch, json.loads(self.files.read_text(f"{self.root}/_snapshots/{snaps[epoch]}"))["folder"]
-
-    def _committed_folders(self, after_epoch: int = -1) -> list[str]:
-        commits = self._newest("_commits")
-        return [json.loads(self.files.read_text(f"{self.root}/_commits/{commits[e]}"))["folder"]
-                for e in sorted(commits) if e > after_epoch]
-
-    def change_folders(self) -> int:
-        """Committed change folders not yet covered by a compacted snapshot."""
-        return len(self._committed_folders(self._snapshot()[0]))
-
-    def changes(self, after_epoch: int = -1) -> DataFrame:
-        """Committed change rows (with their epoch) newer than ``after_epoch``."""
-        folders = self._committed_folders(after_epoch)
+        return [self._folder(newest[e][1]) for e in sorted(newest)]
+
+    def _folder(self, commit: str) -> str:
+        """The folder a commit names; older logs have it only in the file."""
+        epoch, _, *attempt = commit[:-5].split("-")
+        if attempt:
+            return f"{self.root}/v-{epoch}-{attempt[0]}"
+        return json.loads(self.files.read_text(f"{self.root}/_commits/{commit}"))["folder"]
+
+    def changes(self) -> DataFrame:
+        """Committed change rows, with their epoch."""
+        folders = self._committed_folders()
         schema = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
         if not folders:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def current(self) -> DataFrame:
-        """Per key, the row of the newest epoch; keys never changed keep their base row.
-
-        The base is the newest compacted snapshot, else ``initial``; only changes newer
-        than the snapshot are read.
-        """
+        """Per key, the row of the newest epoch; keys never changed keep their ``initial`` row."""
         cols = [f.name for f in self.schema.fields]
         others = [c for c in cols if c not in self.keys]
-        snap_epoch, snap_folder = self._snapshot()
-        base = self.spark.read.schema(self.schema).parquet(snap_folder) if snap_folder \
-            else self.initial
-        latest = self.changes(snap_epoch).groupBy(*self.keys).agg(
+        base = self.initial
+        latest = self.changes().groupBy(*self.keys).agg(
             F.max(F.struct(EPOCH, *others)).alias("_row")) \
             .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
         if base is None:
@@ -105,27 +89,16 @@ class KeyedTable:
         kept = base.select(*cols).join(k, cond, "left_anti")
         return kept.unionByName(latest)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot covering every committed epoch."""
-        commits = self._newest("_commits")
-        if not commits:
-            return
-        epoch = max(commits)
-        folder = f"{self.root}/snapshot-{epoch:020d}-{uuid.uuid4().hex[:12]}"
-        self.current().write.mode("errorifexists").parquet(folder)
-        name = f"{self.root}/_snapshots/{epoch:020d}-{time.time_ns():020d}.json"
-        if not self.files.publish_text(name, json.dumps({"epoch": epoch, "folder": folder})):
-            raise RuntimeError(f"could not record the snapshot of {self.root}")
-
     def append(self) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function recording each micro-batch's rows as changes."""
         cols = [f.name for f in self.schema.fields]
 
         def apply(batch: DataFrame, epoch: int) -> None:
-            folder = f"{self.root}/v-{epoch:020d}-{uuid.uuid4().hex[:12]}"
+            attempt = uuid.uuid4().hex[:12]
+            folder = f"{self.root}/v-{epoch:020d}-{attempt}"
             batch.select(*cols, F.lit(epoch).cast("long").alias(EPOCH)) \
                 .write.mode("errorifexists").parquet(folder)
-            name = f"{self.root}/_commits/{epoch:020d}-{time.time_ns():020d}.json"
+            name = f"{self.root}/_commits/{epoch:020d}-{time.time_ns():020d}-{attempt}.json"
             if not self.files.publish_text(name, json.dumps({"epoch": epoch, "folder": folder})):
                 raise RuntimeError(f"could not commit epoch {epoch} of {self.root}")
         return apply

@@ -64,7 +64,7 @@ def test_resume_after_stop(spark, sf001):
     assert same_rows(activity, again) and same_rows(again, jobs.activity_list(spark, full))
 
 
-def test_change_log_counts_each_epoch_once(spark):
+def test_change_log_counts_each_epoch_once(spark, monkeypatch):
     from pyspark.sql import types as T
     from firmograph.streaming.keyed_table import KeyedTable
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
@@ -78,8 +78,9 @@ def test_change_log_counts_each_epoch_once(spark):
     got = {r.k: r.v for r in table.current().collect()}
     assert got == {"a": 3, "b": 1, "z": 0, None: 3}
 
-    table.compact()
-    assert {r.k: r.v for r in table.current().collect()} == got
+    def opened(path):
+        raise AssertionError(f"a read opened {path}")
+
+    monkeypatch.setattr(table.files, "read_text", opened)
     sink(spark.createDataFrame([("z", 9)], schema), 2)
     assert {r.k: r.v for r in table.current().collect()} == dict(got, z=9)
-    assert table.change_folders() == 1
