@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmograph.llm import (budget_tree, histogram_packing, likelihood_ratio, line_crf, noisy_channel, repeated_spans,
-                            secret_ledger, shingle_join, vector_graph, web_archive)
+from firmograph.llm import (budget_tree, byte_pairs, histogram_packing, impact_grid, likelihood_ratio, line_crf, noisy_channel,
+                            repeated_spans, secret_ledger, shingle_join, vector_graph, web_archive, whitening)
 from firmograph.session import fresh_dir
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.3
 
 
@@ -28,9 +29,9 @@ def held_out() -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,3 +125,33 @@ def once_through(leaves: dict[tuple, int]) -> float:
 def training_mix(spark: SparkSession, tables: str) -> DataFrame:
     """doc_id, lang, source and epoch of every use of a document in the balanced mix."""
     return balanced_mix(table(spark, tables, "documents")).select("doc_id", "lang", "source", "epoch")
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector along each of the first 16 principal components, with unit variance; a row for each.
+
+    ``explained`` is the component's share of all variance, ``identity_error`` how far the
+    whitened vectors' covariance is from the identity.
+    """
+    vectors = table(spark, tables, "embeddings")
+    model, distinct = whitening.fit(vectors)
+    error = whitening.identity_error(distinct, model)
+    made = whitening.whiten(vectors, model, keep=["vec_id"]).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    share = F.element_at(F.lit(model.explained.tolist()).cast("array<double>"), F.col("place") + 1)
+    return made.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       share.alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def encoded_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many tokens every document has, and digests of their ids and of the text decoded from them."""
+    vocabulary = tokenizer_file(BYTE_VOCABULARY)
+    encoded = byte_pairs.encode(table(spark, tables, "documents"), vocabulary, keep=["doc_id"])
+    decoded = byte_pairs.decode(encoded, vocabulary)
+    digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ","), "ids_sha256"),
+                          digest(F.col("decoded"), "decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """item_id, rank, doc_id and score of the 20 documents that match each benchmark item best."""
+    return impact_grid.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
