@@ -14,7 +14,6 @@ has the name of a new one is replaced.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -33,7 +32,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: White space after other characters always begins a piece, so long texts may be cut there.
 BORDER = regex.compile(r"(?<=\S)\s")
 LONG_TEXT = 1 << 20
-PIECE_KEPT, PIECES_KEPT, PAIRS_KEPT = 64, 1_000_000, 1 << 18
+PIECE_KEPT, PIECES_KEPT, PAIRS_KEPT = 64, 500_000, 1 << 18
 TOKENS_A_STEP = 1 << 16
 
 
@@ -67,6 +66,7 @@ class BytePairs(dict):
         texts = {i: token for token, i in vocabulary.items()} | {i: t.encode() for t, i in self.special.items()}
         table = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.size = [len(token) for token in table]
+        self.most = max(self.size)
         self.bytes = np.frombuffer(b"".join(table), np.uint8)
         self.starts = np.array([0, *accumulate(self.size)])
 
@@ -106,24 +106,25 @@ class BytePairs(dict):
 
     def cut(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
-        longest: list[int | None] = [None] * len(piece)
-        for end, token in self.longest.iter(piece.decode("latin-1")):
-            longest[end + 1 - self.size[token]] = token
-        found, at, token, dead = [], 0, longest[0], set()
-        while at < len(piece):
-            while token is not None and (at + self.size[token] in dead or (found and not self.fits(found[-1], token))):
-                token = self.shorter[token]
+        text, size, shorter, fits = piece.decode("latin-1"), self.size, self.shorter, self.fits
+        longest = lambda at: next(self.longest.iter_long(text[at:at + self.most]))[1]
+        found, at, last, dead = [], 0, None, set()
+        token = longest(0)
+        while True:
+            while token is not None and (at + size[token] in dead or (last is not None and not fits(last, token))):
+                token = shorter[token]
             if token is None:
                 # What leads here is the only cut of the text so far, so no other way can use this place.
                 dead.add(at)
                 token = found.pop()
-                at -= self.size[token]
-                token = self.shorter[token]
+                at -= size[token]
+                token, last = shorter[token], found[-1] if found else None
             else:
                 found.append(token)
-                at += self.size[token]
-                token = longest[at] if at < len(piece) else None
-        return found
+                at += size[token]
+                if at == len(text):
+                    return found
+                token, last = longest(at), token
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.cut(piece.encode()), "<i4").tobytes()
@@ -148,13 +149,17 @@ class BytePairs(dict):
                 at = end
         return b"".join(ids)
 
-    def unpacked(self, ids: np.ndarray) -> Iterator[tuple[bytes, np.ndarray]]:
-        """The bytes of known ids and each one's size, some at a time."""
+    def texts(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts that the next ``counts`` ids each stand for, by gathering the tokens' bytes."""
+        parts, ends = [], [np.zeros(1, np.int64)]
         for at in range(0, len(ids), TOKENS_A_STEP):
             start = self.starts[ids[at:at + TOKENS_A_STEP]]
             size = self.starts[ids[at:at + TOKENS_A_STEP] + 1] - start
-            before = np.cumsum(size) - size
-            yield self.bytes[np.repeat(start - before, size) + np.arange(size.sum())].tobytes(), size
+            end = np.cumsum(size)
+            parts.append(self.bytes[np.repeat(start - end + size, size) + np.arange(end[-1])].tobytes())
+            ends.append(end + ends[-1][-1])
+        data, bounds = b"".join(parts), np.concatenate(ends)[np.cumsum(np.append(0, counts))].tolist()
+        return [data[a:b].decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -163,27 +168,29 @@ def byte_pairs(file: str) -> BytePairs:
     return BytePairs(file)
 
 
-def _others(frame: DataFrame, keep: list[str] | None, name: str) -> list[str]:
-    return [c for c in (frame.columns if keep is None else keep) if c != name]
-
-
-def encode(documents: DataFrame, vocabulary: str, text: str = "text", name: str = "ids", keep: list[str] | None = None) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: str, text: str = "text", name: str = "ids", keep: list[str] | None = None,
+           decoded: str | None = None) -> DataFrame:
     """``keep`` (default: all columns) of every row, and the token ids of its whole text as ``name``.
 
-    ``vocabulary`` is a file that every executor can read. Special tokens in a text get their own id.
+    ``vocabulary`` is a file that every executor can read. Special tokens in a text get their own
+    id. ``decoded`` names one more column for the text that the ids decode to, made in the same pass.
     """
     def ids(part: Slice) -> list:
         encoder = byte_pairs(vocabulary)
         packed = [encoder.packed(t.decode("utf-8", "replace")) for t in part.texts()]
-        ends = np.array([0, *accumulate(len(x) // 4 for x in packed)], np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))]
+        counts = np.array([len(x) // 4 for x in packed])
+        values = np.frombuffer(b"".join(packed), "<i4")
+        found = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values))
+        return [found, pa.array(encoder.texts(values, counts), pa.string())] if decoded else [found]
 
-    return map_texts(documents, text, ids, [T.StructField(name, T.ArrayType(T.IntegerType()))], _others(documents, keep, name))
+    fields = [T.StructField(name, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    return map_texts(documents, text, ids, fields, documents.columns if keep is None else keep)
 
 
 def decode(frame: DataFrame, vocabulary: str, ids: str = "ids", name: str = "decoded", keep: list[str] | None = None) -> DataFrame:
     """``keep`` (default: all columns) of every row, and as ``name`` the text that its ``ids`` stand for."""
-    source = frame.select(F.col(ids).cast("array<int>").alias("__ids"), *_others(frame, keep, name))
+    keep = [c for c in (frame.columns if keep is None else keep) if c != name]
+    source = frame.select(F.col(ids).cast("array<int>").alias("__ids"), *keep)
     schema = T.StructType([*source.schema.fields[1:], T.StructField(name, T.StringType())])
 
     def run(batches):
@@ -191,14 +198,9 @@ def decode(frame: DataFrame, vocabulary: str, ids: str = "ids", name: str = "dec
         for batch in batches:
             lists = batch.column(0)
             values = lists.flatten().fill_null(-1).to_numpy()
-            size = lists.value_lengths().fill_null(0).to_numpy()
-            row = np.repeat(np.arange(len(size)), size)
             known = (values >= 0) & (values < len(decoder.size))
-            parts = list(decoder.unpacked(values[known]))
-            sizes = np.concatenate([np.zeros(0, np.int64), *(s for _, s in parts)])
-            ends = np.cumsum(np.bincount(row[known], sizes, len(size)).astype(np.int64))
-            data = b"".join(p for p, _ in parts)
-            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=False)]
+            row = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+            texts = decoder.texts(values[known], np.bincount(row[known], minlength=len(lists)))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], names=schema.names)
 
     return source.mapInArrow(run, schema)

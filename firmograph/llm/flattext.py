@@ -67,9 +67,11 @@ def map_texts(frame: DataFrame, text: str, function: Callable[[Slice], list], fi
               keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row, and after them ``fields``, made from its text.
 
-    ``function`` gets a slice and returns one array per field, with a value per text.
+    ``function`` gets a slice and returns one array per field, with a value per text. A kept
+    column that has a field's name is replaced by it.
     """
-    source = frame.select(F.col(text).cast("string").alias("__text"), *keep)
+    new = {f.name for f in fields}
+    source = frame.select(F.col(text).cast("string").alias("__text"), *[c for c in keep if c not in new])
     schema = T.StructType([*source.schema.fields[1:], *fields])
 
     def run(batches):

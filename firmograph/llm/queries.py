@@ -144,11 +144,9 @@ def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, tables: str) -> DataFrame:
     """How many tokens every document has, and digests of their ids and of the text decoded from them."""
-    vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    encoded = byte_pairs.encode(table(spark, tables, "documents"), vocabulary, keep=["doc_id"])
-    decoded = byte_pairs.decode(encoded, vocabulary)
+    encoded = byte_pairs.encode(table(spark, tables, "documents"), tokenizer_file(BYTE_VOCABULARY), keep=["doc_id"], decoded="decoded")
     digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ","), "ids_sha256"),
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest(F.array_join(F.col("ids").cast("array<string>"), ","), "ids_sha256"),
                           digest(F.col("decoded"), "decoded_sha256"))
 
 

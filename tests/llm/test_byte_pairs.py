@@ -35,6 +35,8 @@ def test_texts_encode_as_merging_by_rank_and_decode_to_themselves(spark, vocabul
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert found[i].ids == expected
         assert found[i].decoded == library.decode(expected, skip_special_tokens=False) == (text or "")
+    at_once = byte_pairs.encode(rows, vocabulary, keep=["doc_id"], decoded="text")
+    assert {r.doc_id: (r.ids, r.text) for r in at_once.collect()} == {i: (r.ids, r.decoded) for i, r in found.items()}
 
 
 def test_every_token_is_its_own_encoding(vocabulary):
