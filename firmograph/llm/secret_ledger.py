@@ -14,6 +14,7 @@ import hashlib
 import re
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,41 +93,79 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+#: Contents are marked by so many bits of their digest's hash, in a bitmap of 8 MB.
+MARK_BITS = 26
+
+
+def mark() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("blob"), 64 - MARK_BITS)
+
+
+def bitmap(contents: DataFrame) -> np.ndarray:
+    """A bit for each mark, set if one of ``contents`` has it."""
+    bits = np.zeros(1 << MARK_BITS - 6, np.int64)
+    words = contents.select(mark().alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))").alias("bits")).toArrow()
+    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return bits
+
+
 def scan(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text",
          key: str = "doc_id") -> None:
-    """Add to ``ledger`` (a folder) the findings of every content it lacks for ``rules``."""
-    spark = documents.sparkSession
+    """Add to ``ledger`` (a folder) the findings of every content it lacks for ``rules``.
+
+    Contents that are known or held by several rows are found by their digests alone and marked
+    in a bitmap. Texts without a mark are scanned where they lie; only the others are shuffled,
+    to meet what is known of them.
+    """
+    spark, name = documents.sparkSession, version(rules)
     texts = documents.select(F.col(key).alias("row"), blob(text).alias("blob"), F.col(text).cast("string").alias("text"))
-    # Most contents are new and held once. Only the others are written down and met with the texts,
-    # so that texts needn't be shuffled where those are few.
     holders = texts.groupBy("blob").agg(F.min("row").alias("holder"), F.count("*").alias("n"))
     known = read_ledger(spark, ledger, rules).select("blob", F.lit(True).alias("known"))
     seen = holders.join(known, "blob", "left").where("n > 1 or known").select("blob", "holder", F.coalesce("known", F.lit(False)).alias("known"))
     seen = written(seen, "seen")
-    unseen = texts.join(seen, "blob", "left").where(F.col("known").isNull() | (~F.col("known") & F.col("row").eqNullSafe(F.col("holder"))))
-    name = version(rules)
+    marks = spark.sparkContext.broadcast(bitmap(seen))
+    texts = texts.withColumn("mark", mark())
+    found = f"blob string, rules string, findings {FINDINGS}"
+
+    def marked(batch: pa.RecordBatch) -> np.ndarray:
+        place = batch.column("mark").to_numpy()
+        return (marks.value[place >> 6] >> (place & 63) & 1).astype(bool)
+
+    def findings_of(batch: pa.RecordBatch, patterns: list[tuple[Rule, re.Pattern]]) -> pa.RecordBatch:
+        found = [find(t.decode("utf-8", "replace"), patterns) for part in slices(batch.column("text")) for t in part.texts()]
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        return pa.RecordBatch.from_arrays([batch.column("blob"), pa.array([name] * len(found), pa.string()), pa.array(found, kind)],
+                                          names=["blob", "rules", "findings"])
+
+    def scan_unmarked(batches):
+        patterns = compiled(rules)
+        for batch in batches:
+            yield findings_of(batch.filter(pa.array(~marked(batch))), patterns)
+
+    def only_marked(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(marked(batch)))
 
-    def run(batches):
+    def scan_all(batches):
         patterns = compiled(rules)
         for batch in batches:
-            found = [find(t.decode("utf-8", "replace"), patterns) for part in slices(batch.column(1)) for t in part.texts()]
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([name] * len(found), pa.string()), pa.array(found, kind)],
-                                             names=["blob", "rules", "findings"])
+            yield findings_of(batch, patterns)
 
-    (unseen.select("blob", "text").mapInArrow(run, f"blob string, rules string, findings {FINDINGS}")
-     .write.mode("append").parquet(ledger))
+    texts.select("blob", "text", "mark").mapInArrow(scan_unmarked, found).write.mode("append").parquet(ledger)
+    met = texts.mapInArrow(only_marked, texts.schema).join(seen, "blob", "left")
+    unseen = met.where(F.col("known").isNull() | (~F.col("known") & F.col("row").eqNullSafe(F.col("holder"))))
+    unseen.select("blob", "text").mapInArrow(scan_all, found).write.mode("append").parquet(ledger)
 
 
 def findings(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text: str = "text",
-             keep: list[str] | None = None) -> DataFrame:
-    """``keep`` (default: all columns) of every row, and its ``findings``; scans what is new first."""
+             keep: list[str] | None = None, name: str = "findings") -> DataFrame:
+    """``keep`` (default: all columns) of every row, and its findings as column ``name``; scans what is new first."""
     scan(documents, ledger, rules, text, (keep or documents.columns)[0])
-    keep = documents.columns if keep is None else keep
+    keep = [c for c in (documents.columns if keep is None else keep) if c != name]
     rows = documents.select(*keep, blob(text).alias("__blob"))
     hits = written(read_ledger(documents.sparkSession, ledger, rules).where(F.size("findings") > 0), "hits")
     hits = hits.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"))
-    found = F.coalesce("__found", F.array().cast(FINDINGS)).alias("findings")
+    found = F.coalesce("__found", F.array().cast(FINDINGS)).alias(name)
     return rows.join(hits, "__blob", "left").select(*keep, found)
 
 
