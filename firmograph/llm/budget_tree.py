@@ -70,15 +70,15 @@ def leaf_budgets(sizes: dict[tuple, int], weight: Callable[[tuple, int], float],
 
 def mix(documents: DataFrame, levels: dict[str, Column], weight: Callable[[tuple, int], float],
         total: Callable[[dict[tuple, int]], float], max_epochs: float = 4, seed: int = 0, tokens: Column | None = None,
-        text: str = "text", key: str = "doc_id", max_leaves: int = 100_000) -> DataFrame:
-    """Every chosen document once for each epoch it appears in, with its ``epoch``.
+        text: str = "text", key: str = "doc_id", max_leaves: int = 100_000, name: str = "epoch") -> DataFrame:
+    """Every chosen document once for each epoch it appears in, with that epoch as column ``name``.
 
     ``total`` turns the leaves' token counts into the budget. Only leaves (not documents)
     reach the driver; more than ``max_leaves`` of them is an error, as the tree is then
     keyed on something that grows with the data.
     """
     spark, names = documents.sparkSession, [f"__level{i}" for i in range(len(levels))]
-    own = documents.columns
+    own = [c for c in documents.columns if c != name]
     rows = documents.select("*", *[c.cast("string").alias(n) for n, c in zip(names, levels.values(), strict=True)],
                             (estimated_tokens(text) if tokens is None else tokens).alias("__tokens"),
                             F.xxhash64(F.lit(seed), F.col(key), F.col(text)).alias("__place"))
@@ -109,8 +109,8 @@ def mix(documents: DataFrame, levels: dict[str, Column], weight: Callable[[tuple
     cuts = (placed.join(F.broadcast(edge), ["leaf", "part"]).withColumn("upto", F.col("before") + F.sum("__tokens").over(last))
             .where("upto > rest").groupBy("leaf").agg(F.min("__place").alias("cut")).collect())
     cuts = spark.createDataFrame([(r["leaf"], r["cut"]) for r in cuts], "leaf long, cut long")
-    plan = plan.join(cuts, "leaf", "left").select(F.col("leaf").alias("__leaf"), "epochs", "cut")
+    plan = plan.join(cuts, "leaf", "left").select(*[F.col(c).alias(f"__{c}") for c in ("leaf", "epochs", "cut")])
 
-    times = F.col("epochs") + F.when(F.col("__place") < F.col("cut"), 1).otherwise(0)
+    times = F.col("__epochs") + F.when(F.col("__place") < F.col("__cut"), 1).otherwise(0)
     chosen = rows.withColumn("__leaf", leaf).join(F.broadcast(plan), "__leaf").withColumn("__times", times).where("__times > 0")
-    return chosen.select(*own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("__times") - 1)).alias("epoch"))
+    return chosen.select(*own, F.explode(F.sequence(F.lit(0).cast("long"), F.col("__times") - 1)).alias(name))

@@ -102,7 +102,7 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 TEMPER = 0.9
 
 
-def balanced_mix(documents: DataFrame) -> DataFrame:
+def balanced_mix(documents: DataFrame, name: str = "epoch") -> DataFrame:
     """``documents`` mixed by domain, language and source; each is in it at least once.
 
     Sources belong to one of four domains by their names' hash, as the tables name none.
@@ -110,7 +110,7 @@ def balanced_mix(documents: DataFrame) -> DataFrame:
     groups repeat, four times at most.
     """
     levels = {"domain": F.pmod(F.crc32(F.coalesce(F.col("source").cast("string"), F.lit(""))), F.lit(4)), "lang": F.col("lang"), "source": F.col("source")}
-    return budget_tree.mix(documents, levels, weight=lambda path, tokens: tokens ** TEMPER, total=once_through, max_epochs=4)
+    return budget_tree.mix(documents, levels, weight=lambda path, tokens: tokens ** TEMPER, total=once_through, max_epochs=4, name=name)
 
 
 def once_through(leaves: dict[tuple, int]) -> float:
