@@ -33,14 +33,14 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret in their texts replaced by a mark."""
-    found = secret_ledger.findings(docs, f"{fresh_dir(spark, 'secrets')}/ledger")
-    clean = found.withColumn("text", secret_ledger.redact(F.col("text"), F.col("findings")))
+    found = secret_ledger.findings(docs, f"{fresh_dir(spark, 'secrets')}/ledger", name="__findings")
+    clean = found.withColumn("text", secret_ledger.redact(F.col("text"), F.col("__findings")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A mix in which small domains, languages and sources weigh more; a row for each use."""
-    return queries.balanced_mix(docs).select(docs.columns)
+    return queries.balanced_mix(docs, "__epoch").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
