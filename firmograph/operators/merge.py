@@ -30,11 +30,16 @@ def keyword_stage(classified: DataFrame) -> DataFrame:
                        .alias("keywords"))
 
 
-def cache_upsert(cache: DataFrame, stage: DataFrame, run_ts) -> DataFrame:
-    """Insert new numbers, refresh keywords of cached ones (contacts kept); no pruning."""
-    ts = F.lit(run_ts).cast("timestamp")
+def cache_upsert(cache: DataFrame, stage: DataFrame, run_ts, created=None) -> DataFrame:
+    """Insert new numbers, refresh keywords of cached ones (contacts kept); no pruning.
+
+    ``run_ts`` stamps refreshed rows and ``created`` (default: the same) new ones; each is a time
+    or a column of ``stage``.
+    """
     c = cache.select(*[F.col(x).alias(f"c_{x}") for x in CACHE_COLUMNS])
     s = stage.select(F.col("ico").alias("s_ico"), F.col("keywords").alias("s_keywords"),
+                     F.lit(run_ts).cast("timestamp").alias("s_updated_at"),
+                     F.lit(run_ts if created is None else created).cast("timestamp").alias("s_created_at"),
                      F.lit(True).alias("_staged"))
     j = c.join(s, F.col("c_ico") == F.col("s_ico"), "full")
     staged = F.col("_staged").isNotNull()
@@ -42,8 +47,8 @@ def cache_upsert(cache: DataFrame, stage: DataFrame, run_ts) -> DataFrame:
         F.coalesce("s_ico", "c_ico").alias("ico"),
         F.col("c_email").alias("email"), F.col("c_phone").alias("phone"),
         F.when(staged, F.col("s_keywords")).otherwise(F.col("c_keywords")).alias("keywords"),
-        F.when(F.col("c_ico").isNotNull(), F.col("c_created_at")).otherwise(ts).alias("created_at"),
-        F.when(staged, ts).otherwise(F.col("c_updated_at")).alias("updated_at"))
+        F.when(F.col("c_ico").isNotNull(), F.col("c_created_at")).otherwise(F.col("s_created_at")).alias("created_at"),
+        F.when(staged, F.col("s_updated_at")).otherwise(F.col("c_updated_at")).alias("updated_at"))
 
 
 def cache_prune(cache: DataFrame, keys: DataFrame) -> DataFrame:
@@ -74,6 +79,16 @@ def cache_sync(cache: DataFrame, stage: DataFrame, run_ts) -> DataFrame:
         ts.alias("updated_at"))
 
 
+def restore_cache(earlier: DataFrame, cache: DataFrame) -> DataFrame:
+    """An earlier cache with the contacts of today's ``cache`` for companies that both hold."""
+    today = cache.select("ico", F.struct("email", "phone").alias("today"))
+
+    def contact(field: str):
+        return F.when(F.col("today").isNull(), F.col(field)).otherwise(F.col("today")[field]).alias(field)
+
+    return earlier.join(today, "ico", "left").select("ico", contact("email"), contact("phone"), "keywords", "created_at", "updated_at")
+
+
 def company_upsert(published: DataFrame, new_rows: DataFrame, run_ts) -> DataFrame:
     """Merge new company rows into a snapshot by number; a clash takes every new attribute."""
     ts = F.lit(run_ts).cast("timestamp")

@@ -44,7 +44,8 @@ IDENTIFIER_COUNTS = T.StructType([T.StructField("organization_id", T.LongType())
                                   T.StructField("ico", T.StringType()),
                                   T.StructField("n", T.LongType())])
 STAGED_KEYWORDS = T.StructType([T.StructField("ico", T.StringType()),
-                                T.StructField("keywords", T.ArrayType(T.StringType()))])
+                                T.StructField("keywords", T.ArrayType(T.StringType())),
+                                T.StructField("applied_at", T.TimestampType())])
 ORGANIZATION_STATE = T.StructType([T.StructField("id", T.LongType()),
                                    T.StructField("main_activity_code_id", T.LongType()),
                                    T.StructField("active", T.BooleanType())])
@@ -182,6 +183,7 @@ def streaming_cache_sync(spark: SparkSession, tables_dir: str, run_ts=None,
     """The company cache with keywords of published companies applied as they stream in.
 
     Cached numbers that are never published stay unchanged (no pruning while streaming).
+    ``run_ts`` stamps what arrives in this run; earlier changes keep the time they were made.
     """
     from firmograph.plans.jobs import default_run_ts
     reg = Registry(spark, tables_dir)
@@ -190,6 +192,8 @@ def streaming_cache_sync(spark: SparkSession, tables_dir: str, run_ts=None,
     matcher = Matcher(compiled_rules(reg, code))
     pub = stream_table(spark, tables_dir, "published_companies")
     staged = pub.select("ico", matcher.top_keywords(
-        search_text("business_name", "business_activity", "sector"), limit).alias("keywords"))
+        search_text("business_name", "business_activity", "sector"), limit).alias("keywords"),
+        F.lit(run_ts).cast("timestamp").alias("applied_at"))
     keywords = _maintain(spark, staged, root, "keywords", STAGED_KEYWORDS, ["ico"], "append")
-    return cache_upsert(reg.cache, keywords.current(), run_ts)
+    first = keywords.changes().groupBy("ico").agg(F.min("applied_at").alias("first_applied_at"))
+    return cache_upsert(reg.cache, keywords.current().join(first, "ico"), F.col("applied_at"), F.col("first_applied_at"))

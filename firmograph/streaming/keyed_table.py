@@ -1,13 +1,11 @@
 """A keyed table maintained by a streaming query as an append-only change log.
 
-``foreachBatch`` hands every micro-batch to ``KeyedTable.append``, which writes only the
-batch's rows, tagged with the epoch id, to a new folder; a small commit file then
-names that folder. Readers take, per key, the row of the newest committed epoch, so a
-micro-batch costs a write of its own changes, not a rewrite of the table. A micro-batch
-replayed after a failure (same epoch id) writes a fresh folder and a newer commit for
-the same epoch; only the newest commit of each epoch is read, so every input row takes
-effect exactly once. Commit files' names tell the folders, so a read lists them once
-and opens none, however long the log is. Nothing is deleted.
+``foreachBatch`` hands every micro-batch to ``KeyedTable.append``, which adds the batch's rows to
+the folder of its epoch. Readers read all folders at once and take, per key, the row of the
+newest epoch, so a micro-batch costs a write of its own changes, not a rewrite of the table. A
+micro-batch replayed after a failure has the same rows and the same epoch: it writes them once
+more beside those that the failed attempt left, and the newest row per key stays the same, so
+every input row takes effect exactly once. Nothing is deleted.
 
 With the query's checkpoint in the same shared folder, a stopped stream resumes from
 its last committed offsets.
@@ -15,9 +13,6 @@ its last committed offsets.
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +25,7 @@ EPOCH = "_epoch"
 
 
 class KeyedTable:
-    """Change folders ``v-<epoch>-<attempt>/`` and commits
-    ``_commits/<epoch>-<time>-<attempt>.json``.
+    """Change rows in folders ``_epoch=<number>/``.
 
     ``keys`` identify a row; ``initial`` (optional) holds the rows before the first
     micro-batch and is overridden key by key by the change log.
@@ -44,32 +38,13 @@ class KeyedTable:
         self.schema = schema
         self.keys = keys
         self.initial = initial
-        self.files = HadoopFiles(spark, self.root)
-
-    def _committed_folders(self) -> list[str]:
-        """Per epoch, the change folder of its newest commit."""
-        newest: dict[int, tuple[int, str]] = {}
-        for name in self.files.names(f"{self.root}/_commits"):
-            if name.endswith(".json") and not name.startswith("."):
-                epoch, stamp = (int(x) for x in name[:-5].split("-")[:2])
-                if epoch not in newest or stamp > newest[epoch][0]:
-                    newest[epoch] = (stamp, name)
-        return [self._folder(newest[e][1]) for e in sorted(newest)]
-
-    def _folder(self, commit: str) -> str:
-        """The folder a commit names; older logs have it only in the file."""
-        epoch, _, *attempt = commit[:-5].split("-")
-        if attempt:
-            return f"{self.root}/v-{epoch}-{attempt[0]}"
-        return json.loads(self.files.read_text(f"{self.root}/_commits/{commit}"))["folder"]
 
     def changes(self) -> DataFrame:
-        """Committed change rows, with their epoch."""
-        folders = self._committed_folders()
+        """All change rows, with their epoch."""
         schema = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
-        if not folders:
+        if not any(name.startswith(EPOCH) for name in HadoopFiles(self.spark, self.root).names(self.root)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(self.root)
 
     def current(self) -> DataFrame:
         """Per key, the row of the newest epoch; keys never changed keep their ``initial`` row."""
@@ -94,13 +69,7 @@ class KeyedTable:
         cols = [f.name for f in self.schema.fields]
 
         def apply(batch: DataFrame, epoch: int) -> None:
-            attempt = uuid.uuid4().hex[:12]
-            folder = f"{self.root}/v-{epoch:020d}-{attempt}"
-            batch.select(*cols, F.lit(epoch).cast("long").alias(EPOCH)) \
-                .write.mode("errorifexists").parquet(folder)
-            name = f"{self.root}/_commits/{epoch:020d}-{time.time_ns():020d}-{attempt}.json"
-            if not self.files.publish_text(name, json.dumps({"epoch": epoch, "folder": folder})):
-                raise RuntimeError(f"could not commit epoch {epoch} of {self.root}")
+            batch.select(*cols).write.mode("append").parquet(f"{self.root}/{EPOCH}={epoch}")
         return apply
 
 

@@ -2,13 +2,16 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import types as T
 
 from firmograph.operators import merge
 from firmograph.plans import jobs
-from firmograph.streaming import jobs as streaming
 from firmograph.sources.registry import ALL_TABLES, Registry, read_table, table_path
+from firmograph.streaming import jobs as streaming
+from firmograph.streaming.keyed_table import KeyedTable
 
 
 def same_rows(a, b):
@@ -64,23 +67,24 @@ def test_resume_after_stop(spark, sf001):
     assert same_rows(activity, again) and same_rows(again, jobs.activity_list(spark, full))
 
 
-def test_change_log_counts_each_epoch_once(spark, monkeypatch):
-    from pyspark.sql import types as T
-    from firmograph.streaming.keyed_table import KeyedTable
+def test_resuming_keeps_the_times_of_earlier_changes(spark, sf001):
+    reg = Registry(spark, sf001)
+    run_ts, root = jobs.default_run_ts(reg), tempfile.mkdtemp(prefix="stream-")
+    first = streaming.streaming_cache_sync(spark, sf001, run_ts, root)
+    again = streaming.streaming_cache_sync(spark, sf001, run_ts + timedelta(days=1), root)
+    assert same_rows(first, again)
+
+
+def test_change_log_keeps_the_newest_epoch(spark):
+    """Also when an epoch is replayed after an attempt that wrote all or some of its rows."""
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     initial = spark.createDataFrame([("a", 0), ("z", 0), (None, 0)], schema)
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="log-"), schema, ["k"], initial)
-    sink = table.append()
-    sink(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    sink(spark.createDataFrame([("a", 2), (None, 2)], schema), 1)
-    # A replay of epoch 1 after a failure: only its newest commit counts.
-    sink(spark.createDataFrame([("a", 3), (None, 3)], schema), 1)
-    got = {r.k: r.v for r in table.current().collect()}
-    assert got == {"a": 3, "b": 1, "z": 0, None: 3}
-
-    def opened(path):
-        raise AssertionError(f"a read opened {path}")
-
-    monkeypatch.setattr(table.files, "read_text", opened)
-    sink(spark.createDataFrame([("z", 9)], schema), 2)
-    assert {r.k: r.v for r in table.current().collect()} == dict(got, z=9)
+    table = KeyedTable(spark, f"{tempfile.mkdtemp(prefix='log-')}/table", schema, ["k"], initial)
+    assert {r.k: r.v for r in table.current().collect()} == {"a": 0, "z": 0, None: 0}
+    sink, second = table.append(), spark.createDataFrame([("a", 2), (None, 2)], schema)
+    sink(spark.createDataFrame([("a", 9), ("b", 1)], schema), 0)
+    sink(second.limit(1), 1)
+    sink(second, 1)
+    sink(second, 1)
+    assert {r.k: r.v for r in table.current().collect()} == {"a": 2, "b": 1, "z": 0, None: 2}
+    assert table.current().count() == 4
