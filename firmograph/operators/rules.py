@@ -41,12 +41,28 @@ def dictionary_body(dictionaries: DataFrame, code: str | None = "sk") -> DataFra
     return body
 
 
+# JSON text in turns: a string, or what stands between strings.
+JSON_PARTS = r'"(?:[^"\\]|\\.)*+"|[^"]++'
+JSON_NUMBER = "-?[0-9][0-9.eE+-]*+"
+
+
+def _quote_numbers(body: Column) -> Column:
+    """JSON with every number as a string after U+0001, which parsing leaves as it is written.
+
+    No other string has that character but as an escape, so the numbers can be told apart later.
+    """
+    part = lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, JSON_NUMBER, r'"\\u0001$0"'))
+    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(JSON_PARTS), F.lit(0)), part), "")
+
+
 def _rules_of(body: DataFrame) -> DataFrame:
+    quoted = _quote_numbers(F.col("body"))
     elements = F.coalesce(
-        F.from_json("body", "struct<rules: array<string>>")["rules"],
-        F.from_json("body", "array<string>"))
+        F.from_json(quoted, "struct<rules: array<string>>")["rules"],
+        F.from_json(quoted, "array<string>"))
+    unquoted = F.regexp_replace(F.regexp_replace("rule_json", rf'"\\u0001({JSON_NUMBER})"', "$1"), "^\u0001", "")
     return body.select(F.posexplode(elements).alias("rule_idx", "rule_json")) \
-        .select(F.col("rule_idx").cast("int"), "rule_json")
+        .select(F.col("rule_idx").cast("int"), unquoted.alias("rule_json"))
 
 
 def raw_rules(dictionaries: DataFrame, code: str | None = "sk", check: bool = True) -> DataFrame:

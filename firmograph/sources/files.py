@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,34 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p)]
 
+    def tables(self, folder: str) -> list[tuple[str, int, int]]:
+        """The folders below ``folder``: path, bytes in all their files, and when they were last changed (ms)."""
+        p = self._path(folder)
+        if not self._fs.exists(p):
+            return []
+        return [(s.getPath().toString(), self._fs.getContentSummary(s.getPath()).getLength(), s.getModificationTime())
+                for s in self._fs.listStatus(p) if s.isDirectory()]
+
+    def parquet_columns(self, path: str) -> dict[str, set[str]]:
+        """The top-level columns of each Parquet file at ``path``, from their footers."""
+        jvm, conf = self.spark._jvm.org.apache.parquet.hadoop, self.spark._jsc.hadoopConfiguration()
+
+        def columns(file) -> set[str]:
+            source = jvm.util.HadoopInputFile.fromPath(file, conf)
+            reader = jvm.ParquetFileReader.open(source)
+            try:
+                return {f.getName() for f in reader.getFooter().getFileMetaData().getSchema().getFields()}
+            finally:
+                reader.close()
+
+        found, files = [], self._fs.listFiles(self._path(path), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            if file.getName().endswith(".parquet") and not file.getName().startswith(("_", ".")):
+                found.append(file)
+        with ThreadPoolExecutor(16) as pool:
+            return dict(zip([f.toString() for f in found], pool.map(columns, found), strict=True))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

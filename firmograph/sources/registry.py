@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from firmograph.sources.files import HadoopFiles
+
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DateType()
 _TS, _NTZ, _DBL, _B = T.TimestampType(), T.TimestampNTZType(), T.DoubleType(), T.BooleanType()
 
@@ -58,6 +60,10 @@ SNAPSHOT_META = _schema(
     ("table_name", _S), ("row_type", _S), ("is_active", _B), ("batch_id", _S),
     ("loaded_at", _TS), ("row_count", _L), ("updated_at", _TS))
 
+SNAPSHOT_VERSIONS = _schema(
+    ("version", _L), ("table_name", _S), ("batch_id", _S), ("loaded_at", _TS),
+    ("row_count", _L), ("stored_count", _L))
+
 CONTACT_EDITS = _schema(
     ("edit_id", _L), ("ico", _S), ("field", _S), ("value", _S), ("edited_at", _TS))
 
@@ -81,7 +87,9 @@ HISTORY_TABLES = (
 
 ALL_TABLES = dict(REGISTRY_TABLES, rule_dictionaries=RULE_DICTIONARIES,
                   company_cache=COMPANY_CACHE, published_companies=PUBLISHED_COMPANIES,
-                  snapshot_meta=SNAPSHOT_META, contact_edits=CONTACT_EDITS)
+                  snapshot_meta=SNAPSHOT_META, contact_edits=CONTACT_EDITS,
+                  snapshot_versions=SNAPSHOT_VERSIONS, previous_companies=PUBLISHED_COMPANIES,
+                  previous_cache=COMPANY_CACHE)
 
 
 class SchemaMismatch(ValueError):
@@ -110,10 +118,15 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFra
 def read_table(spark: SparkSession, tables_dir: str, name: str, every_file: bool = False) -> DataFrame:
     """Read one table by name; fails unless it is stored with its declared columns and types.
 
-    The check reads the schema of one file. With ``every_file`` a Spark job compares those
-    of all files, and one that differs fails.
+    The check reads the schema of one file. With ``every_file`` it reads those of all files, and
+    one that lacks a column or has another type fails.
     """
-    reader = spark.read.option("mergeSchema", every_file)
+    reader, path = spark.read.option("mergeSchema", every_file), table_path(tables_dir, name)
+    if every_file:
+        for file, columns in HadoopFiles(spark, path).parquet_columns(path).items():
+            missing = [f.name for f in ALL_TABLES[name].fields if f.name not in columns]
+            if missing:
+                raise SchemaMismatch(f"{name}: {file} lacks {', '.join(missing)}")
     return conform(reader.parquet(table_path(tables_dir, name)), ALL_TABLES[name], name)
 
 

@@ -149,3 +149,11 @@ def test_compiled_rules_follow_the_dictionary_file(spark, tmp_path):
     write(RULES[:1] + [{"keyword": "extra rule", "terms": ["extra"]}])
     second = compiled_rules(Registry(spark, str(tmp_path)), "sk")
     assert [r.keyword for r in second] == ["retail", "extra_rule"]
+
+
+def test_raw_rules_keep_numbers_as_written(spark):
+    written = ['{"b":12345678901234567890.123456789,"a":[-0,1.50,2E+400,{"x":0.10}]}', '"7 up, \\"8\\": 9.50"', "1.0", "null", "true", '{"9.90":"1.20"}']
+    for body in ("[" + ", ".join(written) + "]", '{"n": 1.0, "rules": [' + ",".join(written) + "]}"):
+        frame = spark.createDataFrame([("sk", body)], "code string, body string")
+        found = [r.rule_json for r in R.raw_rules(frame).orderBy("rule_idx").collect()]
+        assert found == [*written[:1], '7 up, "8": 9.50', "1.0", None, "true", written[5]]

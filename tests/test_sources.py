@@ -45,3 +45,17 @@ def test_scan_fails_on_other_type(spark, sf001):
     pq.write_table(table, path)
     with pytest.raises(SchemaMismatch):
         jobs.registry_scan(spark, folder).collect()
+
+
+def test_scan_fails_if_one_of_several_files_lacks_a_column(spark, sf001):
+    folder = _copy_registry(sf001)
+    path = table_path(folder, "organizations")
+    table = pq.read_table(path)
+    os.remove(path)
+    os.mkdir(path)
+    pq.write_table(table.slice(0, 50), os.path.join(path, "a.parquet"))
+    pq.write_table(table.slice(50), os.path.join(path, "b.parquet"))
+    assert {r.table_name: r.row_count for r in jobs.registry_scan(spark, folder).collect()}["organizations"] == len(table)
+    pq.write_table(table.slice(50).drop(["terminated_on"]), os.path.join(path, "b.parquet"))
+    with pytest.raises(SchemaMismatch):
+        jobs.registry_scan(spark, folder).collect()
