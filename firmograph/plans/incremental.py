@@ -9,14 +9,19 @@ organisation holds or held.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmograph.functions.text import pad_identifier
-from firmograph.operators.merge import COMPANY_ATTRIBUTES, SNAPSHOT_COLUMNS
+from firmograph.functions.text import pad_identifier, search_text
+from firmograph.operators.classify import DEFAULT_LIMIT, top_keywords
+from firmograph.operators.merge import COMPANY_ATTRIBUTES, SNAPSHOT_COLUMNS, cache_prune, cache_upsert
 from firmograph.operators.profiles import PROFILE_COLUMNS, company_profiles_with_org
-from firmograph.plans.refresh import deduplicated_load
-from firmograph.plans.snapshots import SnapshotStateError
+from firmograph.operators.rules import Rule
+from firmograph.plans.refresh import EmptyLoadError, deduplicated_load, prepare_refresh
+from firmograph.plans.rulebook import compiled_rules
+from firmograph.plans.snapshots import SnapshotStateError, SnapshotStore, StoreState, read_load, stamp_now, write_load
 from firmograph.session import utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry
 
@@ -67,32 +72,53 @@ def touched_profiles(reg: Registry, since=None) -> DataFrame:
     return prof.select("organization_id", *PROFILE_COLUMNS)
 
 
-def apply_touched(published: DataFrame, touched_numbers: DataFrame, new_rows: DataFrame,
-                  run_ts) -> DataFrame:
-    """A snapshot with touched numbers replaced by their new rows (or removed).
-
-    ``touched_numbers`` lists every number that belonged to a touched organisation;
-    ``new_rows`` holds one deduplicated row per number that still has a profile.
-    """
-    ts = F.lit(run_ts).cast("timestamp")
-    kept = published.select(*SNAPSHOT_COLUMNS).join(
-        touched_numbers.select("ico").unionByName(new_rows.select("ico")).distinct(),
-        "ico", "left_anti")
-    fresh = new_rows.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES,
-                            ts.alias("updated_at"))
-    return kept.unionByName(fresh)
-
-
-def incremental_snapshot(reg: Registry, since=None, run_ts=None) -> DataFrame:
-    """The live snapshot as a full rebuild would leave the numbers that changes can affect.
+def rebuilt_numbers(reg: Registry, since) -> tuple[DataFrame, DataFrame]:
+    """The company numbers that changes after ``since`` can affect, and one new row for each that still has a profile.
 
     These are all numbers that touched organisations hold or held. Whoever claims one of
     them now is rebuilt, touched or not, so a number that is shared or has changed hands
-    goes to the organisation a full refresh would choose. Other numbers stay as they are.
+    goes to the organisation a full refresh would choose.
     """
-    since = since if since is not None else default_since(reg)
     claims = reg.identifiers.filter(F.col("ipo").isNotNull()).select("organization_id", pad_identifier("ipo").alias("ico"))
     numbers = claims.join(touched_ids(reg, since), "organization_id", "left_semi").select("ico").distinct()
     claimants = claims.join(numbers, "ico", "left_semi").select("organization_id").distinct()
     rebuilt = company_profiles_with_org(TouchedRegistry(reg, claimants)).join(numbers, "ico", "left_semi")
-    return apply_touched(reg.published, numbers, deduplicated_load(rebuilt), run_ts)
+    return numbers, deduplicated_load(rebuilt)
+
+
+def updated_snapshot(published: DataFrame, numbers: DataFrame, load: DataFrame, run_ts, rules: list[Rule],
+                     limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The published companies with the rows of ``numbers`` replaced by those of ``load``, or removed.
+
+    New rows carry their keywords and ``n_rows``; rows that stay have neither.
+    """
+    kept = published.select(*SNAPSHOT_COLUMNS).join(numbers, "ico", "left_anti")
+    keywords = top_keywords(search_text("business_name", "business_activity", "sector"), rules, limit)
+    fresh = load.select("ico", F.lit("company").alias("row_type"), *COMPANY_ATTRIBUTES, F.lit(run_ts).cast("timestamp").alias("updated_at"),
+                        keywords.alias("keywords"), "n_rows")
+    return kept.unionByName(fresh, allowMissingColumns=True)
+
+
+def incremental_refresh(reg: Registry, store: SnapshotStore, since=None, run_ts=None, batch_id: str | None = None,
+                        dictionary: str = "sk", limit: int = DEFAULT_LIMIT) -> StoreState:
+    """Bring the live companies and their cache up to date with what changed after ``since``, and publish both.
+
+    ``since`` defaults to the time of the live load. Companies of changed organisations that no
+    longer yield a profile leave both tables. Of other companies, which aren't rebuilt, the
+    load's ``row_count`` counts one row each.
+    """
+    run_ts, rules = run_ts or stamp_now(), compiled_rules(reg, dictionary)
+    state, target = prepare_refresh(store)
+    since = since or state.active().loaded_at
+    if since is None:
+        raise SnapshotStateError("the live snapshot has no load time: run a full refresh, or name a time")
+    path, cache_path = store.new_attempt_path("companies", target), store.new_attempt_path("cache")
+    write_load(updated_snapshot(store.live_companies(state), *rebuilt_numbers(reg, since), run_ts, rules, limit), path)
+    written = read_load(reg.spark, path)
+    counts = written.agg(F.coalesce(F.sum(F.coalesce("n_rows", F.lit(1))), F.lit(0)).alias("rows"), F.count("*").alias("stored")).first()
+    if counts["stored"] == 0:
+        raise EmptyLoadError("no company would be left; run a full refresh")
+    changed = written.where("keywords is not null").select("ico", "keywords")
+    cache_prune(cache_upsert(store.cache(state), changed, run_ts), written).write.parquet(cache_path)
+    published = store.publish(state, target, path, cache_path, str(batch_id or uuid.uuid4()), run_ts, counts["rows"], counts["stored"])
+    return store.retire(published, state.active().table_name)

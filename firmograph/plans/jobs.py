@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from firmograph.functions import text as X
 from firmograph.operators import classify as C
-from firmograph.operators import graph, merge
+from firmograph.operators import claims, graph, merge
 from firmograph.operators import profiles as P
 from firmograph.operators import registry_stats as RS
 from firmograph.operators import rules as R
 from firmograph.operators import segments as S
-from firmograph.operators import timeline
+from firmograph.operators import suggest, timeline
 from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
+from firmograph.operators.similar_names import similar_names
 from firmograph.plans import refresh as RF
 from firmograph.plans.rulebook import compiled_rules
 from firmograph.plans.snapshots import SnapshotStore, load_meta_rows, with_slot_name
@@ -169,21 +170,21 @@ def profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts=None) -> DataFrame:
+def incremental_refresh(spark: SparkSession, tables_dir: str, since=None, run_ts=None, root: str | None = None) -> DataFrame:
     """Profiles of organisations changed after ``since`` (default: the live load time).
 
-    Also writes the live snapshot, brought up to date for every company number that
-    those organisations hold or held.
+    Also publishes the live companies and their cache, brought up to date for every company
+    number that those organisations hold or held. ``root`` names an existing store.
     """
-    from firmograph.plans.incremental import incremental_snapshot, touched_profiles
+    from firmograph.plans import incremental
     reg = Registry(spark, tables_dir)
-    ts, _ = run_parameters(reg, tables_dir, run_ts, None)
-    path = fresh_dir(spark, "incremental-profiles")
-    touched_profiles(reg, since).write.mode("overwrite").parquet(path)
-    profiles = spark.read.parquet(path)
-    incremental_snapshot(reg, since, ts).write.mode("overwrite") \
-        .parquet(fresh_dir(spark, "incremental-snapshot"))
-    return profiles
+    ts, batch_id = run_parameters(reg, tables_dir, run_ts, None)
+    store = SnapshotStore(spark, root) if root else open_store(spark, tables_dir)
+    since = since or store.state().active().loaded_at
+    path = f"{fresh_dir(spark, 'incremental')}/profiles"
+    incremental.touched_profiles(reg, since).write.parquet(path)
+    incremental.incremental_refresh(reg, store, since, ts, batch_id)
+    return spark.read.parquet(path)
 
 
 # --- scalar functions over whole tables ---------------------------------------------
@@ -572,6 +573,28 @@ def identifier_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.identifier_fanout(P.identifier_join(reg.organizations, reg.identifiers))
 
 
+def overlapping_number_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which two or more organisations held the same company number."""
+    return claims.overlapping_claims(Registry(spark, tables_dir).identifiers)
+
+
+def similar_company_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live companies whose names differ by one character: candidate duplicates or typing errors."""
+    return similar_names(Registry(spark, tables_dir).published)
+
+
+def client_matches(spark: SparkSession, tables_dir: str, k: int = 10, code: str = "sk") -> DataFrame:
+    """For each cached company, as a client, the live companies most like the segments it looks for."""
+    reg = Registry(spark, tables_dir)
+    return suggest.client_matches(reg.cache, classified_published(reg, code), k)
+
+
+def term_suggestions(spark: SparkSession, tables_dir: str, code: str = "sk", k: int = 20) -> DataFrame:
+    """New dictionary terms: per segment, words typical of its live companies that no term covers."""
+    reg = Registry(spark, tables_dir)
+    return suggest.term_suggestions(classified_published(reg, code), _rules(reg, code), k)
+
+
 def identifier_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organisations linked directly or transitively by shared current company numbers."""
     return graph.identifier_clusters(RS.identifier_edges(Registry(spark, tables_dir).identifiers))
@@ -623,6 +646,45 @@ def cache_contact_edits(spark: SparkSession, tables_dir: str, run_ts=None, root:
     return store.cache(store.replace_cache(state, path))
 
 
+def adopted_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> SnapshotStore:
+    """A snapshot store that continues the folder's publishing log, with the last two published states."""
+    at = lambda name: table_path(tables_dir, name)
+    store = SnapshotStore(spark, root or fresh_dir(spark, "snapshot-store"))
+    store.adopt(at("snapshot_versions"), (at("published_companies"), at("company_cache")), (at("previous_companies"), at("previous_cache")))
+    return store
+
+
+def snapshot_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every published version with its slot, load and row counts, for audits and rollbacks."""
+    return (SnapshotStore(spark, root) if root else adopted_store(spark, tables_dir)).history()
+
+
+def snapshot_rollback(spark: SparkSession, tables_dir: str, run_ts=None, root: str | None = None) -> DataFrame:
+    """Publishes the companies and cache that were live before once more; returns those companies."""
+    store = SnapshotStore(spark, root) if root else adopted_store(spark, tables_dir)
+    state = store.rollback(run_ts)
+    return store.live_companies(state).select(F.lit(state.active().batch_id).alias("batch_id"), "*")
+
+
+def unreferenced_snapshots(spark: SparkSession, root: str, before: datetime | None = None) -> DataFrame:
+    """Tables in a snapshot store that no published state uses, for an operator to free their space.
+
+    ``before`` leaves out tables changed since then, such as those of a run under way.
+    """
+    return SnapshotStore(spark, root).unreferenced(before)
+
+
+def refresh_with_dictionary_file(spark: SparkSession, tables_dir: str, dictionary_file: str, run_ts=None, batch_id=None,
+                                 root: str | None = None) -> DataFrame:
+    """Full refresh with the rules of a JSON file; returns the live companies with their cached keywords."""
+    reg = Registry(spark, tables_dir)
+    ts, bid = run_parameters(reg, tables_dir, run_ts, batch_id)
+    store = SnapshotStore(spark, root) if root else open_store(spark, tables_dir)
+    state = RF.registry_refresh(spark, reg, store, run_ts=ts, batch_id=bid, dictionary_file=dictionary_file).state
+    return store.live_companies(state).join(store.cache(state).select("ico", "keywords"), "ico") \
+        .select("ico", "business_name", "business_activity", "sector", "keywords")
+
+
 def snapshot_write(spark: SparkSession, tables_dir: str, code: str = "sk") -> DataFrame:
     """Load the inactive slot with the deduplicated profiles; returns the rows written."""
     reg = Registry(spark, tables_dir)

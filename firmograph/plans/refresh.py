@@ -33,7 +33,8 @@ from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
 from firmograph.operators.history import joined_activities
 from firmograph.operators.profiles import (active_organizations, current_identifiers,
                                            latest_address, latest_name, sector_names)
-from firmograph.plans.rulebook import compiled_rules
+from firmograph.operators.rules import Rule
+from firmograph.plans.rulebook import compiled_rules, file_rules
 from firmograph.plans.snapshots import (SnapshotStateError, SnapshotStore, StoreState,
                                         read_load, stamp_now, write_load)
 from firmograph.sources.registry import Registry
@@ -92,10 +93,13 @@ def stored_profiles(reg: Registry, collation: str | None = None) -> DataFrame:
         "n_rows")
 
 
-def classified_load(reg: Registry, dictionary: str = "sk", limit: int = DEFAULT_LIMIT,
+def classified_load(reg: Registry, dictionary: str | list[Rule] = "sk", limit: int = DEFAULT_LIMIT,
                     run_ts=None, collation: str | None = None) -> DataFrame:
-    """Stored company rows of a new load with their keywords and multiplicities."""
-    rules = compiled_rules(reg, dictionary)
+    """Stored company rows of a new load with their keywords and multiplicities.
+
+    ``dictionary`` is a code of the dictionary table or a list of compiled rules.
+    """
+    rules = dictionary if isinstance(dictionary, list) else compiled_rules(reg, dictionary)
     load = stored_profiles(reg, collation)
     haystack = search_text("business_name", "business_activity", "sector")
     stamp = F.lit(run_ts).cast("timestamp")
@@ -123,7 +127,7 @@ def prepare_refresh(store: SnapshotStore) -> tuple[StoreState, str]:
     return state, state.inactive().table_name
 
 
-def load_target(store: SnapshotStore, reg: Registry, target: str, dictionary: str = "sk",
+def load_target(store: SnapshotStore, reg: Registry, target: str, dictionary: str | list[Rule] = "sk",
                 limit: int = DEFAULT_LIMIT, run_ts=None) -> str:
     """Write a new load into a fresh folder of ``target``; returns the folder."""
     path = store.new_attempt_path("companies", target)
@@ -134,10 +138,17 @@ def load_target(store: SnapshotStore, reg: Registry, target: str, dictionary: st
 def registry_refresh(spark: SparkSession, reg: Registry, store: SnapshotStore,
                      dictionary: str = "sk", run_ts: datetime | None = None,
                      batch_id: str | None = None, limit: int = DEFAULT_LIMIT,
-                     retire: bool = True, allow_empty: bool = False) -> RefreshResult:
-    """Rebuild, load the inactive slot, sync the cache, swap, retire (see module doc)."""
+                     retire: bool = True, allow_empty: bool = False,
+                     dictionary_file: str | None = None) -> RefreshResult:
+    """Rebuild, load the inactive slot, sync the cache, swap, retire (see module doc).
+
+    ``dictionary_file`` is the path of a JSON dictionary to use instead of ``dictionary``; the
+    refresh fails before it writes anything if the file is missing or yields no rule.
+    """
     run_ts = run_ts or stamp_now()
     batch_id = str(batch_id or uuid.uuid4())
+    if dictionary_file:
+        dictionary = file_rules(spark, dictionary_file)
     state, target = prepare_refresh(store)
     previous = state.active().table_name
     path = load_target(store, reg, target, dictionary, limit, run_ts)

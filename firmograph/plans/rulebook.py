@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from firmograph.operators.rules import Rule, dictionary_code, load_rules
+from pyspark.sql import SparkSession
+
+from firmograph.operators.rules import DictionaryError, Rule, dictionary_code, load_rules
+from firmograph.sources.files import HadoopFiles
+from firmograph.sources.dictionary_files import read_dictionary_files
 from firmograph.sources.registry import Registry, table_path
 
 _COMPILED: dict[tuple, list[Rule]] = {}
@@ -25,3 +29,10 @@ def compiled_rules(reg: Registry, code: str | None = "sk") -> list[Rule]:
     if key not in _COMPILED:
         _COMPILED[key] = load_rules(reg.dictionaries, code)
     return _COMPILED[key]
+
+
+def file_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """The compiled rules of a dictionary kept as a JSON file; fails if it is missing or has none."""
+    if not HadoopFiles(spark, path).exists(path):
+        raise DictionaryError(f"no rule dictionary at {path}")
+    return load_rules(read_dictionary_files(spark, {"file": path}), "file")

@@ -155,7 +155,9 @@ def test_incremental_snapshot_equals_a_rebuild_where_changes_reach(spark, reques
     from firmograph.plans import incremental as INC
     reg = Registry(spark, request.getfixturevalue(folder))
     since = INC.default_since(reg)
-    snapshot = {r.ico: r for r in INC.incremental_snapshot(reg, since, RUN_TS).collect()}
+    store = jobs.open_store(spark, reg.tables_dir)
+    state = INC.incremental_refresh(reg, store, since, RUN_TS)
+    snapshot = {r.ico: r for r in store.live_companies().collect()}
     full = {r.ico: r for r in RF.deduplicated_load(company_profiles_with_org(reg)).collect()}
     touched = INC.touched_ids(reg, since)
     reached = {r.ico for r in reg.identifiers.where("ipo is not null").join(touched, "organization_id", "left_semi")
@@ -165,6 +167,14 @@ def test_incremental_snapshot_equals_a_rebuild_where_changes_reach(spark, reques
     for ico, row in snapshot.items():
         same = full[ico] if ico in reached else published[ico]
         assert all(row[c] == same[c] for c in ("business_name", "business_activity", "sector", "address")), ico
+    assert state.active().stored_count == len(snapshot) and state.release.version == 2
+
+    cache, before = {r.ico: r for r in store.cache().collect()}, {r.ico: r for r in reg.cache.collect()}
+    keywords = {r.ico: r.keywords for r in RF.classified_load(reg).collect()}
+    assert set(cache) == set(snapshot) & (set(before) | reached)
+    for ico, row in cache.items():
+        assert row.keywords == (keywords[ico] if ico in reached else before[ico].keywords)
+        assert (row.email, row.phone) == ((before[ico].email, before[ico].phone) if ico in before else (None, None))
 
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
