@@ -12,62 +12,84 @@ from firmograph.session import fresh_dir
 SIMILARITIES = (0.75, 0.5, 0.25, 0.0)
 
 
-def _set(keywords: str):
-    return F.sort_array(F.array_distinct(F.filter(keywords, lambda k: k.isNotNull())))
+def _marked(rows: DataFrame, numbers: DataFrame, words: int) -> DataFrame:
+    """``ico``, how many ``wanted`` keywords it has, and the known ones as bits of ``m0``, ``m1``, ...; repeats and nulls don't count."""
+    keywords = F.array_distinct(F.filter("keywords", lambda k: k.isNotNull()))
+    each = rows.select("ico", F.size(keywords).alias("size"), F.explode(keywords).alias("keyword")).join(numbers, "keyword")
+    bits = [F.expr(f"bit_or(if(number div 64 = {i}, shiftleft(1L, cast(number % 64 as int)), 0L))").alias(f"m{i}") for i in range(words)]
+    return each.groupBy("ico").agg(F.first("size").alias("size"), *bits)
 
 
-def similar_sets(wanted: DataFrame, held: DataFrame, least: float, count: int) -> DataFrame:
-    """For each set in ``wanted``, the most similar sets in ``held`` until they have ``count`` companies.
+def similar_sets(wanted: DataFrame, held: DataFrame, words: int, least: float, count: int) -> DataFrame:
+    """For each wanted set, the most similar held sets until they have ``count`` companies.
 
-    A set that shares the part ``least`` of all keywords must hold one of the wanted set's rarest:
-    as many as may be missing, and one more. So a keyword that most companies have brings sets
-    together only where nothing rarer can tell them apart.
+    ``wanted`` has a row for each keyword of a set, with its ``number`` (rare ones first) and
+    ``place``. A set that shares the part ``least`` of all keywords must hold one of the wanted set's
+    rarest: as many as may be missing, and one more. So a keyword that most companies have brings
+    sets together only where nothing rarer can tell them apart.
     """
-    needed = F.greatest(F.lit(1), F.ceil(F.size("ranked") * least)).cast("int")
-    asked = wanted.withColumn("needed", needed).withColumn("rare", F.slice("ranked", 1, F.size("ranked") - F.col("needed") + 1))
-    asked = asked.select("wanted", "needed", "rare", F.explode("rare").alias("keyword"))
-    offered = held.select("set", "n", F.explode("set").alias("keyword"))
-    once = F.col("keyword") == F.array_intersect("rare", "set")[0]
-    small = F.size("set") * least <= F.size("wanted")
-    pairs = asked.join(offered, "keyword").where((F.size("set") >= F.col("needed")) & small & once)
-    pairs = pairs.withColumn("n_shared", F.size(F.array_intersect("wanted", "set")))
-    pairs = pairs.withColumn("score", F.col("n_shared") / (F.size("wanted") + F.size("set") - F.col("n_shared"))).where(F.col("score") >= least)
+    key = ["size", *[f"m{i}" for i in range(words)]]
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * least))
+    asked = wanted.where(F.col("place") <= F.col("size") - needed)
+    both = [F.col(f"m{i}").bitwiseAND(F.col(f"h{i}")) for i in range(words)]
+    # A pair that shares several of these keywords is met at the rarest one alone.
+    word, lower = F.expr("number div 64"), F.expr("shiftleft(1L, cast(number % 64 as int)) - 1")
+    first = F.lit(True)
+    for i, shared in enumerate(both):
+        first &= F.when(word > i, shared == 0).when(word == i, shared.bitwiseAND(lower) == 0).otherwise(True)
+    pairs = asked.join(held, "number").where((F.col("held_size") >= needed) & (F.col("held_size") * least <= F.col("size")) & first)
+    pairs = pairs.withColumn("n_shared", sum((F.bit_count(x) for x in both), F.lit(0)))
+    pairs = pairs.withColumn("score", F.col("n_shared") / (F.col("size") + F.col("held_size") - F.col("n_shared"))).where(F.col("score") >= least)
     # Sums over a range of scores take equal ones together.
-    better = F.sum("n").over(Window.partitionBy("wanted").orderBy(F.desc("score")))
-    equal = F.sum("n").over(Window.partitionBy("wanted", "score"))
-    pairs = pairs.withColumn("upto", better).withColumn("equal", equal).where(F.col("upto") - F.col("equal") < count)
-    enough = F.max("upto").over(Window.partitionBy("wanted")) >= (count if least else 0)
-    return pairs.withColumn("enough", enough).where("enough").select("wanted", "set", "n_shared", "score")
+    pairs = pairs.withColumn("upto", F.sum("n").over(Window.partitionBy(*key).orderBy(F.desc("score"))))
+    pairs = pairs.withColumn("equal", F.sum("n").over(Window.partitionBy(*key, "score"))).where(F.col("upto") - F.col("equal") < count)
+    pairs = pairs.withColumn("found", F.max("upto").over(Window.partitionBy(*key))).where(F.col("found") >= (count if least else 0))
+    return pairs.select(*key, *[f"h{i}" for i in range(words)], "n_shared", "score")
 
 
 def client_matches(clients: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` companies whose segments are most like those each client looks for.
 
-    Both tables have ``ico`` and ``keywords``. Similarity is the number of shared keywords over that
-    of all keywords of either; a client never matches its own number. Companies and clients with
-    equal keywords are compared once, and of each group only its smallest numbers are kept.
+    Both tables have ``ico``, each number once, and ``keywords``, which come from a dictionary: the
+    distinct ones of all companies are numbered by the driver. Similarity is the number of shared
+    keywords over that of all keywords of either; a client never matches its own number. Companies
+    and clients with equal keywords are compared once, and of each group only its smallest numbers are kept.
     """
-    spark, path = clients.sparkSession, f"{fresh_dir(clients.sparkSession, 'client-matches')}/pairs"
-    clients = clients.select(F.col("ico").alias("client_ico"), _set("keywords").alias("wanted")).where(F.size("wanted") > 0)
-    companies = companies.select("ico", _set("keywords").alias("set")).where(F.size("set") > 0)
-    held = companies.groupBy("set").agg(F.count("*").alias("n"))
-    known = held.select(F.explode("set").alias("keyword")).groupBy("keyword").count()
-    ranked = clients.select("wanted").distinct().withColumn("keyword", F.explode("wanted")).join(known, "keyword", "left") \
-        .groupBy("wanted").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "keyword"))).alias("ranked")) \
-        .select("wanted", F.col("ranked.keyword").alias("ranked"))
-    steps = [f"{path}-{least}" for least in SIMILARITIES]
+    spark, path = clients.sparkSession, fresh_dir(clients.sparkSession, "client-matches")
+    companies.select("ico", "keywords").write.parquet(f"{path}/companies")
+    companies = spark.read.parquet(f"{path}/companies")
+    known = companies.select(F.explode("keywords").alias("keyword")).where("keyword is not null").groupBy("keyword").count().orderBy("count", "keyword").collect()
+    numbers = spark.createDataFrame([(r["keyword"], i) for i, r in enumerate(known)], "keyword string, number long")
+    words = len(known) // 64 + 1
+    masks, held_masks = [f"m{i}" for i in range(words)], [f"h{i}" for i in range(words)]
+    sets = _marked(companies, numbers, words).select("ico", F.col("size").alias("held_size"), *[F.col(m).alias(h) for m, h in zip(masks, held_masks, strict=True)])
+    clients = _marked(clients, numbers, words).withColumnRenamed("ico", "client_ico")
+
+    def by_keyword(frame: DataFrame, bits: list[str]) -> DataFrame:
+        """A row for each known keyword of a set, rare ones first; ``place`` counts unknown ones before them."""
+        has = lambda n: sum((F.when(F.floor(n / 64) == i, F.getbit(F.col(m), (n % 64).cast("int"))).otherwise(0) for i, m in enumerate(bits)), F.lit(0)) == 1
+        held = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(max(0, len(known) - 1)).cast("long")), has)
+        rows = frame.withColumn("held", held)
+        return rows.select(*frame.columns, F.size("held").alias("n_known"), F.posexplode("held").alias("at", "number"))
+
+    # Few rows make very many pairs here, so their bytes don't tell how many tasks are needed.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left = by_keyword(clients.select("size", *masks).distinct(), masks).withColumn("place", F.col("size") - F.col("n_known") + F.col("at"))
+    left = left.drop("n_known", "at").repartition(tasks, "size", *masks)
+    held = by_keyword(sets.groupBy("held_size", *held_masks).agg(F.count("*").alias("n")), held_masks).drop("n_known", "at")
+    steps = [f"{path}/{least}" for least in SIMILARITIES]
     for step, least in zip(steps, SIMILARITIES, strict=True):
         # One company more than asked for, as one may be the client itself.
-        similar_sets(ranked, held, least, k + 1).write.parquet(step)
-        ranked = ranked.join(spark.read.parquet(step), "wanted", "left_anti")
+        similar_sets(left, held, words, least, k + 1).write.parquet(step)
+        left = left.join(spark.read.parquet(step), ["size", *masks], "left_anti")
     pairs = spark.read.parquet(*steps)
 
-    smallest = companies.withColumn("place", F.row_number().over(Window.partitionBy("set").orderBy("ico"))).where(F.col("place") <= k + 1).drop("place")
-    best = Window.partitionBy("wanted").orderBy(F.desc("score"), "ico")
-    best = pairs.join(smallest, "set").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    best = best.groupBy("wanted").agg(F.sort_array(F.collect_list(F.struct("place", "ico", "n_shared", "score"))).alias("best"))
+    smallest = sets.withColumn("place", F.row_number().over(Window.partitionBy(*held_masks).orderBy("ico"))).where(F.col("place") <= k + 1).drop("place", "held_size")
+    best = Window.partitionBy("size", *masks).orderBy(F.desc("score"), "ico")
+    best = pairs.join(smallest, held_masks).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
+    best = best.groupBy("size", *masks).agg(F.sort_array(F.collect_list(F.struct("place", "ico", "n_shared", "score"))).alias("best"))
     others = F.slice(F.filter("best", lambda b: b["ico"] != F.col("client_ico")), 1, k)
-    return clients.join(best, "wanted").select("client_ico", F.posexplode(others).alias("at", "b")) \
+    return clients.join(best, ["size", *masks]).select("client_ico", F.posexplode(others).alias("at", "b")) \
         .select("client_ico", (F.col("at") + 1).alias("rank"), "b.ico", "b.n_shared", "b.score")
 
 
@@ -77,17 +99,20 @@ def term_suggestions(classified: DataFrame, rules: list[Rule], k: int = 20) -> D
     ``classified`` has ``haystack`` and ``keywords``. Words are ranked by the log-likelihood ratio of
     the four counts of companies with or without segment and word.
     """
-    companies = classified.count()
-    words = F.explode(F.array_distinct(F.filter(F.split("haystack", " "), lambda w: w != ""))).alias("word")
-    # Counting by whole keyword list first keeps a company with many words from repeating them per keyword.
-    counted = classified.select("keywords", words).groupBy("keywords", "word").agg(F.count("*").alias("n"))
+    spark, path = classified.sparkSession, f"{fresh_dir(classified.sparkSession, 'term-suggestions')}/words"
+    # Each company also has the word '', which counts companies. Counting by whole keyword list first
+    # keeps a company with many words from repeating them per keyword.
+    words = F.explode(F.array_distinct(F.split(F.concat(F.lit(" "), "haystack"), " "))).alias("word")
+    classified.select("keywords", words).groupBy("keywords", "word").agg(F.count("*").alias("n")).write.parquet(path)
+    counted = spark.read.parquet(path)
+    companies = counted.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     both = counted.select(F.explode("keywords").alias("keyword"), "word", "n").groupBy("keyword", "word").agg(F.sum("n").alias("n_companies"))
-    with_word = counted.groupBy("word").agg(F.sum("n").alias("n_word"))
-    with_segment = classified.select(F.explode("keywords").alias("keyword")).groupBy("keyword").agg(F.count("*").alias("n_segment"))
+    with_word = counted.where("word <> ''").groupBy("word").agg(F.sum("n").alias("n_word"))
+    with_segment = both.where("word = ''").select("keyword", F.col("n_companies").alias("n_segment"))
     terms: dict[str, list[str]] = {}
     for rule in rules:
         terms.setdefault(rule.keyword, []).extend(rule.terms)
-    covered = classified.sparkSession.createDataFrame(list(terms.items()), "keyword string, terms array<string>")
+    covered = spark.createDataFrame(list(terms.items()), "keyword string, terms array<string>")
 
     n, segment, word = F.col("n_companies"), F.col("n_segment"), F.col("n_word")
     typical = n * (companies - segment) > (word - n) * segment

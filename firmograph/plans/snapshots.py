@@ -315,7 +315,7 @@ class SnapshotStore:
             found = self._read(version)
             if found.release and found.release.version < live:
                 tables = (found.release.companies, found.cache)
-                if not all(path and self.files.exists(path) for path in tables):
+                if not all(path and HadoopFiles(self.spark, path).exists(path) for path in tables):
                     raise SnapshotStateError(f"version {found.release.version} is no longer stored")
                 return found
         raise SnapshotStateError(f"there is no stored version before {live}")
