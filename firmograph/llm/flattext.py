@@ -80,6 +80,8 @@ def map_texts(frame: DataFrame, text: str, function: Callable[[Slice], list], fi
             if made:
                 new = [pa.chunked_array([pa.array(part[i]) for part in made]).combine_chunks() for i in range(len(fields))]
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], *new], names=schema.names)
+        # The process stays for later tasks, which may need the memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

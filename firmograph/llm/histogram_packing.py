@@ -21,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmograph.llm.flattext import slices
 from firmograph.session import fresh_dir
 
 WORDS_KEPT = 1_000_000
 WORDS_A_CALL = 20_000
-TEXTS_A_CALL = 10_000
+BYTES_A_CALL = 5_000_000
 GROUP_ROWS = 512
 
 
@@ -133,7 +134,7 @@ def cut(documents: DataFrame, tokenizer: str, size: int, end_token: int, text: s
 
     def run(batches):
         encode = word_tokenizer(tokenizer)
-        for batch in (x.slice(at, TEXTS_A_CALL) for x in batches for at in range(0, len(x), TEXTS_A_CALL)):
+        for batch in (x.slice(part.first, len(part)) for x in batches for part in slices(x.column(1), BYTES_A_CALL)):
             ids, bounds = encode(batch.column(1))
             rows = []
             for doc, a, b in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -142,6 +143,7 @@ def cut(documents: DataFrame, tokenizer: str, size: int, end_token: int, text: s
                          for at in range(0, len(own), size)]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)], names=names)
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(run, schema)
 
