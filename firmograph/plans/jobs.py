@@ -26,9 +26,12 @@ from firmograph.operators import profiles as P
 from firmograph.operators import registry_stats as RS
 from firmograph.operators import rules as R
 from firmograph.operators import segments as S
-from firmograph.operators import suggest, timeline
+from firmograph.operators import suggest, timeline, trends
 from firmograph.operators.history import current_entries as _current_entries
 from firmograph.operators.history import joined_activities
+from firmograph.operators.list_matching import match_list
+from firmograph.operators.load_check import MAX_LOSS
+from firmograph.operators.load_check import load_check as _load_check
 from firmograph.operators.similar_names import similar_names
 from firmograph.plans import refresh as RF
 from firmograph.plans.rulebook import compiled_rules
@@ -521,6 +524,12 @@ def refresh_report(spark: SparkSession, tables_dir: str, batch_id=None) -> DataF
         "stored_count", "cache_inserted", "cache_updated", "cache_deleted")
 
 
+def load_check(spark: SparkSession, tables_dir: str, max_loss: float = MAX_LOSS) -> DataFrame:
+    """Whether a new load keeps enough of the live companies, their data and contacts to be published."""
+    reg = Registry(spark, tables_dir)
+    return _load_check(P.company_profiles(reg), reg.published, reg.cache, max_loss)
+
+
 # --- registry quality and profiling -------------------------------------------------
 
 def municipality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -595,6 +604,19 @@ def term_suggestions(spark: SparkSession, tables_dir: str, code: str = "sk", k:
     return suggest.term_suggestions(classified_published(reg, code), _rules(reg, code), k)
 
 
+def company_list_matching(spark: SparkSession, tables_dir: str, min_score: float = 0.3) -> DataFrame:
+    """The live company behind each name and address of the companies published before."""
+    reg = Registry(spark, tables_dir)
+    entries = reg.table("previous_companies").select(F.col("ico").alias("entry_id"), "business_name", "address")
+    return match_list(entries, reg.published, min_score)
+
+
+def segment_trends(spark: SparkSession, tables_dir: str, code: str = "sk", first_year: int = 2000, last_year: int = 2025) -> DataFrame:
+    """Companies per segment at the end of each year, with those gained and lost since the year before."""
+    reg = Registry(spark, tables_dir)
+    return trends.segment_trends(reg, _rules(reg, code), first_year, last_year)
+
+
 def identifier_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organisations linked directly or transitively by shared current company numbers."""
     return graph.identifier_clusters(RS.identifier_edges(Registry(spark, tables_dir).identifiers))

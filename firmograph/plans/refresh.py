@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 
 from firmograph.functions.text import search_text
 from firmograph.operators.classify import DEFAULT_LIMIT, top_keywords
+from firmograph.operators.load_check import load_check, require_small_losses
 from firmograph.operators.merge import COMPANY_ATTRIBUTES, cache_sync
 from firmograph.operators.history import joined_activities
-from firmograph.operators.profiles import (active_organizations, current_identifiers,
+from firmograph.operators.profiles import (active_organizations, company_profiles, current_identifiers,
                                            latest_address, latest_name, sector_names)
 from firmograph.operators.rules import Rule
 from firmograph.plans.rulebook import compiled_rules, file_rules
@@ -139,11 +140,12 @@ def registry_refresh(spark: SparkSession, reg: Registry, store: SnapshotStore,
                      dictionary: str = "sk", run_ts: datetime | None = None,
                      batch_id: str | None = None, limit: int = DEFAULT_LIMIT,
                      retire: bool = True, allow_empty: bool = False,
-                     dictionary_file: str | None = None) -> RefreshResult:
+                     dictionary_file: str | None = None, max_loss: float | None = None) -> RefreshResult:
     """Rebuild, load the inactive slot, sync the cache, swap, retire (see module doc).
 
     ``dictionary_file`` is the path of a JSON dictionary to use instead of ``dictionary``; the
-    refresh fails before it writes anything if the file is missing or yields no rule.
+    refresh fails before it writes anything if the file is missing or yields no rule. With
+    ``max_loss`` (percent) it also fails then if the load loses too much of the live state.
     """
     run_ts = run_ts or stamp_now()
     batch_id = str(batch_id or uuid.uuid4())
@@ -151,6 +153,8 @@ def registry_refresh(spark: SparkSession, reg: Registry, store: SnapshotStore,
         dictionary = file_rules(spark, dictionary_file)
     state, target = prepare_refresh(store)
     previous = state.active().table_name
+    if max_loss is not None:
+        require_small_losses(load_check(company_profiles(reg), store.live_companies(state), store.cache(state), max_loss))
     path = load_target(store, reg, target, dictionary, limit, run_ts)
     written = read_load(spark, path)
     counts = written.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("rows"),
