@@ -22,7 +22,6 @@ from firmograph.session import fresh_dir
 
 SHARD_ROWS = 10_000
 LEAST_SHARDS = 8
-BLOCK_ROWS = 1_000
 DEGREE = 24
 RELAX = 1.2
 
@@ -116,7 +115,7 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20, key: str = "ve
     """query_id, rank (from 1), vec_id and score of the ``count`` nearest rows of each row that ``queries`` selects.
 
     Graphs are written once to the shared folder, a row per shard of about 10,000 vectors.
-    Queries visit shards in blocks of about 1,000.
+    Every query visits every shard.
     """
     spark = vectors.sparkSession
     folder = fresh_dir(spark, "vectors")
@@ -130,8 +129,7 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20, key: str = "ve
     copies.withColumn("point", F.min("id").over(same)).select("id", "point").write.parquet(f"{folder}/copies")
     copies = spark.read.parquet(f"{folder}/copies")
     points = rows.join(copies.where("id = point").select("id"), "id", "left_semi")
-    total, asked = copies.where("id = point").count(), rows.where("asks").count()
-    shards, blocks = max(LEAST_SHARDS, -(-total // SHARD_ROWS)), -(-asked // BLOCK_ROWS)
+    shards = max(LEAST_SHARDS, -(-copies.where("id = point").count() // SHARD_ROWS))
 
     def index(shard: pd.DataFrame) -> pd.DataFrame:
         data = np.stack(shard["vector"])
@@ -142,26 +140,34 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 20, key: str = "ve
     sharded = points.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
     sharded.groupBy("shard").applyInPandas(index, "shard int, ids binary, data binary, edges binary").write.parquet(f"{folder}/graphs")
 
-    def search(of: tuple, graph: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
-        if not len(graph) or not len(ask):
-            return pd.DataFrame({"query_id": [], "point": [], "score": []})
-        ids = np.frombuffer(graph["ids"][0], np.int64)
-        data = np.frombuffer(graph["data"][0]).reshape(len(ids), -1)
-        edges = np.frombuffer(graph["edges"][0], np.int32).reshape(len(ids), -1)
-        points, wanted = lifted(data), np.stack(ask["vector"])
-        entry = int(np.argmin(((points - points.mean(0)) ** 2).sum(1)))
-        found = np.concatenate([beam_search(points, edges, entry, np.pad(part, ((0, 0), (0, 1))).astype(np.float32), beam)[0]
-                                for part in np.array_split(wanted, -(-len(wanted) // 256))])
-        at, place = np.nonzero(found >= 0)
-        hit = found[at, place]
-        out = pd.DataFrame({"query_id": ask["id"].to_numpy()[at], "point": ids[hit], "score": np.einsum("nd,nd->n", wanted[at], data[hit])})
-        return out.sort_values(["query_id", "score", "point"], ascending=[True, False, True]).groupby("query_id").head(count + 1)
-
-    graphs = spark.read.parquet(f"{folder}/graphs").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(0, blocks - 1)))))
-    asks = rows.where("asks").select("id", "vector", F.pmod(F.xxhash64(F.lit(2), "id"), F.lit(max(1, blocks))).cast("int").alias("block"),
-                                     F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    met = (graphs.groupBy("shard", "block").cogroup(asks.groupBy("shard", "block"))
-           .applyInPandas(search, "query_id long, point long, score double"))
+    def search(parts):
+        """Answers a shard's queries, which follow its graph (a row without one: an empty shard)."""
+        graph = None
+        for part in parts:
+            if graph is None:
+                graph, part = part.iloc[0], part.iloc[1:]
+                if graph["ids"] is not None:
+                    ids = np.frombuffer(graph["ids"], np.int64)
+                    data = np.frombuffer(graph["data"]).reshape(len(ids), -1)
+                    edges = np.frombuffer(graph["edges"], np.int32).reshape(len(ids), -1)
+                    points = lifted(data)
+                    entry = int(np.argmin(((points - points.mean(0)) ** 2).sum(1)))
+            if graph["ids"] is None or not len(part):
+                continue
+            for ask in np.array_split(np.arange(len(part)), -(-len(part) // 256)):
+                wanted = np.stack(part["vector"].iloc[ask])
+                found, _ = beam_search(points, edges, entry, np.pad(wanted, ((0, 0), (0, 1))).astype(np.float32), beam)
+                at, place = np.nonzero(found >= 0)
+                hit = found[at, place]
+                out = pd.DataFrame({"query_id": part["id"].to_numpy(np.int64)[ask][at], "point": ids[hit], "score": np.einsum("nd,nd->n", wanted[at], data[hit])})
+                yield out.sort_values(["query_id", "score", "point"], ascending=[True, False, True]).groupby("query_id").head(count + 1)
+
+    # One task a shard: its graph moves once, and its queries stream past it.
+    asks = rows.where("asks").select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    graphs = spark.read.parquet(f"{folder}/graphs").withColumn("id", F.lit(0).cast("long"))
+    visits = graphs.unionByName(asks, allowMissingColumns=True)
+    met = (visits.repartitionById(shards, F.col("shard")).sortWithinPartitions(F.col("ids").isNull())
+           .select("id", "vector", "ids", "data", "edges").mapInPandas(search, "query_id long, point long, score double"))
 
     best = Window.partitionBy("query_id")
     near = met.withColumn("place", F.row_number().over(best.orderBy(F.desc("score"), "point"))).where(F.col("place") <= count + 1)

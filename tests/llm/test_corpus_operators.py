@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,6 +200,24 @@ def test_nearest_vectors(spark):
     assert vector_graph.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_in_large_shards(spark):
+    """Over 2,000 vectors a shard, far more than a search looks at; a third lie close around one point."""
+    draw = np.random.default_rng(4)
+    n = 17_000
+    data = draw.normal(size=(n, 24))
+    data[: n // 3] = data[0] + draw.normal(size=(n // 3, 24)) * 0.2
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(n) + 2**60, "embedding": list(data)}))
+    got = collections.defaultdict(set)
+    for r in vector_graph.nearest(table, F.col("vec_id") % 100 == 0).collect():
+        got[r.query_id - 2**60].add(r.vec_id - 2**60)
+    hits = 0
+    for query, found in got.items():
+        scores = data @ data[query]
+        scores[query] = -np.inf
+        hits += len(found & set(np.argsort(-scores)[:20].tolist()))
+    assert len(got) == n // 100 and hits >= 0.9 * 20 * len(got)
+
+
 def test_archives_return_every_page(spark):
     same, small = "<p>" + "same " * 40, "<p>tiny"
     rows = [(3, "http://b.example.org/x?q=1", same), (1, "http://a.b.example.org/", same), (2, None, small), (4, "http://[bad", small), (5, "http://é.example/ü", None),
