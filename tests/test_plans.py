@@ -1,7 +1,10 @@
 """Plan shapes that matter at scale, checked on the physical plan with broadcasts off."""
 
+import re
+
 import pytest
 
+from firmograph.operators.similar_names import similar_names
 from firmograph.plans import refresh as RF
 from firmograph.sources.registry import Registry
 
@@ -51,3 +54,16 @@ def test_scans_read_only_needed_columns(no_broadcast, sf01):
     activity = [s for s in scans if "organization_economic_activity_entries" in s]
     assert activity and all("updated_at" not in s.split("ReadSchema")[-1] for s in activity)
     assert all("PushedFilters: [IsNull(effective_to)" in s for s in activity)
+
+
+def _joins(df):
+    """Names of the joins in a plan, as it was run if it has been."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return re.findall(r"^[ +:|-]*(?:\*\(\d+\) )?(\w*Join)\b", plan, re.M)
+
+
+def test_similar_names_never_pass_through_the_driver(spark):
+    names = spark.createDataFrame([("1", "Alfa"), ("2", "Alfb"), ("3", "Alf"), ("4", "Omega")], "ico string, business_name string")
+    found = similar_names(names)
+    assert {(r.name_a, r.name_b) for r in found.collect()} == {("alf", "alfa"), ("alf", "alfb"), ("alfa", "alfb")}
+    assert set(_joins(found)) == {"SortMergeJoin"}
