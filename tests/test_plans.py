@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from firmograph.operators.list_matching import best_matches
 from firmograph.operators.similar_names import similar_names
 from firmograph.plans import refresh as RF
 from firmograph.sources.registry import Registry
@@ -67,3 +68,13 @@ def test_similar_names_never_pass_through_the_driver(spark):
     found = similar_names(names)
     assert {(r.name_a, r.name_b) for r in found.collect()} == {("alf", "alfa"), ("alf", "alfb"), ("alfa", "alfb")}
     assert set(_joins(found)) == {"SortMergeJoin"}
+
+
+def test_list_matching_scores_pairs_where_it_finds_them(spark):
+    """A second join would have to store and move all pairs, of which there can be far more than texts."""
+    texts = "id long, ico string, total double, words array<struct<word:long,weight:double,rest:double>>"
+    asked = spark.createDataFrame([(1, None, 3.0, [(7, 1.0, 1.0), (8, 2.0, 3.0)])], texts)
+    offered = spark.createDataFrame([(2, "b", 4.0, [(8, 2.0, 2.0), (9, 2.0, 4.0)]), (3, "a", 5.0, [(8, 2.0, 2.0), (5, 3.0, 5.0)])], texts)
+    found = best_matches(asked, offered, 0.3)
+    assert [tuple(r) for r in found.collect()] == [(1, "b", 0.4)]
+    assert len(_joins(found)) == 1
