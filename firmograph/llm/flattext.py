@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         at = to
 
 
+@lru_cache(maxsize=1)
+def kept(make: Callable, *arguments):
+    """What ``make`` returns, kept by a Python process for its next tasks until one maps texts."""
+    return make(*arguments)
+
+
 def map_texts(frame: DataFrame, text: str, function: Callable[[Slice], list], fields: list[T.StructField],
               keep: list[str]) -> DataFrame:
     """The columns ``keep`` of every row, and after them ``fields``, made from its text.
@@ -75,6 +82,7 @@ def map_texts(frame: DataFrame, text: str, function: Callable[[Slice], list], fi
     schema = T.StructType([*source.schema.fields[1:], *fields])
 
     def run(batches):
+        kept.cache_clear()
         for batch in batches:
             made = [function(part) for part in slices(batch.column(0))]
             if made:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmograph.llm.flattext import slices
+from firmograph.llm.flattext import kept, slices
 from firmograph.session import fresh_dir
 
 WORDS_KEPT = 1_000_000
@@ -122,18 +121,13 @@ class WordTokenizer:
         return self.ids[at], before[ends]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(file: str) -> WordTokenizer:
-    """The tokenizer and the words it remembers, shared by all tasks that a Python process runs."""
-    return WordTokenizer(file)
-
-
 def cut(documents: DataFrame, tokenizer: str, size: int, end_token: int, text: str, key: str) -> DataFrame:
     """One row per piece of each document: full sequences, and what is left."""
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
     def run(batches):
-        encode = word_tokenizer(tokenizer)
+        # Tasks that follow in the same process find the words that earlier ones learned.
+        encode = kept(WordTokenizer, tokenizer)
         for batch in (x.slice(part.first, len(part)) for x in batches for part in slices(x.column(1), BYTES_A_CALL)):
             ids, bounds = encode(batch.column(1))
             rows = []

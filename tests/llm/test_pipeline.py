@@ -9,9 +9,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import corpus_pipeline
-from firmograph.llm import likelihood_ratio, noisy_channel, queries, secret_ledger
+from firmograph.llm import flattext, histogram_packing, likelihood_ratio, noisy_channel, queries, secret_ledger
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, epoch int, findings string, score double, kept boolean, cut int, epochs int, rank int"
 EXTRA = (7, "own", 0.5, True, 3, 4, 5)
@@ -83,3 +84,11 @@ def test_basic_spans_and_their_digest(spark, sf001):
         assert r.base_sha256 == hashlib.sha256(line.encode()).hexdigest()
         some += len(spans)
     assert some > 0
+
+
+def test_packing_leaves_no_memory_to_other_stages(spark, documents):
+    """A process that has packed texts forgets their words when it gets other texts to work on."""
+    histogram_packing.pack_documents(documents, queries.tokenizer_file()).count()
+    sizes = [T.StructField("kept", T.LongType())]
+    found = flattext.map_texts(documents, "text", lambda part: [[flattext.kept.cache_info().currsize] * len(part)], sizes, [])
+    assert {r.kept for r in found.collect()} == {0}
