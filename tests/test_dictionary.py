@@ -116,6 +116,25 @@ def test_one_plan_for_small_and_large_dictionaries(spark):
     assert plans[0] == plans[1] and not any("Python" in x or "Arrow" in x for x in plans[0])
 
 
+def test_one_expression_finds_the_longest_term_at_each_place():
+    """So a text is read once, however many terms there are."""
+    terms = ["number", "number 1", "number 12", "num.er", "nuts", "e shop", "zinc", "x" * 3000, *(f"{c}ab" for c in "abcdefgh")]
+    text = "the number 123 num.er numxer nuts e shops aabab " + "x" * 3001
+    found = re.compile(f"(?=({C.longest_of(terms)}))").finditer(text)
+    longest = {i: max((t for t in terms if text.startswith(t, i)), key=len, default=None) for i in range(len(text))}
+    assert {m.start(): m[1] for m in found} == {i: t for i, t in longest.items() if t}
+
+
+def test_matched_terms_equal_a_search_for_each(spark):
+    """Terms that begin with, hold or overlap others, are shared by rules, or have signs that mean something in expressions."""
+    lists = [["a", "ab", "aba", "abab"], ["bab", "aba", "b.b", "b"], ["[b]*", "\\d", "č😀a", "😀"], ["b a b", "ab"]]
+    rules = [R.Rule(2 * i, f"k{i}", tuple(terms), 1) for i, terms in enumerate(lists)]
+    texts = ["ababab", "bab a bab", "b.b [b]* bxb", "7 \\d", "ač😀a", "", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, h string")
+    for row in frame.select("h", C.matched_terms(F.col("h"), rules).alias("m")).collect():
+        assert [tuple(m) for m in row.m] == [(r.rule_idx, t) for r in rules for t in r.terms if t in (row.h or "")]
+
+
 def test_thresholds_beyond_the_int_range_never_fire(spark):
     body = json.dumps({"rules": [{"keyword": "a", "terms": ["x"], "minHits": n} for n in (3000000000, "3000000000", 1e40, -5, 2.7)]})
     rules = R.load_rules(spark.createDataFrame([("sk", body)], "code string, body string"), "sk")
