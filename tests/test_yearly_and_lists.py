@@ -8,14 +8,19 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from firmograph.functions.text import search_text
+from firmograph.operators import trends
 from firmograph.operators.classify import top_keywords
 from firmograph.operators.list_matching import match_list, word_set
 from firmograph.operators.load_check import LoadLossError, load_check
 from firmograph.operators.profiles import profiles_as_of
+from firmograph.operators.rules import Rule
+from firmograph.operators.term_finder import KeywordRanking, TermFinder
+from firmograph.operators.trends import segment_trends
 from firmograph.plans import jobs
 from firmograph.plans import refresh as RF
 from firmograph.plans.rulebook import compiled_rules
@@ -82,6 +87,77 @@ def test_segment_trends_equal_yearly_profiles(spark, request, folder):
     assert {(r.year, r.keyword): (r.n_companies, r.n_gained, r.n_lost) for r in found} == expected
 
 
+class Rows(Registry):
+    """A registry of a few rows: names and activities of organisations with their first and last years."""
+
+    def __init__(self, spark, names, activities):
+        super().__init__(spark, "")
+        ids = sorted({row[0] for row in names})
+        day = lambda year: year and f"{year}-06-30"
+        history = lambda rows: [(key, text, day(since), day(until)) for key, text, since, until in rows]
+        frame = lambda rows, columns: spark.createDataFrame(rows, columns)
+        dated = lambda rows, columns: frame(rows, f"{columns}, effective_from string, effective_to string").withColumns(
+            {c: F.col(c).cast("date") for c in ("effective_from", "effective_to")})
+        self.rows = {
+            "organizations": frame([(i, i, None, None, "r") for i in ids], "id long, main_activity_code_id long, terminated_on date, deleted_at timestamp_ntz, source_register string"),
+            "organization_identifier_entries": dated([(i, i, None, None) for i in ids], "organization_id long, ipo long"),
+            "organization_name_entries": dated(history(names), "organization_id long, name string"),
+            "organization_economic_activity_entries": dated(history(activities), "organization_id long, description string"),
+            "main_activity_codes": frame([(1, "Shop"), (4, "b a"), (5, "Office")], "id long, name string")}
+
+    def table(self, name):
+        return self.rows[name]
+
+
+def test_segment_trends_of_terms_across_texts(spark):
+    """Terms of several words that begin in one text and end in another, or go through a whole one."""
+    names = [(1, "My e", 2000, None), (2, "x", 2000, None), (3, "red", 2000, 2003), (3, "blue", 2003, None), (4, "b a", 2000, None), (5, "b", 2000, None)]
+    activities = [(2, "a e", 2000, None), (2, "b", 2001, 2003), (2, "shop", 2000, None), (3, "and", 2001, None), (3, "green", 2002, None), (4, "b a", 2000, None),
+                  *[(5, "b", 2000, None)] * 500, (5, "a", 2002, None)]
+    rules = [Rule(0, "shops", ("e shop",), 1), Rule(1, "colours", ("red and green", "e and g"), 1), Rule(2, "letters", ("a b",), 1), Rule(3, "row", ("b b b b b",), 1)]
+    found = segment_trends(Rows(spark, names, activities), rules, 2000, 2004).collect()
+    # The name, activities and sector of organisation 4 are equal, so its text holds them once.
+    assert sorted(map(tuple, found)) == [
+        (2000, "row", 1, 1, 0), (2000, "shops", 2, 2, 0), (2001, "row", 1, 0, 0), (2001, "shops", 1, 0, 1),
+        (2002, "colours", 1, 1, 0), (2002, "letters", 1, 1, 0), (2002, "row", 1, 0, 0), (2002, "shops", 1, 0, 0),
+        (2003, "colours", 1, 0, 0), (2003, "letters", 1, 0, 0), (2003, "row", 1, 0, 0), (2003, "shops", 2, 1, 0),
+        (2004, "colours", 1, 0, 0), (2004, "letters", 1, 0, 0), (2004, "row", 1, 0, 0), (2004, "shops", 2, 0, 0)]
+
+
+def test_segment_trends_put_no_long_text_together(spark):
+    """One organisation has very many activities; texts as long as all of them never reach the search."""
+    activities = [(1, f"activity {i} of many", 2000 + i % 5, None) for i in range(3000)]
+    reg = Rows(spark, [(1, "x", 2000, None)], [*activities, (1, "a mill", 2003, 2005)])
+    seen = spark.sparkContext.accumulator(0)
+
+    class Watching(TermFinder):
+        def find(self, texts):
+            seen.add(sum(len(t or "") > 100 for t in texts.to_pylist()))
+            return super().find(texts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(trends, "TermFinder", Watching)
+        found = segment_trends(reg, [Rule(0, "mills", ("mill",), 1), Rule(1, "shops", ("e shop",), 1)], 2000, 2006).collect()
+    assert sorted(r for r in map(tuple, found) if r[1] == "mills") == [(2003, "mills", 1, 1, 0), (2004, "mills", 1, 0, 0), (2005, "mills", 0, 0, 1)]
+    assert seen.value == 0
+
+
+def test_found_terms_and_keywords_equal_those_of_the_matcher(spark):
+    """Short, long and overlapping terms, some across the steps in which long columns are searched."""
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choice("abč ") for _ in range(n))
+    rules = [Rule(i, f"k{i % 17}", tuple({word(rng.randint(1, 9)).strip() or "a" for _ in range(6)}), rng.randint(1, 3)) for i in range(25)]
+    texts = [None, "", *[word(rng.randint(1, 60)) for _ in range(300)], word(400_000)]
+    row, term = TermFinder([(t, i) for i, t in enumerate(t for r in rules for t in r.terms)]).find(pa.array(texts))
+    terms = [t for r in rules for t in r.terms]
+    assert list(zip(row.tolist(), term.tolist(), strict=True)) == [(i, j) for i, text in enumerate(texts) for j, t in enumerate(terms) if t in (text or "")]
+    ranking, best = KeywordRanking(rules, 5), defaultdict(list)
+    for i, keyword in zip(*(x.tolist() for x in ranking.best(row, term)), strict=True):
+        best[i].append(ranking.names[keyword])
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, h string")
+    assert {r.i: r.k for r in frame.select("i", top_keywords(F.col("h"), rules, 5).alias("k")).collect()} == {i: best[i] for i in range(len(texts))}
+
+
 def best_companies(entries, companies, min_score):
     entries, companies = ([(key, frozenset(text.split())) for key, text in rows] for rows in (entries, companies))
     n = Counter(word for _, words in entries + companies for word in words)
