@@ -2,49 +2,127 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from firmograph.operators.rules import Rule
 from firmograph.session import fresh_dir
 
-# Clients are first looked for among very similar companies; only those with too few get a lower bar.
-SIMILARITIES = (0.75, 0.5, 0.25, 0.0)
+# Keywords that fit into the bits of a long.
+WORD = 64
+# Wanted and held sets that are compared in one group, and in one step of it.
+WANTED_ROWS, HELD_ROWS = 1 << 16, 1 << 17
+WANTED_STEP, FIRST_HELD_STEP, HELD_STEP = 512, 32, 4096
+
 
+def _marked(rows: DataFrame, known: list[str]) -> DataFrame:
+    """``ico``, how many keywords it has, and the ``known`` ones as bits of ``m0``, ``m1``, ...; repeats and nulls don't count.
 
-def _marked(rows: DataFrame, numbers: DataFrame, words: int) -> DataFrame:
-    """``ico``, how many ``wanted`` keywords it has, and the known ones as bits of ``m0``, ``m1``, ...; repeats and nulls don't count."""
+    Rows without a known keyword are left out.
+    """
     keywords = F.array_distinct(F.filter("keywords", lambda k: k.isNotNull()))
-    each = rows.select("ico", F.size(keywords).alias("size"), F.explode(keywords).alias("keyword")).join(numbers, "keyword")
-    bits = [F.expr(f"bit_or(if(number div 64 = {i}, shiftleft(1L, cast(number % 64 as int)), 0L))").alias(f"m{i}") for i in range(words)]
-    return each.groupBy("ico").agg(F.first("size").alias("size"), *bits)
+    zero = F.lit(0).cast("long")
+
+    def mask(part: list[str]) -> Column:
+        # The highest bit of a long is its sign.
+        values = {k: 1 << n if n < WORD - 1 else -1 << n for n, k in enumerate(part)}
+        bits = F.from_json(F.lit(json.dumps(values)), "map<string,long>")
+        return F.aggregate(keywords, zero, lambda all_, k: all_.bitwiseOR(F.coalesce(F.element_at(bits, k), zero)))
+
+    parts = [known[i:i + WORD] for i in range(0, max(1, len(known)), WORD)]
+    names = [f"m{i}" for i in range(len(parts))]
+    each = rows.select("ico", F.size(keywords).alias("size"), *[mask(part).alias(name) for part, name in zip(parts, names, strict=True)])
+    each = each.where(" or ".join(f"{name} <> 0" for name in names))
+    return each.groupBy("ico").agg(F.first("size").alias("size"), *[F.bit_or(name).alias(name) for name in names])
+
 
+def _shared(left: list, right: list, kind: np.dtype) -> np.ndarray:
+    """How many bits are set on both sides, over all words."""
+    return sum(np.bitwise_count(x & y).astype(kind, copy=False) for x, y in zip(left, right, strict=True))
 
-def similar_sets(wanted: DataFrame, held: DataFrame, words: int, least: float, count: int) -> DataFrame:
-    """For each wanted set, the most similar held sets until they have ``count`` companies.
 
-    ``wanted`` has a row for each keyword of a set, with its ``number`` (rare ones first) and
-    ``place``. A set that shares the part ``least`` of all keywords must hold one of the wanted set's
-    rarest: as many as may be missing, and one more. So a keyword that most companies have brings
-    sets together only where nothing rarer can tell them apart.
+def nearest_sets(wanted: pa.Table, held: pa.Table, count: int) -> pa.Table:
+    """For each wanted set, the held sets to which its ``count`` most similar companies belong.
+
+    Held sets are met in the order of their smallest company number, ``first``. Of equally similar
+    sets the earlier one is better, so a later one matters only if it beats the worst of ``count`` others.
+    Wanted sets that are alike are compared together, with those held sets that any of them can need.
+    """
+    words = sum(name.startswith("m") for name in wanted.column_names)
+    held, wanted = held.sort_by("first"), wanted.sort_by([(name, "ascending") for name in ("size", *[f"m{i}" for i in range(words)])])
+    left, right = ([t[f"{side}{i}"].to_numpy().view(np.uint64) for i in range(words)] for t, side in ((wanted, "m"), (held, "h")))
+    size, held_size, companies = (x.to_numpy().astype(np.int64) for x in (wanted["size"], held["held_size"], held["n"]))
+    kind = np.min_scalar_type(WORD * words)
+    sizes = np.arange(held_size.max(initial=0) + 1)
+    parts = []
+    for start in range(0, len(size), WANTED_STEP):
+        own, masks = size[start:start + WANTED_STEP], [x[start:start + WANTED_STEP] for x in left]
+        some, every = [np.bitwise_or.reduce(x) for x in masks], [np.bitwise_and.reduce(x) for x in masks]
+        worst = np.zeros(len(own))
+        row, at, shared, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        first, step = 0, FIRST_HELD_STEP
+        while first < len(held_size):
+            # So many keywords must be shared to beat the worst, by size of the held set.
+            least = np.minimum(np.floor(worst * (own + sizes[:, None]) / (1 + worst) + 1e-6) + 1, np.iinfo(kind).max).astype(kind)
+            part = slice(first, first + step)
+            usable = _shared(some, [y[part] for y in right], kind)
+            missing = _shared(every, [~y[part] for y in right], kind)
+            lowest = least.min(axis=1)[held_size[part]]
+            part = first + np.flatnonzero((usable >= lowest) & (own.max() - missing >= lowest))
+            both = _shared(masks, [y[part, None] for y in right], kind)
+            place, new = np.divmod(np.flatnonzero(both >= least[held_size[part]]), len(own))
+            common = both[place, new].astype(np.int64)
+            row, at, shared = np.concatenate([row, new]), np.concatenate([at, part[place]]), np.concatenate([shared, common])
+            score = shared / (own[row] + held_size[at] - shared)
+            order = np.lexsort((at, -score, row))
+            row = row[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < count
+            row, at, shared, score = row[best], at[order][best], shared[order][best], score[order][best]
+            ends = np.searchsorted(row, np.arange(len(own) + 1))
+            full = np.diff(ends) == count
+            worst[full] = score[ends[1:][full] - 1]
+            first, step = first + step, min(2 * step, HELD_STEP)
+        # Where more similar sets have enough companies, a set isn't needed.
+        before = np.cumsum(companies[at]) - companies[at]
+        turns = np.flatnonzero(np.diff(row, prepend=-1) | (np.diff(score, prepend=-1) != 0))
+        alike = turns[np.searchsorted(turns, np.arange(len(row)), "right") - 1] if len(row) else turns
+        needed = before[alike] - before[ends[row]] < count
+        parts.append((row[needed] + start, at[needed], shared[needed], score[needed]))
+    row, at, shared, score = (np.concatenate(x) for x in zip(*parts, strict=True))
+    columns = {name: wanted[name].take(pa.array(row)) for name in wanted.column_names if name not in ("block", "chunk")}
+    columns |= {f"h{i}": held[f"h{i}"].take(pa.array(at)) for i in range(words)}
+    return pa.table(columns | {"n_shared": pa.array(shared, pa.int32()), "score": pa.array(score)})
+
+
+def similar_sets(wanted: DataFrame, held: DataFrame, count: int) -> DataFrame:
+    """Pairs of each wanted set and the held sets to which its ``count`` most similar companies belong.
+
+    All pairs are compared, as bits: in groups of a block of wanted and a chunk of held sets, which
+    are spread over all tasks. Their number is that of different sets, not of companies.
     """
-    key = ["size", *[f"m{i}" for i in range(words)]]
-    needed = F.greatest(F.lit(1), F.ceil(F.col("size") * least))
-    asked = wanted.where(F.col("place") <= F.col("size") - needed)
-    both = [F.col(f"m{i}").bitwiseAND(F.col(f"h{i}")) for i in range(words)]
-    # A pair that shares several of these keywords is met at the rarest one alone.
-    word, lower = F.expr("number div 64"), F.expr("shiftleft(1L, cast(number % 64 as int)) - 1")
-    first = F.lit(True)
-    for i, shared in enumerate(both):
-        first &= F.when(word > i, shared == 0).when(word == i, shared.bitwiseAND(lower) == 0).otherwise(True)
-    pairs = asked.join(held, "number").where((F.col("held_size") >= needed) & (F.col("held_size") * least <= F.col("size")) & first)
-    pairs = pairs.withColumn("n_shared", sum((F.bit_count(x) for x in both), F.lit(0)))
-    pairs = pairs.withColumn("score", F.col("n_shared") / (F.col("size") + F.col("held_size") - F.col("n_shared"))).where(F.col("score") >= least)
-    # Sums over a range of scores take equal ones together.
-    pairs = pairs.withColumn("upto", F.sum("n").over(Window.partitionBy(*key).orderBy(F.desc("score"))))
-    pairs = pairs.withColumn("equal", F.sum("n").over(Window.partitionBy(*key, "score"))).where(F.col("upto") - F.col("equal") < count)
-    pairs = pairs.withColumn("found", F.max("upto").over(Window.partitionBy(*key))).where(F.col("found") >= (count if least else 0))
-    return pairs.select(*key, *[f"h{i}" for i in range(words)], "n_shared", "score")
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, chunks = max(tasks, wanted.count() // WANTED_ROWS + 1), held.count() // HELD_ROWS + 1
+    part = lambda columns, n: F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    masks = [c for c in held.columns if c not in ("held_size", "n", "first")]
+    left = wanted.withColumn("block", part(wanted.columns, blocks)).withColumn("chunk", each(chunks))
+    right = held.withColumn("chunk", part(masks, chunks)).withColumn("block", each(blocks))
+    fields = [*wanted.schema.fields, *[held.schema[m] for m in masks], T.StructField("n_shared", T.IntegerType()), T.StructField("score", T.DoubleType())]
+    schema = T.StructType(fields)
+    empty = to_arrow_schema(schema).empty_table()
+
+    def run(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        return nearest_sets(wanted, held, count) if len(wanted) and len(held) else empty
+
+    # Few rows make very many pairs here, so their bytes don't tell how many tasks are needed.
+    key = ["block", "chunk"]
+    return left.repartition(tasks, *key).groupBy(*key).cogroup(right.repartition(tasks, *key).groupBy(*key)).applyInArrow(run, schema)
 
 
 def client_matches(clients: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
@@ -56,40 +134,30 @@ def client_matches(clients: DataFrame, companies: DataFrame, k: int = 10) -> Dat
     and clients with equal keywords are compared once, and of each group only its smallest numbers are kept.
     """
     spark, path = clients.sparkSession, fresh_dir(clients.sparkSession, "client-matches")
-    companies.select("ico", "keywords").write.parquet(f"{path}/companies")
-    companies = spark.read.parquet(f"{path}/companies")
-    known = companies.select(F.explode("keywords").alias("keyword")).where("keyword is not null").groupBy("keyword").count().orderBy("count", "keyword").collect()
-    numbers = spark.createDataFrame([(r["keyword"], i) for i, r in enumerate(known)], "keyword string, number long")
-    words = len(known) // 64 + 1
-    masks, held_masks = [f"m{i}" for i in range(words)], [f"h{i}" for i in range(words)]
-    sets = _marked(companies, numbers, words).select("ico", F.col("size").alias("held_size"), *[F.col(m).alias(h) for m, h in zip(masks, held_masks, strict=True)])
-    clients = _marked(clients, numbers, words).withColumnRenamed("ico", "client_ico")
-
-    def by_keyword(frame: DataFrame, bits: list[str]) -> DataFrame:
-        """A row for each known keyword of a set, rare ones first; ``place`` counts unknown ones before them."""
-        has = lambda n: sum((F.when(F.floor(n / 64) == i, F.getbit(F.col(m), (n % 64).cast("int"))).otherwise(0) for i, m in enumerate(bits)), F.lit(0)) == 1
-        held = F.filter(F.sequence(F.lit(0).cast("long"), F.lit(max(0, len(known) - 1)).cast("long")), has)
-        rows = frame.withColumn("held", held)
-        return rows.select(*frame.columns, F.size("held").alias("n_known"), F.posexplode("held").alias("at", "number"))
 
-    # Few rows make very many pairs here, so their bytes don't tell how many tasks are needed.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    left = by_keyword(clients.select("size", *masks).distinct(), masks).withColumn("place", F.col("size") - F.col("n_known") + F.col("at"))
-    left = left.drop("n_known", "at").repartition(tasks, "size", *masks)
-    held = by_keyword(sets.groupBy("held_size", *held_masks).agg(F.count("*").alias("n")), held_masks).drop("n_known", "at")
-    steps = [f"{path}/{least}" for least in SIMILARITIES]
-    for step, least in zip(steps, SIMILARITIES, strict=True):
-        # One company more than asked for, as one may be the client itself.
-        similar_sets(left, held, words, least, k + 1).write.parquet(step)
-        left = left.join(spark.read.parquet(step), ["size", *masks], "left_anti")
-    pairs = spark.read.parquet(*steps)
-
-    smallest = sets.withColumn("place", F.row_number().over(Window.partitionBy(*held_masks).orderBy("ico"))).where(F.col("place") <= k + 1).drop("place", "held_size")
-    best = Window.partitionBy("size", *masks).orderBy(F.desc("score"), "ico")
-    best = pairs.join(smallest, held_masks).withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    best = best.groupBy("size", *masks).agg(F.sort_array(F.collect_list(F.struct("place", "ico", "n_shared", "score"))).alias("best"))
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    companies = kept(companies.select("ico", "keywords"), "companies")
+    # Rare ones last: they are the highest bits, by which sets are sorted.
+    known = [r[0] for r in companies.select(F.explode("keywords").alias("keyword")).where("keyword is not null")
+             .groupBy("keyword").count().orderBy(F.desc("count"), "keyword").collect()]
+    sets, clients = _marked(companies, known), _marked(clients, known).withColumnRenamed("ico", "client_ico")
+    wanted = clients.columns[1:]
+    masks = [f"h{m[1:]}" for m in wanted[1:]]
+    sets = sets.toDF("ico", "held_size", *masks)
+
+    # One company more than asked for, as one may be the client itself.
+    smallest = sets.withColumn("place", F.row_number().over(Window.partitionBy("held_size", *masks).orderBy("ico"))).where(F.col("place") <= k + 1)
+    held = kept(smallest.groupBy("held_size", *masks).agg(F.sort_array(F.collect_list("ico")).alias("icos")), "held")
+    groups = held.select("held_size", *masks, F.size("icos").alias("n"), F.col("icos")[0].alias("first"))
+    pairs = similar_sets(kept(clients.select(wanted).distinct(), "wanted"), groups, k + 1)
+
+    found = F.transform("icos", lambda ico: F.struct((-F.col("score")).alias("order"), ico.alias("ico"), "n_shared", "score"))
+    best = pairs.join(held, masks).groupBy(*wanted).agg(F.slice(F.sort_array(F.flatten(F.collect_list(found))), 1, k + 1).alias("best"))
     others = F.slice(F.filter("best", lambda b: b["ico"] != F.col("client_ico")), 1, k)
-    return clients.join(best, ["size", *masks]).select("client_ico", F.posexplode(others).alias("at", "b")) \
+    return clients.join(best, wanted).select("client_ico", F.posexplode(others).alias("at", "b")) \
         .select("client_ico", (F.col("at") + 1).alias("rank"), "b.ico", "b.n_shared", "b.score")
 
 

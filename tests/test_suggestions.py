@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 
 from firmograph.operators import claims, suggest
@@ -49,6 +50,26 @@ def test_client_matches_with_a_very_common_segment(spark):
     assert {(r.client_ico, r["rank"]): (r.ico, r.n_shared, r.score) for r in found.collect()} == best_matches(clients, companies, 7)
 
 
+def test_client_matches_with_many_segments(spark, monkeypatch):
+    """More segments than a number has bits, and sets that are compared in several groups."""
+    monkeypatch.setattr(suggest, "HELD_ROWS", 100)
+    some = [f"s{i}" for i in range(140)]
+    near = lambda: rng.sample(some[(i := rng.randrange(130)):i + 10], rng.randint(1, 6))
+    companies, clients = [(f"{i:05}", near()) for i in range(400)], [(f"{i:05}", [*near(), "unknown"][:rng.randint(1, 7)]) for i in range(300, 500)]
+    schema = "ico string, keywords array<string>"
+    found = suggest.client_matches(spark.createDataFrame(clients, schema), spark.createDataFrame(companies, schema), 5)
+    assert {(r.client_ico, r["rank"]): (r.ico, r.n_shared, r.score) for r in found.collect()} == best_matches(clients, companies, 5)
+
+
+def test_equally_similar_sets_are_not_all_paired():
+    """Of 2000 sets that are equally similar, only those with the smallest company numbers are kept."""
+    wanted = pa.table({"size": pa.array([1], pa.int32()), "m0": [1]})
+    held = pa.table({"held_size": pa.array([2] * 2000, pa.int32()), "h0": [1 | i << 1 for i in range(1, 2001)],
+                     "n": pa.array([1] * 2000, pa.int32()), "first": [f"{2000 - i:05}" for i in range(2000)]})
+    found = suggest.nearest_sets(wanted, held, 3)
+    assert found["h0"].to_pylist() == [1 | i << 1 for i in (2000, 1999, 1998)] and set(found["score"].to_pylist()) == {0.5}
+
+
 def test_term_suggestions_by_hand(spark):
     """Of four bars three say 'pivo'; 'bar' is a term, 'barman' holds one, and 'praha' is everywhere."""
     rows = [("bar praha pivo pivo", ["food"]), ("bar praha pivo", ["food"]), ("barman praha pivo", ["food"]), ("bar praha", ["food", "fun"]), ("praha stavby", []), ("", [])]
