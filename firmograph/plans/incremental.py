@@ -22,7 +22,7 @@ from firmograph.operators.rules import Rule
 from firmograph.plans.refresh import EmptyLoadError, deduplicated_load, prepare_refresh
 from firmograph.plans.rulebook import compiled_rules
 from firmograph.plans.snapshots import SnapshotStateError, SnapshotStore, StoreState, read_load, stamp_now, write_load
-from firmograph.session import utc_datetime
+from firmograph.session import fresh_dir, utc_datetime
 from firmograph.sources.registry import HISTORY_TABLES, Registry
 
 
@@ -72,18 +72,27 @@ def touched_profiles(reg: Registry, since=None) -> DataFrame:
     return prof.select("organization_id", *PROFILE_COLUMNS)
 
 
-def rebuilt_numbers(reg: Registry, since) -> tuple[DataFrame, DataFrame]:
-    """The company numbers that changes after ``since`` can affect, and one new row for each that still has a profile.
+def affected_profiles(reg: Registry, since) -> tuple[DataFrame, DataFrame]:
+    """The company numbers that changes after ``since`` can affect, and the profiles of all organisations that claim one.
 
     These are all numbers that touched organisations hold or held. Whoever claims one of
     them now is rebuilt, touched or not, so a number that is shared or has changed hands
-    goes to the organisation a full refresh would choose.
+    goes to the organisation a full refresh would choose. Every profile of a touched organisation
+    is among them; ``touched`` marks these. Both tables are written to the shared folder, so
+    that profiles are built once for all that is made of them.
     """
+    folder = fresh_dir(reg.spark, "affected")
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return reg.spark.read.parquet(f"{folder}/{name}")
+
     claims = reg.identifiers.filter(F.col("ipo").isNotNull()).select("organization_id", pad_identifier("ipo").alias("ico"))
-    numbers = claims.join(touched_ids(reg, since), "organization_id", "left_semi").select("ico").distinct()
-    claimants = claims.join(numbers, "ico", "left_semi").select("organization_id").distinct()
-    rebuilt = company_profiles_with_org(TouchedRegistry(reg, claimants)).join(numbers, "ico", "left_semi")
-    return numbers, deduplicated_load(rebuilt)
+    claims = claims.join(touched_ids(reg, since).withColumn("touched", F.lit(True)), "organization_id", "left")
+    numbers = kept(claims.where("touched").select("ico").distinct(), "numbers")
+    claimants = kept(claims.join(numbers, "ico", "left_semi").groupBy("organization_id").agg(F.coalesce(F.first("touched"), F.lit(False)).alias("touched")), "claimants")
+    rebuilt = company_profiles_with_org(TouchedRegistry(reg, claimants.select("organization_id")))
+    return numbers, kept(rebuilt.join(claimants, "organization_id"), "profiles")
 
 
 def updated_snapshot(published: DataFrame, numbers: DataFrame, load: DataFrame, run_ts, rules: list[Rule],
@@ -100,12 +109,13 @@ def updated_snapshot(published: DataFrame, numbers: DataFrame, load: DataFrame,
 
 
 def incremental_refresh(reg: Registry, store: SnapshotStore, since=None, run_ts=None, batch_id: str | None = None,
-                        dictionary: str = "sk", limit: int = DEFAULT_LIMIT) -> StoreState:
+                        dictionary: str = "sk", limit: int = DEFAULT_LIMIT, affected: tuple[DataFrame, DataFrame] | None = None) -> StoreState:
     """Bring the live companies and their cache up to date with what changed after ``since``, and publish both.
 
     ``since`` defaults to the time of the live load. Companies of changed organisations that no
     longer yield a profile leave both tables. Of other companies, which aren't rebuilt, the
-    load's ``row_count`` counts one row each.
+    load's ``row_count`` counts one row each. ``affected`` is what ``affected_profiles`` gave for
+    ``since``, if it is known already.
     """
     run_ts, rules = run_ts or stamp_now(), compiled_rules(reg, dictionary)
     state, target = prepare_refresh(store)
@@ -113,7 +123,9 @@ def incremental_refresh(reg: Registry, store: SnapshotStore, since=None, run_ts=
     if since is None:
         raise SnapshotStateError("the live snapshot has no load time: run a full refresh, or name a time")
     path, cache_path = store.new_attempt_path("companies", target), store.new_attempt_path("cache")
-    write_load(updated_snapshot(store.live_companies(state), *rebuilt_numbers(reg, since), run_ts, rules, limit), path)
+    numbers, profiles = affected or affected_profiles(reg, since)
+    load = deduplicated_load(profiles.drop("touched").join(numbers, "ico", "left_semi"))
+    write_load(updated_snapshot(store.live_companies(state), numbers, load, run_ts, rules, limit), path)
     written = read_load(reg.spark, path)
     counts = written.agg(F.coalesce(F.sum(F.coalesce("n_rows", F.lit(1))), F.lit(0)).alias("rows"), F.count("*").alias("stored")).first()
     if counts["stored"] == 0:

@@ -177,6 +177,19 @@ def test_incremental_snapshot_equals_a_rebuild_where_changes_reach(spark, reques
         assert (row.email, row.phone) == ((before[ico].email, before[ico].phone) if ico in before else (None, None))
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_incremental_refresh_builds_profiles_once(spark, request, folder, monkeypatch):
+    """The rows it returns and those it publishes come from one build, and are those of changed organisations."""
+    from firmograph.plans import incremental as INC
+    reg, built = Registry(spark, request.getfixturevalue(folder)), []
+    expected = INC.touched_profiles(reg)
+    build = INC.company_profiles_with_org
+    monkeypatch.setattr(INC, "company_profiles_with_org", lambda *a: built.append(a) or build(*a))
+    found = jobs.incremental_refresh(spark, reg.tables_dir)
+    assert len(built) == 1 and found.columns == expected.columns
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_stored_profiles_equal_deduplicated_profiles(spark, request, folder):
     """The narrow-key plan of the stored load equals deduplicating the full profile rows."""
